@@ -9,13 +9,20 @@ wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.operators import profile
+from tidemark.operators import profile, shape, stats
+from tidemark.operators import rules as R
 from tidemark.operators.normalize import column_name_map as _column_name_map
 from tidemark.operators.normalize import normalize_columns
 from tidemark.operators.normalize import schema_catalog as _schema_catalog
-from tidemark.session import table
+from tidemark.plans import incremental, resume, staging
+from tidemark.session import fresh_folder, table
+from tidemark.sources import inference, landing
+from tidemark.streaming import quality as squality
 
 RECORDS = "company_records"
 LANDING = "landing_files"
@@ -83,3 +90,234 @@ def schema_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_name_map(spark: SparkSession, folder: str) -> DataFrame:
     return _column_name_map(table(spark, folder, RECORDS))
+
+
+# -- statistics ---------------------------------------------------------------
+
+
+def profile_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    recs = records(spark, folder)
+    return profile.grouped_quality_report(recs, F.col("_SOURCE"), "source")
+
+
+def profile_by_landing_day(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.profile_by_day(records(spark, folder), "_LANDED_AT")
+
+
+def null_ratio_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.null_ratio_drift(records(spark, folder), "_SOURCE", "_LANDED_AT")
+
+
+def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.approx_distinct_profile(records(spark, folder))
+
+
+def approx_quantile_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.approx_quantile_profile(records(spark, folder))
+
+
+def sampled_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.sampled_quality_report(records(spark, folder), fraction=0.05, seed=17)
+
+
+def top_values_per_column(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.top_values_per_column(records(spark, folder), k=10)
+
+
+def duplicate_record_report(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.duplicate_record_report(table(spark, folder, RECORDS), "_source", "_id")
+
+
+def date_shape_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.date_shape_profile(records(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.late_arrival_report(table(spark, folder, RECORDS), lateness_days=2)
+
+
+def landing_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.landing_lag_profile(table(spark, folder, RECORDS))
+
+
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.source_freshness(table(spark, folder, RECORDS))
+
+
+# -- shape ---------------------------------------------------------------------
+
+
+def explode_array(spark: SparkSession, folder: str) -> DataFrame:
+    return shape.explode_array(table(spark, folder, RECORDS), "dirigeants", ["_id", "_file"])
+
+
+def select_by_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    return shape.select_by_pattern(records(spark, folder), "DATE|ANNEE")
+
+
+# -- rules ---------------------------------------------------------------------
+
+
+def _rules(spark: SparkSession, folder: str) -> list[R.Rule]:
+    return R.load_rules(table(spark, folder, RULES))
+
+
+def rules_table(spark: SparkSession, folder: str) -> DataFrame:
+    return R.rules_table(table(spark, folder, RULES))
+
+
+def rule_source_scope(spark: SparkSession, folder: str) -> DataFrame:
+    return R.rule_source_scope(table(spark, folder, RULES), "s03")
+
+
+def rule_name_format(spark: SparkSession, folder: str) -> DataFrame:
+    return R.rule_name_format(records(spark, folder), _rules(spark, folder))
+
+
+def rule_content_validity(spark: SparkSession, folder: str) -> DataFrame:
+    return R.rule_content_validity(records(spark, folder), _rules(spark, folder))
+
+
+def rule_date_validity(spark: SparkSession, folder: str) -> DataFrame:
+    return R.rule_date_validity(records(spark, folder), _rules(spark, folder))
+
+
+def rule_set(spark: SparkSession, folder: str) -> DataFrame:
+    return R.rule_set(records(spark, folder), _rules(spark, folder))
+
+
+def rule_verdict(spark: SparkSession, folder: str) -> DataFrame:
+    rules = _rules(spark, folder)
+    return R.rule_verdict(R.rule_set(records(spark, folder), rules), rules)
+
+
+def rule_validity_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return R.validity_by_group(records(spark, folder), _rules(spark, folder), F.col("_SOURCE"), "source")
+
+
+def rule_failing_values(spark: SparkSession, folder: str) -> DataFrame:
+    return R.rule_failing_values(records(spark, folder), _rules(spark, folder), k=20)
+
+
+def invalid_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the clean set and the quarantine, and returns the quarantine."""
+    clean, quarantined = R.quarantine_split(records(spark, folder), _rules(spark, folder))
+    out = fresh_folder(spark, "record_quarantine")
+    clean.write.parquet(f"{out}/clean")
+    quarantined.write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine").select("_ID", "_SOURCE", "_FILE", "failed")
+
+
+# -- landing zone --------------------------------------------------------------
+
+
+def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, LANDING)
+
+
+def corrupt_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.corrupt_quarantine(landing.units(_landing(spark, folder)))
+
+
+def metadata_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.metadata_scan(_landing(spark, folder))
+
+
+def sidecar_count_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.sidecar_count_reconcile(_landing(spark, folder))
+
+
+def landing_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.landing_file_inventory(_landing(spark, folder))
+
+
+def infer_json_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return inference.infer_json_schema(_landing(spark, folder))
+
+
+def schema_drift_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return inference.schema_drift_by_batch(_landing(spark, folder))
+
+
+def _busiest_source(lf: DataFrame) -> str:
+    """The landing source with the most data objects (ties: first by name)."""
+    row = (lf.where(~landing.is_sidecar(F.col("path"))).groupBy("source").count()
+           .orderBy(F.col("count").desc(), "source").first())
+    return row["source"]
+
+
+def landing_profile(spark: SparkSession, folder: str) -> DataFrame:
+    lf = _landing(spark, folder)
+    source = _busiest_source(lf)
+    good = landing.landing_scan(lf, source).where(F.col(landing.CORRUPT).isNull()).drop(landing.CORRUPT)
+    return profile.quality_report(normalize_columns(good))
+
+
+def _run_id() -> str:
+    return "run-" + uuid.uuid4().hex[:12]
+
+
+def metadata_update(spark: SparkSession, folder: str) -> DataFrame:
+    lf = _landing(spark, folder)
+    return staging.metadata_update(lf, _busiest_source(lf), _run_id(), fresh_folder(spark, "zone"))
+
+
+def landing_stage(spark: SparkSession, folder: str) -> DataFrame:
+    lf = _landing(spark, folder)
+    return staging.landing_stage(lf, _busiest_source(lf), _run_id(), fresh_folder(spark, "zone"))
+
+
+def quality_run(spark: SparkSession, folder: str) -> DataFrame:
+    lf = _landing(spark, folder)
+    return staging.quality_run(lf, table(spark, folder, RULES), _busiest_source(lf), _run_id(),
+                               fresh_folder(spark, "zone"))
+
+
+def quality_run_all_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.quality_run_all_sources(_landing(spark, folder), table(spark, folder, RULES),
+                                           _run_id(), fresh_folder(spark, "zone"))
+
+
+def landing_stage_resume(spark: SparkSession, folder: str) -> DataFrame:
+    return resume.landing_stage_resume(_landing(spark, folder), fresh_folder(spark, "resume"),
+                                       batch_objects=2_000)
+
+
+# -- incremental and streaming --------------------------------------------------
+
+
+def incremental_profile_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.incremental_profile_merge(records(spark, folder), fresh_folder(spark, "day_states"),
+                                                 "_LANDED_AT")
+
+
+def _record_stream(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{folder.rstrip('/')}/{RECORDS}.parquet"
+    schema = spark.read.parquet(path).schema
+    return normalize_columns(squality.file_stream(spark, path, schema))
+
+
+def streaming_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    work = fresh_folder(spark, "stream_report")
+    return squality.streaming_quality_report(_record_stream(spark, folder), f"{work}/out", f"{work}/chk")
+
+
+def streaming_rule_validity(spark: SparkSession, folder: str) -> DataFrame:
+    work = fresh_folder(spark, "stream_rules")
+    return squality.streaming_rule_validity(_record_stream(spark, folder), _rules(spark, folder),
+                                            f"{work}/out", f"{work}/chk")
+
+
+def streaming_daily_update_counts(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{folder.rstrip('/')}/{RECORDS}.parquet"
+    stream = squality.file_stream(spark, path, spark.read.parquet(path).schema)
+    work = fresh_folder(spark, "stream_daily")
+    return squality.daily_update_counts(stream, f"{work}/out", f"{work}/chk", watermark_days=150)
+
+
+def streaming_daily_counts_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily update counts with a two-day watermark: records later than that are dropped."""
+    path = f"{folder.rstrip('/')}/{RECORDS}.parquet"
+    stream = squality.file_stream(spark, path, spark.read.parquet(path).schema)
+    work = fresh_folder(spark, "stream_daily_wm")
+    return squality.daily_update_counts(stream, f"{work}/out", f"{work}/chk", watermark_days=2)

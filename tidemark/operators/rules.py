@@ -199,15 +199,15 @@ def _result_struct(check: Check, total: Column, valid: Column, min_rate: float)
 _CHECK_STRUCT = T.StructType(RESULT_SCHEMA.fields + [T.StructField("rule_source", T.StringType())])
 
 
-def check_counts(df: DataFrame, checks: list[Check], keys: list[Column] | None = None,
-                 min_rate: float = 1.0, fmt: str = "yyyy-MM-dd") -> DataFrame:
-    """Counts of every check in one aggregate (per group when ``keys`` are given).
-
-    A table (or group) without rows gives no result rows.
-    """
+def check_aggregates(checks: list[Check], fmt: str = "yyyy-MM-dd") -> list[Column]:
+    """Row count and one conditional count per check: mergeable sums."""
     aggs = [F.count(F.lit(1)).alias("__total")]
     aggs += [F.count_if(c.valid_expr(fmt)).alias(f"__v{i}") for i, c in enumerate(checks)]
-    state = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+    return aggs
+
+
+def check_rows(state: DataFrame, checks: list[Check], min_rate: float = 1.0) -> DataFrame:
+    """Result rows from an aggregated check state; groups without rows give none."""
     total = F.col("__total")
     rows = [_result_struct(c, total, F.col(f"__v{i}"), min_rate) for i, c in enumerate(checks)]
     results = F.array(*rows) if rows else F.array().cast(T.ArrayType(_CHECK_STRUCT))
@@ -215,6 +215,17 @@ def check_counts(df: DataFrame, checks: list[Check], keys: list[Column] | None =
     return state.where(total > 0).select(*[F.col(k) for k in key_names], F.inline(results))
 
 
+def check_counts(df: DataFrame, checks: list[Check], keys: list[Column] | None = None,
+                 min_rate: float = 1.0, fmt: str = "yyyy-MM-dd") -> DataFrame:
+    """Counts of every check in one aggregate (per group when ``keys`` are given).
+
+    A table (or group) without rows gives no result rows.
+    """
+    aggs = check_aggregates(checks, fmt)
+    state = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+    return check_rows(state, checks, min_rate)
+
+
 def name_checks(spark: SparkSession, rules: list[Rule], schema: T.StructType) -> DataFrame:
     """Results of the valid FORMAT rules: one row per rule and picked column, no data read."""
     rows = []
