@@ -23,6 +23,7 @@ from tidemark.plans import incremental, resume, staging
 from tidemark.session import fresh_folder, table
 from tidemark.sources import inference, landing
 from tidemark.streaming import quality as squality
+from tidemark.streaming import replay
 
 RECORDS = "company_records"
 LANDING = "landing_files"
@@ -291,33 +292,33 @@ def incremental_profile_merge(spark: SparkSession, folder: str) -> DataFrame:
                                                  "_LANDED_AT")
 
 
-def _record_stream(spark: SparkSession, folder: str) -> DataFrame:
-    path = f"{folder.rstrip('/')}/{RECORDS}.parquet"
-    schema = spark.read.parquet(path).schema
-    return normalize_columns(squality.file_stream(spark, path, schema))
+def _replayed(spark: SparkSession, folder: str, purpose: str) -> tuple[DataFrame, str]:
+    """The records replayed as a stream in landing order, and a work folder for the job."""
+    work = fresh_folder(spark, purpose)
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    schema = replay.write_replay(table(spark, folder, RECORDS), f"{work}/replay", "_landed_at", files)
+    stream = replay.replay_stream(spark, f"{work}/replay", schema, files_per_batch=max(1, files // 8))
+    return stream, work
 
 
 def streaming_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    work = fresh_folder(spark, "stream_report")
-    return squality.streaming_quality_report(_record_stream(spark, folder), f"{work}/out", f"{work}/chk")
+    stream, work = _replayed(spark, folder, "stream_report")
+    return squality.streaming_quality_report(normalize_columns(stream), f"{work}/out", f"{work}/chk")
 
 
 def streaming_rule_validity(spark: SparkSession, folder: str) -> DataFrame:
-    work = fresh_folder(spark, "stream_rules")
-    return squality.streaming_rule_validity(_record_stream(spark, folder), _rules(spark, folder),
+    stream, work = _replayed(spark, folder, "stream_rules")
+    return squality.streaming_rule_validity(normalize_columns(stream), _rules(spark, folder),
                                             f"{work}/out", f"{work}/chk")
 
 
 def streaming_daily_update_counts(spark: SparkSession, folder: str) -> DataFrame:
-    path = f"{folder.rstrip('/')}/{RECORDS}.parquet"
-    stream = squality.file_stream(spark, path, spark.read.parquet(path).schema)
-    work = fresh_folder(spark, "stream_daily")
+    """Daily update counts with a 150-day allowance, longer than any delay: nothing is dropped."""
+    stream, work = _replayed(spark, folder, "stream_daily")
     return squality.daily_update_counts(stream, f"{work}/out", f"{work}/chk", watermark_days=150)
 
 
 def streaming_daily_counts_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Daily update counts with a two-day watermark: records later than that are dropped."""
-    path = f"{folder.rstrip('/')}/{RECORDS}.parquet"
-    stream = squality.file_stream(spark, path, spark.read.parquet(path).schema)
-    work = fresh_folder(spark, "stream_daily_wm")
+    stream, work = _replayed(spark, folder, "stream_daily_wm")
     return squality.daily_update_counts(stream, f"{work}/out", f"{work}/chk", watermark_days=2)

@@ -185,43 +185,46 @@ def merge_states(states: DataFrame, measures: list[Measure], keys: list[str] | N
     return states.agg(*aggs)
 
 
-def _s(i: int, m: Measure, f: str, dtype: str) -> Column:
-    if f in m.fields():
-        return F.col(_state_name(i, f))
-    return F.lit(None).cast(dtype)
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
+def _state_sql(i: int, m: Measure, f: str, zero: bool = False) -> str:
+    if f in m.fields():
+        name = _state_name(i, f)
+        return f"coalesce({name}, 0L)" if zero else name
+    return "0L" if zero else "NULL"
 
-def _ratio(num: Column, den: Column) -> Column:
-    return F.when(den > 0, num.cast("double") / den.cast("double")).otherwise(F.lit(0.0))
 
+def finalize_sql(i: int, m: Measure) -> dict[str, str]:
+    """Final metrics of measure ``i`` as SQL expressions over its state columns.
 
-def finalize(i: int, m: Measure) -> dict[str, Column]:
-    """Final metrics of measure ``i`` from its state columns."""
-    rc = F.coalesce(_s(i, m, "rc", "bigint"), F.lit(0).cast("bigint"))
-    nc = F.coalesce(_s(i, m, "nc", "bigint"), F.lit(0).cast("bigint"))
-    mn = _s(i, m, "mn", "string")
-    mx = _s(i, m, "mx", "string")
-    vs = _s(i, m, "vs", "double")
-    vc = F.coalesce(_s(i, m, "vc", "bigint"), F.lit(0).cast("bigint"))
-    ec = F.coalesce(_s(i, m, "ec", "bigint"), F.lit(0).cast("bigint"))
-    en = F.coalesce(_s(i, m, "en", "bigint"), F.lit(0).cast("bigint"))
+    The reshaping is written as SQL text so that a report of any width is
+    planned from one parsed expression rather than thousands of small
+    ``Column`` calls.
+    """
+    rc = _state_sql(i, m, "rc", zero=True)
+    nc = _state_sql(i, m, "nc", zero=True)
+    vc = _state_sql(i, m, "vc", zero=True)
+    mn, mx, vs = _state_sql(i, m, "mn"), _state_sql(i, m, "mx"), _state_sql(i, m, "vs")
     return {
-        "ordinal": F.lit(i + 1).cast("int"),
-        "column_path": F.lit(m.path),
-        "type_label": F.lit(m.label),
-        "array_depth": F.lit(m.array_depth).cast("int"),
+        "ordinal": str(i + 1),
+        "column_path": sql_string(m.path),
+        "type_label": sql_string(m.label),
+        "array_depth": str(m.array_depth),
         "row_count": rc,
         "null_count": nc,
-        "null_ratio": _ratio(nc, rc),
-        "max_length": _s(i, m, "ml", "bigint"),
-        "min_value": mn.cast("double"),
-        "max_value": mx.cast("double"),
-        "mean_value": F.when(vc > 0, vs / vc.cast("double")).cast("double"),
-        "min_exact": mn.cast("string"),
-        "max_exact": mx.cast("string"),
+        "null_ratio": f"CASE WHEN {rc} > 0 THEN CAST({nc} AS DOUBLE) / CAST({rc} AS DOUBLE) ELSE 0.0D END",
+        "max_length": _state_sql(i, m, "ml"),
+        "min_value": mn,
+        "max_value": mx,
+        "mean_value": f"CASE WHEN {vc} > 0 THEN {vs} / CAST({vc} AS DOUBLE) END",
+        "min_exact": mn,
+        "max_exact": mx,
         "value_count": vc,
-        "element_count": ec,
-        "null_element_count": en,
+        "element_count": _state_sql(i, m, "ec", zero=True),
+        "null_element_count": _state_sql(i, m, "en", zero=True),
     }
 
 
@@ -235,9 +238,12 @@ def reshape(state: DataFrame, measures: list[Measure], columns: list[str],
         return state.sparkSession.createDataFrame([], schema)
     rows = []
     for i, m in enumerate(measures):
-        fin = finalize(i, m)
-        rows.append(F.struct(*[fin[c].cast(_FINAL_TYPES[c]).alias(c) for c in columns]))
-    return state.select(*[F.col(k) for k in keys], F.inline(F.array(*rows)))
+        fin = finalize_sql(i, m)
+        parts = ", ".join(
+            f"{sql_string(c)}, CAST({fin[c]} AS {_FINAL_TYPES[c].simpleString()})" for c in columns)
+        rows.append(f"named_struct({parts})")
+    key_cols = ["`" + k.replace("`", "``") + "`" for k in keys]
+    return state.selectExpr(*key_cols, "inline(array(" + ", ".join(rows) + "))")
 
 
 _FINAL_TYPES = {
