@@ -226,8 +226,8 @@ def check_counts(df: DataFrame, checks: list[Check], keys: list[Column] | None =
     return check_rows(state, checks, min_rate)
 
 
-def name_checks(spark: SparkSession, rules: list[Rule], schema: T.StructType) -> DataFrame:
-    """Results of the valid FORMAT rules: one row per rule and picked column, no data read."""
+def name_check_rows(rules: list[Rule], schema: T.StructType) -> list[tuple]:
+    """Result rows of the valid FORMAT rules, computed from the schema alone."""
     rows = []
     for r in rules:
         if not r.valid or r.rule_type != "FORMAT":
@@ -236,7 +236,12 @@ def name_checks(spark: SparkSession, rules: list[Rule], schema: T.StructType) ->
             ok = name_has_format(f.name, r.format_type)
             msg = f"Matches '{r.format_type}' format" if ok else f"Does not match '{r.format_type}' format"
             rows.append((r.rule_pos, r.rule_id, r.rule_name, r.rule_type, f.name, None, None, None, ok, msg))
-    return spark.createDataFrame(rows, RESULT_SCHEMA)
+    return rows
+
+
+def name_checks(spark: SparkSession, rules: list[Rule], schema: T.StructType) -> DataFrame:
+    """Results of the valid FORMAT rules: one row per rule and picked column, no data read."""
+    return spark.createDataFrame(name_check_rows(rules, schema), RESULT_SCHEMA)
 
 
 def rule_name_format(df: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -261,22 +266,36 @@ def rule_set(df: DataFrame, rules: list[Rule], min_rate: float = 1.0) -> DataFra
     return name_checks(df.sparkSession, rules, df.schema).unionByName(values)
 
 
-def rule_verdict(results: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Passed, Failed, Skipped (nothing checked) or Rejected (invalid rule) per rule."""
-    spark = results.sparkSession
-    meta = spark.createDataFrame(
+def rule_meta(spark: SparkSession, rules: list[Rule], key: str | None = None) -> DataFrame:
+    """Position, name, pattern and validity of each rule (a configuration-sized table)."""
+    return spark.createDataFrame(
         [(r.rule_pos, r.rule_name, r.field_pattern, r.valid) for r in rules],
         "rule_pos int, rule_name string, field_pattern string, valid boolean")
-    per_rule = results.groupBy("rule_pos").agg(
+
+
+def verdicts(results: DataFrame, meta: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Verdict per rule of ``meta`` (per group of ``keys``) from rule results.
+
+    ``meta`` lists the rules judged, with the group keys when grouped; a rule
+    without results is Skipped, an invalid one Rejected.
+    """
+    keys = keys or []
+    per_rule = results.groupBy(*keys, "rule_pos").agg(
         F.count(F.lit(1)).alias("columns_checked"),
         F.count_if(~F.col("passed")).alias("columns_failed"))
-    joined = meta.join(per_rule, "rule_pos", "left")
+    joined = meta.join(per_rule, [*keys, "rule_pos"], "left")
     checked = F.coalesce(F.col("columns_checked"), F.lit(0)).cast("bigint")
     failed = F.coalesce(F.col("columns_failed"), F.lit(0)).cast("bigint")
     verdict = (F.when(~F.col("valid"), "Rejected").when(checked == 0, "Skipped")
                .when(failed == 0, "Passed").otherwise("Failed"))
-    return joined.select("rule_pos", "rule_name", "field_pattern", checked.alias("columns_checked"),
-                         failed.alias("columns_failed"), verdict.alias("verdict"))
+    return joined.select(*keys, "rule_pos", "rule_name", "field_pattern",
+                         checked.alias("columns_checked"), failed.alias("columns_failed"),
+                         verdict.alias("verdict"))
+
+
+def rule_verdict(results: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Passed, Failed, Skipped (nothing checked) or Rejected (invalid rule) per rule."""
+    return verdicts(results, rule_meta(results.sparkSession, rules))
 
 
 def validity_by_group(df: DataFrame, rules: list[Rule], key: Column, key_name: str,

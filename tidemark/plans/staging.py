@@ -2,13 +2,17 @@
 
 Output layout under a root folder (any Hadoop URI)::
 
-    staging/<source>/<run_id>/            good records, Parquet, no success marker
-    quarantine/<source>/<run_id>/         corrupt units with path, line, reason
-    reports/<source>/<run_id>/<name>/     quality report, rule results, verdicts
-    run_log/                              one row per batch folder and run
-
-A run parses its landing objects once (persisted, so a lost executor only
-recomputes its own partitions) and derives every output from that parse.
+    staging/<source>/<run_id>/                 good records, Parquet, no success marker
+    quarantine/<source>/<run_id>/              corrupt units with path, line, reason
+    reports/<source>/<run_id>/<name>/          quality report, rule results, verdicts
+    run_log/                                   one row per batch folder and run
+
+A run takes any set of sources and costs the same number of jobs for one
+source as for all of them: the landing objects are parsed once (persisted,
+so a lost executor only recomputes its own partitions), and every output
+is one job over all sources whose result is split into per-source folders
+(``write_split``).  Reports are grouped aggregates keyed by source, so a
+source holding a third of the records is combined map-side like any other.
 A run id is used once: a run whose staging folder or log rows exist fails
 before writing anything.  Rule failures never block staging.
 """
@@ -16,6 +20,7 @@ before writing anything.  Rule failures never block staging.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,7 +31,7 @@ from tidemark.operators import profile
 from tidemark.operators import rules as R
 from tidemark.operators.normalize import normalize_columns
 from tidemark.sources import landing as L
-from tidemark.sources.files import append_log, exists, read_log, stage_parquet
+from tidemark.sources.files import append_log, path_exists, read_log, write_split
 
 RUN_LOG_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
@@ -46,6 +51,8 @@ QUALITY_RESULT = ("source string, run_id string, record_count bigint, corrupt_co
                   "leaves bigint, rules_passed bigint, rules_failed bigint, rules_skipped bigint, "
                   "rules_rejected bigint")
 
+REPORTS = ("quality_report", "rule_results", "rule_verdicts")
+
 
 def paths(root: str, source: str, run_id: str) -> dict[str, str]:
     root = root.rstrip("/")
@@ -54,26 +61,40 @@ def paths(root: str, source: str, run_id: str) -> dict[str, str]:
         "quarantine": f"{root}/quarantine/{source}/{run_id}",
         "reports": f"{root}/reports/{source}/{run_id}",
         "run_log": f"{root}/run_log",
+        "work": f"{root}/_work/{run_id}/{uuid.uuid4().hex}",
     }
 
 
 def run_log(spark: SparkSession, root: str) -> DataFrame:
-    return read_log(spark, paths(root, "_", "_")["run_log"], RUN_LOG_SCHEMA)
+    return read_log(spark, f"{root.rstrip('/')}/run_log", RUN_LOG_SCHEMA)
+
+
+def _check_unused(spark: SparkSession, root: str, sources: list[str], run_id: str) -> None:
+    """Fail when the run id already staged or logged any of ``sources``."""
+    for s in sources:
+        if path_exists(spark, paths(root, s, run_id)["staging"]):
+            raise ValueError(f"run id {run_id!r} was already used for source {s!r}")
+    logged = (run_log(spark, root).where(F.col("run_id") == run_id)
+              .where(F.col("source").isin(sources)).limit(1).count())
+    if logged:
+        raise ValueError(f"run id {run_id!r} was already used")
+
 
+def landing_sources(landing: DataFrame) -> list[str]:
+    """Source folders present in the landing zone (the paths' second segment)."""
+    seg = L.path_segment(F.col("path"), 2)
+    return [r[0] for r in landing.select(seg.alias("s")).distinct().orderBy("s").collect()]
 
-def _used(spark: SparkSession, root: str, source: str, run_id: str) -> bool:
-    p = paths(root, source, run_id)
-    if exists(spark, p["staging"]):
-        return True
-    log = run_log(spark, root)
-    return log.where((F.col("source") == source) & (F.col("run_id") == run_id)).limit(1).count() > 0
 
+def _in_sources(landing: DataFrame, sources: list[str]) -> DataFrame:
+    return landing.where(L.path_segment(F.col("path"), 2).isin(sources))
 
-def _folder_log_rows(landing: DataFrame, unit_rows: DataFrame, source: str, run_id: str,
-                     app_id: str, processed_at: dt.datetime) -> DataFrame:
-    rec = L.sidecar_count_reconcile(landing, source, unit_rows)
+
+def _log_rows(scope: DataFrame, unit_rows: DataFrame, run_id: str, app_id: str,
+              processed_at: dt.datetime) -> DataFrame:
+    rec = L.sidecar_count_reconcile(scope, None, unit_rows)
     return rec.select(
-        F.lit(source).alias("source"), "folder", F.lit(run_id).alias("run_id"),
+        "source", "folder", F.lit(run_id).alias("run_id"),
         "record_count", "corrupt_count", "declared_count",
         F.col("count_matches").alias("matches"),
         F.lit(app_id).alias("app_id"),
@@ -81,149 +102,171 @@ def _folder_log_rows(landing: DataFrame, unit_rows: DataFrame, source: str, run_
     )
 
 
-def metadata_update(landing: DataFrame, source: str, run_id: str, root: str,
-                    unit_rows: DataFrame | None = None) -> DataFrame:
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def metadata_update(landing: DataFrame, source: str, run_id: str, root: str) -> DataFrame:
     """Append one run-log row per batch folder of ``source``; idempotent per run id.
 
     Landing objects, sidecars included, are never rewritten.  Returns the
     log rows of this source and run.
     """
     spark = landing.sparkSession
-    log_path = paths(root, source, run_id)["run_log"]
-    mine = run_log(spark, root).where((F.col("source") == source) & (F.col("run_id") == run_id))
-    if mine.limit(1).count() == 0:
-        unit_rows = unit_rows if unit_rows is not None else L.units(landing, source=source)
-        rows = _folder_log_rows(landing, unit_rows, source, run_id, spark.sparkContext.applicationId,
-                                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        append_log(rows, log_path)
-    return read_log(spark, log_path, RUN_LOG_SCHEMA).where(
-        (F.col("source") == source) & (F.col("run_id") == run_id))
-
-
-class _Parsed:
-    """One source's landing objects parsed once and shared by every output."""
+    log_path = f"{root.rstrip('/')}/run_log"
 
-    def __init__(self, landing: DataFrame, source: str | None):
-        self.units = L.units(landing, source=source).persist(StorageLevel.MEMORY_AND_DISK)
-        scanned = L.scan_units(self.units)
-        self.good = normalize_columns(scanned.where(F.col(L.CORRUPT).isNull()).drop(L.CORRUPT))
-        self.corrupt = L.corrupt_quarantine(self.units)
+    def mine() -> DataFrame:
+        return read_log(spark, log_path, RUN_LOG_SCHEMA).where(
+            (F.col("source") == source) & (F.col("run_id") == run_id))
 
-    def release(self):
-        self.units.unpersist()
+    if mine().limit(1).count() == 0:
+        scope = _in_sources(landing, [source])
+        append_log(_log_rows(scope, L.units(scope), run_id, spark.sparkContext.applicationId, _now()),
+                   log_path)
+    return mine()
 
 
-def _stage(parsed: _Parsed, landing: DataFrame, source: str, run_id: str, root: str) -> dict:
+def _stage(landing: DataFrame, sources: list[str], run_id: str, root: str,
+           unit_rows: DataFrame) -> DataFrame:
+    """Stage, quarantine and log ``sources`` from parsed units; one row per source."""
     spark = landing.sparkSession
-    p = paths(root, source, run_id)
-    good = parsed.good
-    if "_SOURCE" in good.columns:
-        good = good.where(F.col("_SOURCE") == source)
-    obs = Observation(f"staged_{source}")
-    stage_parquet(good.observe(obs, F.count(F.lit(1)).alias("rows")), p["staging"])
+    scope = _in_sources(landing, sources)
+    work = paths(root, "_", run_id)["work"]
+    good = normalize_columns(L.scan_units(unit_rows).where(F.col(L.CORRUPT).isNull()).drop(L.CORRUPT))
+    obs = Observation("staged")
+    write_split(good.observe(obs, F.count(F.lit(1)).alias("rows")), "_SOURCE", f"{work}/staging",
+                lambda s: paths(root, s, run_id)["staging"], sources)
+    write_split(L.corrupt_quarantine(unit_rows), "source", f"{work}/quarantine",
+                lambda s: paths(root, s, run_id)["quarantine"], sources)
+    append_log(_log_rows(scope, unit_rows, run_id, spark.sparkContext.applicationId, _now()),
+               f"{root.rstrip('/')}/run_log")
+    logged = (run_log(spark, root).where(F.col("run_id") == run_id).where(F.col("source").isin(sources))
+              .groupBy("source").agg(F.sum("record_count").alias("record_count"),
+                                     F.sum("corrupt_count").alias("corrupt_count"),
+                                     F.count(F.lit(1)).alias("folders")))
+    files = (L.data_objects(scope).groupBy(L.path_segment(F.col("path"), 2).alias("source"))
+             .agg(F.count_distinct("path").alias("files_read")))
+    wanted = spark.createDataFrame([(s,) for s in sources], "source string")
+    out = (wanted.join(logged, "source", "left").join(files, "source", "left")
+           .select("source", F.lit(run_id).alias("run_id"),
+                   F.coalesce("record_count", F.lit(0)).cast("bigint").alias("record_count"),
+                   F.coalesce("corrupt_count", F.lit(0)).cast("bigint").alias("corrupt_count"),
+                   F.coalesce("files_read", F.lit(0)).cast("bigint").alias("files_read"),
+                   F.coalesce("folders", F.lit(0)).cast("bigint").alias("folders"))
+           .orderBy("source"))
+    rows = out.collect()
     staged = obs.get["rows"]
-    parsed.corrupt.where(F.col("source") == source).write.mode("errorifexists").parquet(p["quarantine"])
-    log = metadata_update(landing, source, run_id, root,
-                          parsed.units.where(F.col("source") == source))
-    totals = log.agg(F.sum("record_count").alias("r"), F.sum("corrupt_count").alias("c"),
-                     F.count(F.lit(1)).alias("f")).first()
-    files = (L.data_objects(landing, source).select(F.countDistinct("path").alias("n")).first()["n"])
-    if totals["r"] is not None and totals["r"] != staged:
-        raise RuntimeError(f"staged {staged} records but the run log counts {totals['r']}")
-    return {"record_count": staged, "corrupt_count": int(totals["c"] or 0),
-            "files_read": int(files), "folders": int(totals["f"] or 0)}
+    if sum(r["record_count"] for r in rows) != staged:
+        raise RuntimeError(f"staged {staged} records but the run log counts "
+                           f"{sum(r['record_count'] for r in rows)}")
+    return spark.createDataFrame(rows, STAGE_RESULT)
 
 
-def landing_stage(landing: DataFrame, source: str, run_id: str, root: str) -> DataFrame:
-    """Stage one source: parse, quarantine corrupt units, normalize, write Parquet, log.
+def _parsed_units(landing: DataFrame, sources: list[str]) -> DataFrame:
+    return L.units(_in_sources(landing, sources)).persist(StorageLevel.MEMORY_AND_DISK)
+
 
-    Returns one row: source, run_id, record_count, corrupt_count, files_read, folders.
+def stage_sources(landing: DataFrame, sources: list[str], run_id: str, root: str) -> DataFrame:
+    """Stage every source of ``sources`` with one parse; one result row per source.
+
+    Columns: source, run_id, record_count, corrupt_count, files_read, folders.
     """
     spark = landing.sparkSession
-    if _used(spark, root, source, run_id):
-        raise ValueError(f"run id {run_id!r} was already used for source {source!r}")
-    parsed = _Parsed(landing, source)
+    _check_unused(spark, root, sources, run_id)
+    unit_rows = _parsed_units(landing, sources)
     try:
-        out = _stage(parsed, landing, source, run_id, root)
+        return _stage(landing, sources, run_id, root, unit_rows)
     finally:
-        parsed.release()
-    return spark.createDataFrame(
-        [(source, run_id, out["record_count"], out["corrupt_count"], out["files_read"], out["folders"])],
-        STAGE_RESULT)
-
-
-def _write_report(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").parquet(path)
-
-
-def _quality_of(parsed_good: DataFrame, rules: list[R.Rule], source: str, run_id: str,
-                root: str, min_rate: float) -> dict:
-    p = paths(root, source, run_id)
-    scoped = R.scope(rules, source)
-    report = profile.quality_report(parsed_good)
-    results = R.rule_set(parsed_good, scoped, min_rate)
-    verdicts = R.rule_verdict(results, scoped)
-    _write_report(report, f"{p['reports']}/quality_report")
-    _write_report(results, f"{p['reports']}/rule_results")
-    _write_report(verdicts, f"{p['reports']}/rule_verdicts")
-    spark = parsed_good.sparkSession
-    counts = {r["verdict"]: r["n"] for r in
-              spark.read.parquet(f"{p['reports']}/rule_verdicts").groupBy("verdict")
-              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    leaves = spark.read.parquet(f"{p['reports']}/quality_report").count()
-    return {"leaves": leaves, **{k: int(counts.get(v, 0)) for k, v in
-            (("rules_passed", "Passed"), ("rules_failed", "Failed"),
-             ("rules_skipped", "Skipped"), ("rules_rejected", "Rejected"))}}
+        unit_rows.unpersist()
 
 
-def quality_run(landing: DataFrame, rule_file: DataFrame, source: str, run_id: str, root: str,
-                min_rate: float = 1.0) -> DataFrame:
-    """Stage one source and write its quality report, rule results and verdicts.
+def landing_stage(landing: DataFrame, source: str, run_id: str, root: str) -> DataFrame:
+    """Stage one source: parse, quarantine corrupt units, normalize, write Parquet, log."""
+    return stage_sources(landing, [source], run_id, root)
+
 
-    Rules are validated before any data is read; only rules scoped to the
-    source run.  The staged records are profiled from the written stage, so
-    the report describes exactly what was staged.
+def _reports(spark: SparkSession, rules: list[R.Rule], sources: list[str], run_id: str,
+             root: str, min_rate: float) -> DataFrame:
+    """Quality report, scoped rule results and verdicts of every staged source.
+
+    Returns per source the leaf count and the verdict counts.
+    """
+    work = paths(root, "_", run_id)["work"]
+    staged = spark.read.parquet(*[paths(root, s, run_id)["staging"] for s in sources])
+    wanted = spark.createDataFrame([(s,) for s in sources], "source string")
+
+    # One grouped profile; a source without records gets the empty-table report.
+    measures = profile.report_measures(staged.schema)
+    state = profile.profile_state(staged, measures, [F.col("_SOURCE").alias("source")])
+    report = profile.reshape(wanted.join(state, "source", "left"), measures,
+                             profile.REPORT_COLUMNS, ["source"])
+
+    # Name checks need only the schema; value checks are one grouped aggregate.
+    scoped = {s: R.scope(rules, s) for s in sources}
+    name_rows = spark.createDataFrame(
+        [row + (s,) for s in sources for row in R.name_check_rows(scoped[s], staged.schema)],
+        T.StructType(R.RESULT_SCHEMA.fields + [T.StructField("source", T.StringType())]))
+    checks = R.content_checks(rules, staged.schema)
+    values = R.check_counts(staged, checks, keys=[F.col("_SOURCE").alias("source")], min_rate=min_rate)
+    rs = F.col("rule_source")
+    values = values.where(rs.isNull() | (F.lower(rs) == F.lower(F.col("source"))))
+    results = name_rows.unionByName(values.select("source", *R.RESULT_COLUMNS))
+
+    meta = spark.createDataFrame(
+        [(s, r.rule_pos, r.rule_name, r.field_pattern, r.valid) for s in sources for r in scoped[s]],
+        "source string, rule_pos int, rule_name string, field_pattern string, valid boolean")
+
+    for name, df in (("quality_report", report), ("rule_results", results)):
+        write_split(df, "source", f"{work}/{name}",
+                    lambda s, n=name: f"{paths(root, s, run_id)['reports']}/{n}", sources)
+    results_back = spark.read.parquet(*[f"{paths(root, s, run_id)['reports']}/rule_results"
+                                        for s in sources])
+    verdicts = R.verdicts(results_back, meta, ["source"])
+    write_split(verdicts, "source", f"{work}/rule_verdicts",
+                lambda s: f"{paths(root, s, run_id)['reports']}/rule_verdicts", sources)
+    written = spark.read.parquet(*[f"{paths(root, s, run_id)['reports']}/rule_verdicts"
+                                   for s in sources])
+    counts = written.groupBy("source").agg(*[
+        F.count_if(F.col("verdict") == v).cast("bigint").alias(c)
+        for c, v in (("rules_passed", "Passed"), ("rules_failed", "Failed"),
+                     ("rules_skipped", "Skipped"), ("rules_rejected", "Rejected"))])
+    return (wanted.join(counts, "source", "left")
+            .select("source", F.lit(len(measures)).cast("bigint").alias("leaves"),
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                      for c in ("rules_passed", "rules_failed", "rules_skipped", "rules_rejected")]))
+
+
+def quality_runs(landing: DataFrame, rule_file: DataFrame, sources: list[str], run_id: str,
+                 root: str, min_rate: float = 1.0) -> DataFrame:
+    """Stage ``sources`` and write each one's report, scoped rule results and verdicts.
+
+    Rules are validated before any data is read.  The staged records are
+    profiled from the written stage, so each report describes exactly what
+    was staged.  One result row per source.
     """
     spark = landing.sparkSession
     rules = R.load_rules(rule_file)
-    if _used(spark, root, source, run_id):
-        raise ValueError(f"run id {run_id!r} was already used for source {source!r}")
-    parsed = _Parsed(landing, source)
+    _check_unused(spark, root, sources, run_id)
+    unit_rows = _parsed_units(landing, sources)
     try:
-        staged = _stage(parsed, landing, source, run_id, root)
+        staged = _stage(landing, sources, run_id, root, unit_rows)
     finally:
-        parsed.release()
-    good = spark.read.parquet(paths(root, source, run_id)["staging"])
-    q = _quality_of(good, rules, source, run_id, root, min_rate)
-    row = (source, run_id, staged["record_count"], staged["corrupt_count"], q["leaves"],
-           q["rules_passed"], q["rules_failed"], q["rules_skipped"], q["rules_rejected"])
-    return spark.createDataFrame([row], QUALITY_RESULT)
+        unit_rows.unpersist()
+    q = _reports(spark, rules, sources, run_id, root, min_rate)
+    rows = (staged.join(q, "source")
+            .select("source", "run_id", "record_count", "corrupt_count", "leaves", "rules_passed",
+                    "rules_failed", "rules_skipped", "rules_rejected")
+            .orderBy("source").collect())
+    return spark.createDataFrame(rows, QUALITY_RESULT)
 
 
-def landing_sources(landing: DataFrame) -> list[str]:
-    """Source folders present in the landing zone (one small aggregate)."""
-    seg = L.path_segment(F.col("path"), 2)
-    return [r[0] for r in landing.select(seg.alias("s")).distinct().orderBy("s").collect()]
+def quality_run(landing: DataFrame, rule_file: DataFrame, source: str, run_id: str, root: str,
+                min_rate: float = 1.0) -> DataFrame:
+    """The quality run of one landing source."""
+    return quality_runs(landing, rule_file, [source], run_id, root, min_rate)
 
 
 def quality_run_all_sources(landing: DataFrame, rule_file: DataFrame, run_id: str, root: str,
                             min_rate: float = 1.0) -> DataFrame:
-    """``quality_run`` for every landing source, parsing the whole zone once."""
-    spark = landing.sparkSession
-    rules = R.load_rules(rule_file)
-    sources = landing_sources(landing)
-    for s in sources:
-        if _used(spark, root, s, run_id):
-            raise ValueError(f"run id {run_id!r} was already used for source {s!r}")
-    parsed = _Parsed(landing, None)
-    rows = []
-    try:
-        for s in sources:
-            staged = _stage(parsed, landing, s, run_id, root)
-            good = spark.read.parquet(paths(root, s, run_id)["staging"])
-            q = _quality_of(good, rules, s, run_id, root, min_rate)
-            rows.append((s, run_id, staged["record_count"], staged["corrupt_count"], q["leaves"],
-                         q["rules_passed"], q["rules_failed"], q["rules_skipped"], q["rules_rejected"]))
-    finally:
-        parsed.release()
-    return spark.createDataFrame(rows, QUALITY_RESULT)
+    """The quality run of every source folder of the landing zone, parsing it once."""
+    return quality_runs(landing, rule_file, landing_sources(landing), run_id, root, min_rate)
