@@ -13,7 +13,7 @@ from tests.conftest import data_root
 from tidemark import jobs
 from tidemark.functions.naming import flat_name, nested_name
 from tidemark.functions.ranks import nearest_rank_quantiles
-from tidemark.operators import normalize, profile, shape, stats
+from tidemark.operators import normalize, profile, shape
 
 FOLDERS = ["sf0.01", "odd"]
 
