@@ -18,9 +18,11 @@ from tidemark.operators import profile, shape, stats
 from tidemark.operators import rules as R
 from tidemark.operators.normalize import column_name_map as _column_name_map
 from tidemark.operators.normalize import normalize_columns
+from tidemark.operators.normalize import normalize_nested as _normalize_nested
 from tidemark.operators.normalize import schema_catalog as _schema_catalog
 from tidemark.plans import incremental, resume, staging
 from tidemark.session import fresh_folder, table
+from tidemark.sources.files import stage_parquet
 from tidemark.sources import inference, landing
 from tidemark.streaming import quality as squality
 from tidemark.streaming import replay
@@ -322,3 +324,38 @@ def streaming_daily_counts_watermark(spark: SparkSession, folder: str) -> DataFr
     """Daily update counts with a two-day watermark: records later than that are dropped."""
     stream, work = _replayed(spark, folder, "stream_daily_wm")
     return squality.daily_update_counts(stream, f"{work}/out", f"{work}/chk", watermark_days=2)
+
+
+# -- scans, renames and previews --------------------------------------------------
+
+
+def landing_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of every landing source, with ``_corrupt_record`` for corrupt units."""
+    return landing.landing_scan(_landing(spark, folder))
+
+
+def normalize_nested(spark: SparkSession, folder: str) -> DataFrame:
+    """Company records renamed at every depth (upper case, non-word characters to '_')."""
+    return _normalize_nested(table(spark, folder, RECORDS))
+
+
+def flatten_structs(spark: SparkSession, folder: str) -> DataFrame:
+    """Company records with every struct leaf as its own column, named by its path."""
+    return shape.flatten_structs(records(spark, folder))
+
+
+def null_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose head-office town is unknown (the town or the whole head office is NULL)."""
+    return shape.null_rows(records(spark, folder), "SIEGE.commune")
+
+
+def preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 20 records in landing order, values untruncated."""
+    return shape.preview(records(spark, folder), 20, order=["_LANDED_AT", "_FILE", "_ID"])
+
+
+def parquet_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalized company records staged as Parquet (no success marker), read back."""
+    out = fresh_folder(spark, "parquet_stage")
+    stage_parquet(records(spark, folder), out)
+    return spark.read.parquet(out)
