@@ -121,8 +121,11 @@ def test_incremental_merge_is_order_free(spark, sf001, workdir):
     got = [tuple(r) for r in incremental.incremental_profile_merge(recs, f"{workdir}/a", "_LANDED_AT").collect()]
     assert as_bag(got) == as_bag(want), diff(got, want)
     days = incremental.day_list(recs, "_LANDED_AT")
-    for d in reversed(days):
-        incremental.add_day(recs, d, f"{workdir}/b", "_LANDED_AT")
+    groups = [days[i::3] for i in range(3)]
+    landed = F.to_date("_LANDED_AT")
+    for g in reversed(groups):
+        incremental.write_day_states(recs.where(landed.isin(g)), f"{workdir}/b", "_LANDED_AT")
+    incremental.add_day(recs, days[0], f"{workdir}/b", "_LANDED_AT")  # a day written twice counts once
     again = [tuple(r) for r in incremental.running_report(spark, f"{workdir}/b", recs.schema).collect()]
     assert as_bag(again) == as_bag(want), diff(again, want)
 

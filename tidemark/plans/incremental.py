@@ -1,15 +1,21 @@
 """Profiles maintained day by day.
 
 Each landing day's partial profile (the mergeable state of
-``tidemark.operators.profile``) is written once to a state table partitioned
-by day.  Adding a day aggregates only that day's rows and overwrites only its
-partition; the running profile folds all day states with sums, mins and
-maxes, so it equals the report of the whole table whatever the day order.
+``tidemark.operators.profile``) is appended to a state log with a write
+version.  Adding or redoing a day aggregates only that day's rows and
+appends its state; the running profile takes the newest version of every
+day and folds the days with sums, mins and maxes, so it equals the report
+of the whole table whatever the day order or how days were written.
+
+The log is one small file set per write (one row per day written), so a
+year of days costs a handful of files rather than a folder per day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,20 +23,28 @@ from tidemark.functions.dates import utc_date
 from tidemark.functions.schema import column
 from tidemark.operators import profile
 
+VERSION = "_state_version"
+
 
 def write_day_states(df: DataFrame, state_dir: str, time_col: str) -> None:
-    """Write (or replace) the partial profile of every day present in ``df``."""
+    """Append the partial profile of every day present in ``df`` as a new version."""
     measures = profile.report_measures(df.schema)
     states = profile.profile_state(df, measures, [utc_date(column(time_col)).alias("day")])
-    (states.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(state_dir))
+    version = time.time_ns() // 1000
+    states.withColumn(VERSION, F.lit(version).cast("bigint")).write.mode("append").parquet(state_dir)
+
+
+def latest_states(spark, state_dir: str) -> DataFrame:
+    """The newest state row of every day in the log (one row per day, a small table)."""
+    states = spark.read.parquet(state_dir)
+    w = Window.partitionBy("day").orderBy(F.col(VERSION).desc())
+    return states.withColumn("__n", F.row_number().over(w)).where("__n = 1").drop("__n", VERSION)
 
 
 def running_report(spark, state_dir: str, schema: T.StructType) -> DataFrame:
     """The quality report of all days written so far, from their states alone."""
     measures = profile.report_measures(schema)
-    states = spark.read.parquet(state_dir)
-    merged = profile.merge_states(states, measures)
+    merged = profile.merge_states(latest_states(spark, state_dir), measures)
     return profile.reshape(merged, measures, profile.REPORT_COLUMNS)
 
 
@@ -45,5 +59,5 @@ def day_list(df: DataFrame, time_col: str) -> list:
 
 
 def add_day(df: DataFrame, day, state_dir: str, time_col: str) -> None:
-    """Profile one more day into the state table (no other day is read)."""
+    """Profile one more day into the state log (no other day is read)."""
     write_day_states(df.where(utc_date(column(time_col)) == F.lit(day)), state_dir, time_col)
