@@ -70,62 +70,66 @@ def innermost(dt: T.DataType) -> T.DataType:
 
 @dataclass(frozen=True)
 class Level:
-    """Values of one schema node per row: a column (depth 0) or an item array."""
+    """Values of one schema node per row: a column (depth 0) or an item array.
 
-    expr: Column
+    The expression is kept as Spark SQL text, so a profile of hundreds of
+    leaves is planned from a few parsed expressions instead of thousands of
+    small ``Column`` calls.
+    """
+
+    sql: str
     depth: int
 
+    @property
+    def expr(self) -> Column:
+        return F.expr(self.sql)
+
     def field(self, name: str) -> "Level":
         if self.depth == 0:
-            return Level(self.expr.getField(name), 0)
-        return Level(F.transform(self.expr, lambda x: x.getField(name)), self.depth)
+            return Level(f"{self.sql}.{quote(name)}", 0)
+        return Level(f"transform({self.sql}, x -> x.{quote(name)})", self.depth)
 
     def elements(self) -> "Level":
         """Elements of the arrays held at this level, one level down."""
         if self.depth == 0:
-            return Level(self.expr, 1)
-        return Level(F.flatten(F.array_compact(self.expr)), self.depth + 1)
+            return Level(self.sql, 1)
+        return Level(f"flatten(array_compact({self.sql}))", self.depth + 1)
 
-    # Per-row contributions.  Summed (or min/max-ed) over rows they give the
-    # level's totals; all are plain expressions, so the same contributions
-    # serve batch, grouped, incremental and streaming aggregation.
+    # Per-row contributions, as SQL text.  Summed (or min/max-ed) over rows
+    # they give the level's totals; all are plain expressions, so the same
+    # contributions serve batch, grouped, incremental and streaming
+    # aggregation.
 
-    def item_count(self) -> Column:
+    def item_count(self) -> str:
         if self.depth == 0:
-            return F.lit(1).cast("bigint")
-        return F.coalesce(F.array_size(self.expr), F.lit(0)).cast("bigint")
+            return "1L"
+        return f"CAST(coalesce(array_size({self.sql}), 0) AS BIGINT)"
 
-    def null_count(self) -> Column:
+    def null_count(self) -> str:
         if self.depth == 0:
-            return F.when(self.expr.isNull(), 1).otherwise(0).cast("bigint")
-        return F.coalesce(
-            F.array_size(F.filter(self.expr, lambda x: x.isNull())), F.lit(0)
-        ).cast("bigint")
+            return f"CASE WHEN {self.sql} IS NULL THEN 1L ELSE 0L END"
+        return f"CAST(coalesce(array_size(filter({self.sql}, x -> x IS NULL)), 0) AS BIGINT)"
 
-    def value_count(self) -> Column:
+    def value_count(self) -> str:
         if self.depth == 0:
-            return F.when(self.expr.isNull(), 0).otherwise(1).cast("bigint")
-        return F.coalesce(F.array_size(F.array_compact(self.expr)), F.lit(0)).cast("bigint")
+            return f"CASE WHEN {self.sql} IS NULL THEN 0L ELSE 1L END"
+        return f"CAST(coalesce(array_size(array_compact({self.sql})), 0) AS BIGINT)"
 
-    def max_length(self) -> Column:
+    def max_length(self) -> str:
         if self.depth == 0:
-            return F.length(self.expr).cast("bigint")
-        return F.array_max(F.transform(self.expr, F.length)).cast("bigint")
+            return f"CAST(length({self.sql}) AS BIGINT)"
+        return f"CAST(array_max(transform({self.sql}, x -> length(x))) AS BIGINT)"
 
-    def minimum(self) -> Column:
-        return self.expr if self.depth == 0 else F.array_min(self.expr)
+    def minimum(self) -> str:
+        return self.sql if self.depth == 0 else f"array_min({self.sql})"
 
-    def maximum(self) -> Column:
-        return self.expr if self.depth == 0 else F.array_max(self.expr)
+    def maximum(self) -> str:
+        return self.sql if self.depth == 0 else f"array_max({self.sql})"
 
-    def value_sum(self) -> Column:
+    def value_sum(self) -> str:
         if self.depth == 0:
-            return self.expr.cast("double")
-        return F.aggregate(
-            self.expr,
-            F.lit(0.0).cast("double"),
-            lambda acc, x: acc + F.coalesce(x.cast("double"), F.lit(0.0)),
-        )
+            return f"CAST({self.sql} AS DOUBLE)"
+        return f"aggregate({self.sql}, 0D, (acc, x) -> acc + coalesce(CAST(x AS DOUBLE), 0D))"
 
 
 @dataclass
@@ -163,7 +167,7 @@ def walk(schema: T.StructType, names: dict[str, str] | None = None):
     """
     for f in schema.fields:
         display = (names or {}).get(f.name, f.name)
-        lvl = Level(column(f.name), 0)
+        lvl = Level(quote(f.name), 0)
         yield from _walk_field(f.dataType, f.nullable, display, (f.name,), lvl,
                                top_level=True, struct_only=True)
 

@@ -48,8 +48,8 @@ from tidemark.functions.schema import (
 )
 
 _MERGE = {
-    "rc": F.sum, "nc": F.sum, "ml": F.max, "mn": F.min, "mx": F.max,
-    "vs": F.sum, "vc": F.sum, "ec": F.sum, "en": F.sum,
+    "rc": "sum", "nc": "sum", "ml": "max", "mn": "min", "mx": "max",
+    "vs": "sum", "vc": "sum", "ec": "sum", "en": "sum",
 }
 
 
@@ -74,8 +74,8 @@ class Measure:
             out += ["ec", "en"]
         return out
 
-    def contribution(self, name: str) -> Column:
-        """Per-row contribution to one state field."""
+    def contribution(self, name: str) -> str:
+        """Per-row contribution to one state field, as SQL text."""
         v = self.values
         return {
             "rc": lambda: self.counted.item_count(),
@@ -145,7 +145,7 @@ def top_scalar_measures(schema: T.StructType, want=None) -> list[Measure]:
     for f in schema.fields:
         if is_nested(f.dataType) or (want is not None and not want(f.dataType)):
             continue
-        lvl = Level(F.col("`" + f.name.replace("`", "``") + "`"), 0)
+        lvl = Level("`" + f.name.replace("`", "``") + "`", 0)
         metric = _metric_of(f.dataType)
         out.append(Measure(f.name, type_label(f.dataType), 0, lvl, lvl if metric else None,
                            metric, f.dataType))
@@ -158,11 +158,11 @@ def top_scalar_measures(schema: T.StructType, want=None) -> list[Measure]:
 
 
 def state_aggregates(measures: list[Measure]) -> list[Column]:
-    aggs = []
-    for i, m in enumerate(measures):
-        for f in m.fields():
-            aggs.append(_MERGE[f](m.contribution(f)).alias(_state_name(i, f)))
-    return aggs
+    return [
+        F.expr(f"{_MERGE[f]}({m.contribution(f)}) AS {_state_name(i, f)}")
+        for i, m in enumerate(measures)
+        for f in m.fields()
+    ]
 
 
 def profile_state(df: DataFrame, measures: list[Measure], keys: list[Column] | None = None) -> DataFrame:
@@ -176,7 +176,7 @@ def profile_state(df: DataFrame, measures: list[Measure], keys: list[Column] | N
 def merge_states(states: DataFrame, measures: list[Measure], keys: list[str] | None = None) -> DataFrame:
     """Fold state rows of disjoint row sets into one state per group."""
     aggs = [
-        _MERGE[f](F.col(_state_name(i, f))).alias(_state_name(i, f))
+        F.expr(f"{_MERGE[f]}({_state_name(i, f)}) AS {_state_name(i, f)}")
         for i, m in enumerate(measures)
         for f in m.fields()
     ]
@@ -286,7 +286,7 @@ def grouped_quality_report(df: DataFrame, key: Column, key_name: str) -> DataFra
 
 def row_count(df: DataFrame) -> DataFrame:
     """Rows of the table ('' level) and elements at every array level."""
-    measures = [Measure("", "", 0, Level(F.lit(1), 0))]
+    measures = [Measure("", "", 0, Level("1", 0))]
     for kind, item in walk(df.schema):
         if kind == "array":
             measures.append(Measure(item.path + "[]", "", item.elements.depth, item.elements))
