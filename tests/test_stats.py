@@ -13,7 +13,7 @@ from tests.conftest import data_root
 from tidemark import jobs
 from tidemark.functions.naming import flat_name, nested_name
 from tidemark.functions.ranks import nearest_rank_quantiles
-from tidemark.operators import normalize, profile, shape
+from tidemark.operators import normalize, profile, shape, stats
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -188,3 +188,15 @@ def test_profile_of_handmade_nested_rows(spark):
     assert counts == {"": 4, "l[]": 4, "o[]": 3, "o[].m[]": 2, "g[]": 6, "g[][]": 4}
     empty = profile.quality_report(df.limit(0)).collect()
     assert all(r.row_count == 0 and r.null_ratio == 0.0 for r in empty)
+
+
+def test_duplicates_tell_null_positions_apart(spark):
+    # Made-up rows for the test: NULLs in swapped places are different rows; NaN equals NaN.
+    rows = [("s", 1, None, "x", [None, "a"], float("nan")),
+            ("s", 1, "x", None, [None, "a"], float("nan")),
+            ("s", 1, None, "x", ["a", None], float("nan")),
+            ("s", 1, None, "x", [None, "a"], float("nan")),
+            ("s", 2, None, None, None, 1.0)]
+    df = spark.createDataFrame(rows, "src string, id bigint, a string, b string, l array<string>, d double")
+    got = tuple(stats.duplicate_record_report(df, "src", "id").first())
+    assert got == ("s", 5, 4, 1, 1, 1)

@@ -203,11 +203,9 @@ def rule_failing_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invalid_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the clean set and the quarantine, and returns the quarantine."""
-    clean, quarantined = R.quarantine_split(records(spark, folder), _rules(spark, folder))
+    """Writes the clean set and the quarantine in one pass, and returns the quarantine."""
     out = fresh_folder(spark, "record_quarantine")
-    clean.write.parquet(f"{out}/clean")
-    quarantined.write.parquet(f"{out}/quarantine")
+    R.write_quarantine(records(spark, folder), _rules(spark, folder), out)
     return spark.read.parquet(f"{out}/quarantine").select("_ID", "_SOURCE", "_FILE", "failed")
 
 
@@ -299,7 +297,7 @@ def _replayed(spark: SparkSession, folder: str, purpose: str) -> tuple[DataFrame
     work = fresh_folder(spark, purpose)
     files = int(spark.conf.get("spark.sql.shuffle.partitions"))
     schema = replay.write_replay(table(spark, folder, RECORDS), f"{work}/replay", "_landed_at", files)
-    stream = replay.replay_stream(spark, f"{work}/replay", schema, files_per_batch=max(1, files // 8))
+    stream = replay.replay_stream(spark, f"{work}/replay", schema, files_per_batch=max(1, files // 4))
     return stream, work
 
 

@@ -351,3 +351,22 @@ def quarantine_split(df: DataFrame, rules: list[Rule]) -> tuple[DataFrame, DataF
     clean = tagged.where(F.size("__failed") == 0).drop("__failed")
     quarantined = tagged.where(F.size("__failed") > 0).withColumnRenamed("__failed", "failed")
     return clean, quarantined
+
+
+def write_quarantine(df: DataFrame, rules: list[Rule], folder: str) -> None:
+    """Write ``<folder>/clean`` and ``<folder>/quarantine`` (with ``failed``) in one scan.
+
+    Every row is tagged once and the single write is split by tag.  Both
+    sets keep ``df``'s columns plus ``failed``, the failed checks as
+    '<rule_pos>:<column>' (empty in the clean set).
+    """
+    from tidemark.sources.files import write_split
+
+    checks = sorted(content_checks(rules, df.schema), key=lambda c: (c.rule.rule_pos, c.column_name))
+    failed = F.array_compact(F.array(*[F.when(~c.valid_expr(), F.lit(c.label)) for c in checks])) \
+        if checks else F.array().cast("array<string>")
+    tagged = df.withColumn("failed", failed).withColumn(
+        "__set", F.when(F.size("failed") > 0, "quarantine").otherwise("clean"))
+    root = folder.rstrip("/")
+    write_split(tagged, "__set", f"{root}/_work", lambda k: f"{root}/{k}", ["clean", "quarantine"],
+                keep_key=False)

@@ -92,27 +92,21 @@ def top_values_per_column(df: DataFrame, k: int = 10) -> DataFrame:
                          F.col("count").cast("bigint"))
 
 
-def _comparable(df: DataFrame) -> list[Column]:
-    """Columns as groupable values: maps become their entry arrays (content and order)."""
-    out = []
-    for f in df.schema.fields:
-        c = column(f.name)
-        if isinstance(f.dataType, T.MapType):
-            c = F.map_entries(c)
-        out.append(c.alias(f.name))
-    return out
-
-
 def duplicate_record_report(df: DataFrame, source_col: str, id_col: str) -> DataFrame:
     """Exact repeats and repeated or conflicting record ids per source.
 
-    Rows are grouped on all their columns (NULL equals NULL, NaN equals NaN,
-    arrays and maps by content and order); one partial aggregate per level.
+    Rows are compared on all their columns (NULL equals NULL, NaN equals
+    NaN, arrays and maps by content and order) through a 128-bit
+    fingerprint: two chained 64-bit xxHash values of the row's JSON text.
+    The JSON text writes every NULL in place (hashing the columns directly
+    would skip NULLs and confuse ``(NULL, 'x')`` with ``('x', NULL)``).
+    Only (source, id, fingerprint) is shuffled, never whole rows, and every
+    level is a partial aggregate.
     """
-    variants = (df.select(*_comparable(df))
-                .groupBy(*[column(c) for c in df.columns])
-                .agg(F.count(F.lit(1)).alias("__n"))
-                .select(column(source_col).alias("source"), column(id_col).alias("id"), "__n"))
+    text = F.to_json(F.struct(*[column(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    variants = (df.groupBy(column(source_col).alias("source"), column(id_col).alias("id"),
+                           F.xxhash64(text).alias("fp1"), F.xxhash64(F.lit(1), text).alias("fp2"))
+                .agg(F.count(F.lit(1)).alias("__n")))
     per_id = variants.groupBy("source", "id").agg(
         F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("variants"))
     return per_id.groupBy("source").agg(

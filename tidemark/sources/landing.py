@@ -57,13 +57,20 @@ def folder_of(path: Column) -> Column:
     return F.regexp_extract(path, "^(.*)/[^/]*$", 1)
 
 
+# Later copies of re-stored paths are broadcast to drop them only up to this
+# many ids (8 bytes each); beyond it the drop is a shuffle join.
+BROADCAST_LATER_COPIES = 4_000_000
+
+
 def first_copies(landing: DataFrame) -> DataFrame:
     """Landing objects with every re-stored path kept once, at its first landing.
 
-    Only paths stored more than once are looked at; their later copies are
-    removed with an anti-join on object ids.  The later copies are a small
-    share of all objects, and adaptive execution broadcasts them when they
-    are small enough; object bodies are never shuffled to decide this.
+    Only paths stored more than once are looked at: one aggregate over the
+    object metadata (path, landed_at, file_id) finds the ids of their later
+    copies.  Those ids are counted first; when they are few (the usual case:
+    a small share of all objects) they are broadcast and removed map-side,
+    so object bodies are never shuffled.  Beyond the bound the removal is
+    an ordinary shuffle join.
     """
     ranked = (landing.select("path", "landed_at", "file_id")
               .groupBy("path")
@@ -73,6 +80,8 @@ def first_copies(landing: DataFrame) -> DataFrame:
     later = (landing.select("path", "file_id").join(ranked, "path")
              .where(F.col("file_id") != F.col("first.file_id"))
              .select("file_id"))
+    if later.count() <= BROADCAST_LATER_COPIES:
+        later = F.broadcast(later)
     return landing.join(later, "file_id", "left_anti")
 
 
