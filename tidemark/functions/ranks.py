@@ -18,33 +18,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# The per-(group, partition) offsets table is broadcast up to this many rows.
+BROADCAST_SLICES = 1_000_000
+
+
 def nearest_rank_quantiles(df: DataFrame, group: str, value: str, qs: list[float],
                            partitions: int | None = None) -> DataFrame:
     """For each group and q: the smallest value with at least q*n values <= it.
 
     Returns ``group, q, value`` with one row per group and q (groups with no
-    non-NULL value are absent).
+    non-NULL value are absent).  One range shuffle of (group, value); each
+    partition is sorted locally and numbered with a row id, so a row's rank
+    in its group is the group's rows in earlier partitions plus its place in
+    its own slice.  The slice table (one row per group and partition) is
+    small, and it is broadcast back when its size allows.
     """
     spark = df.sparkSession
     vals = df.select(F.col(group).alias("g"), F.col(value).alias("v")).where(F.col("v").isNotNull())
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = vals.repartitionByRange(n, "g", "v").withColumn("pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "local_rank", F.row_number().over(Window.partitionBy("pid", "g").orderBy("v")))
-    slices = ranged.groupBy("g", "pid").agg(F.count(F.lit(1)).alias("c"))
+    ranged = (vals.repartitionByRange(n, "g", "v").sortWithinPartitions("g", "v")
+              .withColumn("pid", F.spark_partition_id())
+              .withColumn("rid", F.monotonically_increasing_id()))
+    # At most (groups + partitions) rows: each range partition holds a
+    # contiguous run of (group, value).  It must come from the same job as
+    # the rows it numbers (range bounds are sampled per job), so it is
+    # sized by a separate count and then recomputed inside the final plan,
+    # where both branches read one range shuffle (Spark reuses the
+    # identical exchange; spark.sql.exchange.reuse is on by default).
+    slices = ranged.groupBy("g", "pid").agg(F.count(F.lit(1)).alias("c"), F.min("rid").alias("first_rid"))
     offsets = slices.select(
-        "g", "pid",
-        (F.sum("c").over(Window.partitionBy("g").orderBy("pid")
-                         .rowsBetween(Window.unboundedPreceding, -1))).alias("before"),
+        "g", "pid", "first_rid",
+        F.coalesce(F.sum("c").over(Window.partitionBy("g").orderBy("pid")
+                                   .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
         F.sum("c").over(Window.partitionBy("g")).alias("n"))
-    targets = offsets.select("g", "n").distinct().select(
-        "g", "n", F.explode(F.array(*[F.struct(F.lit(q).cast("double").alias("q"),
-                                                F.greatest(F.lit(1), F.ceil(F.lit(str(q)).cast("decimal(12,6)") * F.col("n"))
-                                                           .cast("bigint"))
-                                                .alias("k")) for q in qs])).alias("t"))
-    ranked = local.join(offsets, ["g", "pid"]).select(
-        "g", "v", (F.coalesce(F.col("before"), F.lit(0)) + F.col("local_rank")).alias("rank"))
-    picked = ranked.join(targets.select("g", "t.q", F.col("t.k").alias("rank")), ["g", "rank"])
+    if offsets.count() <= BROADCAST_SLICES:
+        offsets = F.broadcast(offsets)
+    ranked = ranged.join(offsets, ["g", "pid"]).select(
+        "g", "v", "n", (F.col("before") + F.col("rid") - F.col("first_rid") + 1).alias("rank"))
+    wanted = F.array(*[
+        F.when(F.col("rank") == F.greatest(F.lit(1), F.ceil(F.lit(str(q)).cast("decimal(12,6)") * F.col("n"))
+                                           .cast("bigint")), F.lit(q).cast("double"))
+        for q in qs])
+    picked = ranked.select("g", "v", F.explode(F.array_compact(wanted)).alias("q"))
     return picked.select(F.col("g").alias(group), "q", F.col("v").alias(value))
 
 
