@@ -37,6 +37,11 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
     return normalize_columns(table(spark, folder, RECORDS))
 
 
+def normalized_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Company records renamed by the top-level normalizer; values and nested names unchanged."""
+    return records(spark, folder)
+
+
 # -- profiles ---------------------------------------------------------------
 
 
