@@ -144,7 +144,9 @@ def _stage(landing: DataFrame, sources: list[str], run_id: str, root: str,
               .groupBy("source").agg(F.sum("record_count").alias("record_count"),
                                      F.sum("corrupt_count").alias("corrupt_count"),
                                      F.count(F.lit(1)).alias("folders")))
-    files = (L.data_objects(scope).groupBy(L.path_segment(F.col("path"), 2).alias("source"))
+    # Distinct data paths (keeping only first copies does not change their number).
+    files = (scope.where(~L.is_sidecar(F.col("path")))
+             .groupBy(L.path_segment(F.col("path"), 2).alias("source"))
              .agg(F.count_distinct("path").alias("files_read")))
     wanted = spark.createDataFrame([(s,) for s in sources], "source string")
     out = (wanted.join(logged, "source", "left").join(files, "source", "left")
