@@ -183,3 +183,23 @@ def test_metadata_scan_reads_each_sidecar_once(spark, folder):
         r = by_folder[folder_of(o["path"])]
         assert r.source == m.get("source") and r.producer == m.get("producer")
         assert r.declared_count == m.get("declared_count")
+
+
+def test_inferred_schema_matches_the_json_reader_per_source(spark, sf001):
+    # Each good unit's records, one JSON line each, read back by Spark's JSON reader per source.
+    by_source = defaultdict(list)
+    for s, _, _, text, _, reason in units(objects(sf001)):
+        if reason == "malformed":
+            continue
+        body = text.lstrip("﻿")
+        value, _ = json.JSONDecoder().raw_decode(body.lstrip(" \t\r\n"))
+        for rec in value if isinstance(value, list) else [value]:
+            by_source[s].append(json.dumps(rec, ensure_ascii=False))
+    got = defaultdict(dict)
+    for r in jobs.infer_json_schema(spark, sf001).collect():
+        got[r.source][r.column] = r.inferred_type
+    for s, lines in by_source.items():
+        reader = spark.read.json(spark.sparkContext.parallelize(lines))
+        expected = {f.name: f.dataType.simpleString() for f in reader.schema.fields
+                    if f.name != "_corrupt_record"}
+        assert got[s] == expected, s

@@ -200,3 +200,21 @@ def test_duplicates_tell_null_positions_apart(spark):
     df = spark.createDataFrame(rows, "src string, id bigint, a string, b string, l array<string>, d double")
     got = tuple(stats.duplicate_record_report(df, "src", "id").first())
     assert got == ("s", 5, 4, 1, 1, 1)
+
+
+def test_profile_by_source_equals_report_per_source(spark, sf001):
+    recs = jobs.records(spark, sf001)
+    by_source = jobs.profile_by_source(spark, sf001)
+    for s in ("s01", "s03", "s24"):
+        got = [tuple(r)[1:] for r in by_source.where(f"source = '{s}'").collect()]
+        want = [tuple(r) for r in profile.quality_report(recs.where(f"_SOURCE = '{s}'")).collect()]
+        if not want or want[0][4] == 0:
+            assert got == []
+            continue
+        assert as_bag(got) == as_bag(want), diff(got, want)
+    total = {r.column_path: r.row_count for r in jobs.quality_report(spark, sf001).collect() if r.array_depth == 0}
+    summed = Counter()
+    for r in by_source.collect():
+        if r.array_depth == 0:
+            summed[r.column_path] += r.row_count
+    assert {k: summed[k] for k in total} == total
