@@ -46,46 +46,57 @@ def normalized_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The full quality report of the company records: one row per reported leaf, in schema order."""
     return profile.quality_report(records(spark, folder))
 
 
 def row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the table and elements at every array level: the denominators of all NULL ratios."""
     return profile.row_count(records(spark, folder))
 
 
 def null_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL count and share of every top-level scalar column."""
     return profile.null_ratio(records(spark, folder))
 
 
 def string_max_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest value, in characters, of every top-level string column."""
     return profile.string_max_length(records(spark, folder))
 
 
 def numeric_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Range (as double and as exact text) and mean of every top-level numeric column."""
     return profile.numeric_stats(records(spark, folder))
 
 
 def struct_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL share and type of every scalar leaf reached through structs only."""
     return profile.struct_profile(records(spark, folder))
 
 
 def array_null_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of NULL arrays for every array node, over the items of its enclosing level."""
     return profile.array_null_ratio(records(spark, folder))
 
 
 def array_string_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Element counts and longest element of every array of strings."""
     return profile.array_string_profile(records(spark, folder))
 
 
 def array_numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Range and per-element mean over every number held in top-level numeric arrays."""
     return profile.array_numeric_profile(records(spark, folder))
 
 
 def array_struct_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL share of every field of structs held in arrays, over the elements."""
     return profile.array_struct_profile(records(spark, folder))
 
 
 def nested_array_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """For arrays of arrays: NULL share of the innermost arrays and the range of their numbers."""
     return profile.nested_array_profile(records(spark, folder))
 
 
@@ -93,10 +104,12 @@ def nested_array_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of the records' nested schema as a row: path, normalized path, labels."""
     return _schema_catalog(table(spark, folder, RECORDS), RECORDS)
 
 
 def column_name_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Each top-level name beside both normalized forms, flagging renames and collisions."""
     return _column_name_map(table(spark, folder, RECORDS))
 
 
@@ -104,51 +117,63 @@ def column_name_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The full quality report for every landing source, in one grouped aggregate."""
     recs = records(spark, folder)
     return profile.grouped_quality_report(recs, F.col("_SOURCE"), "source")
 
 
 def profile_by_landing_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily completeness trend: NULL share of each top-level scalar per UTC landing day."""
     return stats.profile_by_day(records(spark, folder), "_LANDED_AT")
 
 
 def null_ratio_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landing day's NULL share per source and column beside the source's previous day."""
     return stats.null_ratio_drift(records(spark, folder), "_SOURCE", "_LANDED_AT")
 
 
 def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct values (HyperLogLog++) and exact NULLs of every top-level scalar."""
     return stats.approx_distinct_profile(records(spark, folder))
 
 
 def approx_quantile_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles and tail percentiles of every top-level numeric column."""
     return stats.approx_quantile_profile(records(spark, folder))
 
 
 def sampled_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL shares of top-level scalars estimated from a 5% Bernoulli row sample."""
     return stats.sampled_quality_report(records(spark, folder), fraction=0.05, seed=17)
 
 
 def top_values_per_column(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent values of every top-level string column."""
     return stats.top_values_per_column(records(spark, folder), k=10)
 
 
 def duplicate_record_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source: exact repeats, repeated record ids and ids whose rows differ."""
     return stats.duplicate_record_report(table(spark, folder, RECORDS), "_source", "_id")
 
 
 def date_shape_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Written shapes of the DATE* text columns and how many are real calendar dates."""
     return stats.date_shape_profile(records(spark, folder))
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and landing day: records landed over two days after their update, or before it."""
     return stats.late_arrival_report(table(spark, folder, RECORDS), lateness_days=2)
 
 
 def landing_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing delay per source: range, mean and exact nearest-rank median and 95th percentile."""
     return stats.landing_lag_profile(table(spark, folder, RECORDS))
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source: rows, files, landing days, landing span, last update and legal units."""
     return stats.source_freshness(table(spark, folder, RECORDS))
 
 
@@ -156,10 +181,12 @@ def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explode_array(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per officer of every record (NULL and empty lists give none)."""
     return shape.explode_array(table(spark, folder, RECORDS), "dirigeants", ["_id", "_file"])
 
 
 def select_by_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    """The normalized top-level columns whose names start with DATE or ANNEE."""
     return shape.select_by_pattern(records(spark, folder), "DATE|ANNEE")
 
 
@@ -167,43 +194,53 @@ def select_by_pattern(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rules(spark: SparkSession, folder: str) -> list[R.Rule]:
+    """The validated rule file."""
     return R.load_rules(table(spark, folder, RULES))
 
 
 def rules_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The rule file as an ordered table, format type defaulted, malformed rules rejected with a reason."""
     return R.rules_table(table(spark, folder, RULES))
 
 
 def rule_source_scope(spark: SparkSession, folder: str) -> DataFrame:
+    """The rules meant for source s03 (ignoring case) plus rules naming no source."""
     return R.rule_source_scope(table(spark, folder, RULES), "s03")
 
 
 def rule_name_format(spark: SparkSession, folder: str) -> DataFrame:
+    """FORMAT rules checked against the names of the columns they pick."""
     return R.rule_name_format(records(spark, folder), _rules(spark, folder))
 
 
 def rule_content_validity(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of rows whose value is text matching each non-DATE CONTENT rule."""
     return R.rule_content_validity(records(spark, folder), _rules(spark, folder))
 
 
 def rule_date_validity(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of rows whose value has each DATE rule's shape and is a real calendar date."""
     return R.rule_date_validity(records(spark, folder), _rules(spark, folder))
 
 
 def rule_set(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole rule file run against the records: name and value checks together."""
     return R.rule_set(records(spark, folder), _rules(spark, folder))
 
 
 def rule_verdict(spark: SparkSession, folder: str) -> DataFrame:
+    """Passed, Failed, Skipped or Rejected per rule."""
     rules = _rules(spark, folder)
     return R.rule_verdict(R.rule_set(records(spark, folder), rules), rules)
 
 
 def rule_validity_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Content-rule validity per landing source, each source checked with its own rules."""
     return R.validity_by_group(records(spark, folder), _rules(spark, folder), F.col("_SOURCE"), "source")
 
 
 def rule_failing_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most frequent failing values of each content rule and text column."""
     return R.rule_failing_values(records(spark, folder), _rules(spark, folder), k=20)
 
 
@@ -218,30 +255,37 @@ def invalid_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing-zone objects."""
     return table(spark, folder, LANDING)
 
 
 def corrupt_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every corrupt landing unit with its location and reason, for return to producers."""
     return landing.corrupt_quarantine(landing.units(_landing(spark, folder)))
 
 
 def metadata_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every batch folder's metadata sidecar as one typed row."""
     return landing.metadata_scan(_landing(spark, folder))
 
 
 def sidecar_count_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each batch folder's sidecar claims beside what its data objects hold."""
     return landing.sidecar_count_reconcile(_landing(spark, folder))
 
 
 def landing_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects, bytes, formats, sidecars, corrupt and re-stored objects per source and day."""
     return landing.landing_file_inventory(_landing(spark, folder))
 
 
 def infer_json_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landing source's top-level record schema inferred from its raw JSON."""
     return inference.infer_json_schema(_landing(spark, folder))
 
 
 def schema_drift_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-level keys added, removed or retyped between consecutive batch folders."""
     return inference.schema_drift_by_batch(_landing(spark, folder))
 
 
@@ -253,6 +297,7 @@ def _busiest_source(lf: DataFrame) -> str:
 
 
 def landing_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality report of the busiest source, straight from its raw landing JSON."""
     lf = _landing(spark, folder)
     source = _busiest_source(lf)
     good = landing.landing_scan(lf, source).where(F.col(landing.CORRUPT).isNull()).drop(landing.CORRUPT)
@@ -260,31 +305,37 @@ def landing_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _run_id() -> str:
+    """A fresh run id."""
     return "run-" + uuid.uuid4().hex[:12]
 
 
 def metadata_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Run-log rows per batch folder of the busiest source, appended once per run id."""
     lf = _landing(spark, folder)
     return staging.metadata_update(lf, _busiest_source(lf), _run_id(), fresh_folder(spark, "zone"))
 
 
 def landing_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the busiest source: quarantine corrupt units, normalize, write Parquet, log the run."""
     lf = _landing(spark, folder)
     return staging.landing_stage(lf, _busiest_source(lf), _run_id(), fresh_folder(spark, "zone"))
 
 
 def quality_run(spark: SparkSession, folder: str) -> DataFrame:
+    """End-to-end quality run of the busiest source: stage, profile, check scoped rules, log."""
     lf = _landing(spark, folder)
     return staging.quality_run(lf, table(spark, folder, RULES), _busiest_source(lf), _run_id(),
                                fresh_folder(spark, "zone"))
 
 
 def quality_run_all_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality run of every landing source with one parse and one run id."""
     return staging.quality_run_all_sources(_landing(spark, folder), table(spark, folder, RULES),
                                            _run_id(), fresh_folder(spark, "zone"))
 
 
 def landing_stage_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental staging of all sources in landing order, resumable after any stop."""
     return resume.landing_stage_resume(_landing(spark, folder), fresh_folder(spark, "resume"),
                                        batch_objects=2_000)
 
@@ -293,6 +344,7 @@ def landing_stage_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_profile_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily partial profiles folded into a running report equal to the full one."""
     return incremental.incremental_profile_merge(records(spark, folder), fresh_folder(spark, "day_states"),
                                                  "_LANDED_AT")
 
@@ -307,11 +359,13 @@ def _replayed(spark: SparkSession, folder: str, purpose: str) -> tuple[DataFrame
 
 
 def streaming_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality report kept current while the records stream in, in landing order."""
     stream, work = _replayed(spark, folder, "stream_report")
     return squality.streaming_quality_report(normalize_columns(stream), f"{work}/out", f"{work}/chk")
 
 
 def streaming_rule_validity(spark: SparkSession, folder: str) -> DataFrame:
+    """Content-rule validity kept current while the records stream in."""
     stream, work = _replayed(spark, folder, "stream_rules")
     return squality.streaming_rule_validity(normalize_columns(stream), _rules(spark, folder),
                                             f"{work}/out", f"{work}/chk")
