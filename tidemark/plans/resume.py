@@ -3,19 +3,26 @@
 Landing objects are taken in (landed_at, path) order, ``batch_objects`` at a
 time.  For each batch:
 
-1. the batch's records are written to ``staged/batch=<k>/`` (overwritten as
-   a whole, so a batch cut short by a stop is simply redone);
-2. one ledger row per staged path is appended to ``ledger/``.
+1. the batch's records are written to a new folder
+   ``staged/batch=<k>/attempt=<id>/`` (and its corrupt units to
+   ``quarantine/...`` alike);
+2. one ledger row per staged path, naming that attempt, is appended to
+   ``ledger/``.
 
 The ledger is the durable record of what was staged: a path in the ledger is
 never staged again, and ``k`` is the number of batches already in the
-ledger, so a restart rewrites exactly the batch that was interrupted.  An
+ledger, so a restart redoes exactly the batch that was interrupted, in a
+fresh attempt folder.  Nothing is overwritten or deleted: the records of a
+batch are those of the attempt its ledger rows name, and an interrupted
+attempt is simply never read.  An
 object stored again under a staged path is skipped, and objects landed since
 the last run are picked up by the next one.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +34,7 @@ from tidemark.sources.files import NO_MARKER, read_log
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("batch", T.IntegerType()),
+    T.StructField("attempt", T.StringType()),
     T.StructField("source", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("landed_at", T.TimestampType()),
@@ -52,19 +60,22 @@ def stage_next_batch(landing: DataFrame, root: str, batch_objects: int = 10_000)
     if batch_ids.limit(1).count() == 0:
         return False
     batch = objs.join(batch_ids, "file_id", "left_semi")
+    attempt = "a" + uuid.uuid4().hex
     unit_rows = L.units(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         scanned = L.scan_units(unit_rows)
         good = normalize_columns(scanned.where(F.col(L.CORRUPT).isNull()).drop(L.CORRUPT))
-        good.write.options(**NO_MARKER).mode("overwrite").parquet(f"{root}/staged/batch={k}")
-        L.corrupt_quarantine(unit_rows).write.options(**NO_MARKER).mode("overwrite").parquet(
-            f"{root}/quarantine/batch={k}")
+        good.write.options(**NO_MARKER).mode("errorifexists").parquet(
+            f"{root}/staged/batch={k}/attempt={attempt}")
+        L.corrupt_quarantine(unit_rows).write.options(**NO_MARKER).mode("errorifexists").parquet(
+            f"{root}/quarantine/batch={k}/attempt={attempt}")
         per_path = unit_rows.groupBy("path").agg(
             F.sum(F.coalesce(F.array_size("records"), F.lit(0))).cast("bigint").alias("records"),
             F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("corrupt"))
         rows = (batch.select("source", "path", "landed_at")
                 .join(per_path, "path", "left")
-                .select(F.lit(k).cast("int").alias("batch"), "source", "path", "landed_at",
+                .select(F.lit(k).cast("int").alias("batch"), F.lit(attempt).alias("attempt"),
+                        "source", "path", "landed_at",
                         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
                         F.coalesce("corrupt", F.lit(0)).cast("bigint").alias("corrupt")))
         rows.write.options(**NO_MARKER).mode("append").parquet(f"{root}/ledger")
@@ -88,5 +99,11 @@ def landing_stage_resume(landing: DataFrame, root: str, batch_objects: int = 10_
 
 
 def staged_records(spark, root: str) -> DataFrame:
-    """Every record staged so far, across batches."""
-    return spark.read.parquet(f"{root.rstrip('/')}/staged")
+    """Every record staged so far: the committed attempt of each batch, with its batch number."""
+    root = root.rstrip("/")
+    committed = [(r["batch"], r["attempt"]) for r in
+                 _ledger(spark, root).select("batch", "attempt").distinct().collect()]
+    if not committed:
+        return spark.createDataFrame([], "batch int")
+    folders = [f"{root}/staged/batch={b}/attempt={a}" for b, a in committed]
+    return (spark.read.option("basePath", f"{root}/staged").parquet(*folders).drop("attempt"))
