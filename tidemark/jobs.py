@@ -21,7 +21,7 @@ from tidemark.operators.normalize import normalize_columns
 from tidemark.operators.normalize import normalize_nested as _normalize_nested
 from tidemark.operators.normalize import schema_catalog as _schema_catalog
 from tidemark.plans import incremental, resume, staging
-from tidemark.session import fresh_folder, table
+from tidemark.session import fresh_folder, spread, table
 from tidemark.sources.files import stage_parquet
 from tidemark.sources import inference, landing
 from tidemark.streaming import quality as squality
@@ -255,8 +255,8 @@ def invalid_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The landing-zone objects."""
-    return table(spark, folder, LANDING)
+    """The landing-zone objects, spread over all cores when stored in fewer pieces."""
+    return spread(table(spark, folder, LANDING))
 
 
 def corrupt_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -153,20 +153,18 @@ def scan_units(unit_rows: DataFrame, schema: T.StructType | None = None) -> Data
 
     One row per good record (``_corrupt_record`` NULL) and one per corrupt
     unit (record fields NULL, ``_corrupt_record`` its text), with provenance
-    ``_source``, ``_file`` and ``_landed_at``.
+    ``_source``, ``_file`` and ``_landed_at``.  Both kinds come out of one
+    generator over the units, so the landing objects are read and parsed
+    once.
     """
     schema = schema or record_schema()
     names = [f.name for f in schema.fields]
     prov = [F.col("source").alias(PROVENANCE[0]), F.col("path").alias(PROVENANCE[1]),
             F.col("landed_at").alias(PROVENANCE[2])]
-    good = (unit_rows.where(F.col("reason").isNull())
-            .select(*prov, F.explode("records").alias("r"))
-            .select(*[F.col("r").getField(n).alias(n) for n in names], *PROVENANCE,
-                    F.lit(None).cast("string").alias(CORRUPT)))
-    bad = (unit_rows.where(F.col("reason").isNotNull())
-           .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], *prov,
-                   F.col("text").alias(CORRUPT)))
-    return good.unionByName(bad)
+    corrupt = F.col("reason").isNotNull()
+    rows = F.when(corrupt, F.array(F.lit(None).cast(T.StructType(schema.fields)))).otherwise(F.col("records"))
+    return (unit_rows.select(*prov, F.when(corrupt, F.col("text")).alias(CORRUPT), F.explode(rows).alias("r"))
+            .select(*[F.col("r").getField(n).alias(n) for n in names], *PROVENANCE, CORRUPT))
 
 
 def landing_scan(landing: DataFrame, source: str | None = None,
