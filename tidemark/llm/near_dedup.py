@@ -167,8 +167,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, size:
         return batch.select(["a", "b"]).filter(pa.array(good))
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = staged(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("t")).join(ids, "id", "left_semi"),
-                   "near-texts")
+    # candidates grow with the corpus, so they are never broadcast
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("t"))
+    texts = staged(texts.join(ids.hint("merge"), "id", "left_semi"), "near-texts")
     full = (pairs.join(texts.select(F.col("id").alias("a"), F.col("t").alias("ta")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("t").alias("tb")), "b"))
     return map_batches(full, ["a", "b", "ta", "tb"], convert, "a long, b long")
