@@ -7,20 +7,23 @@ of units with at least ``min_words`` words.
 1. *Winnowing.* For every shortest run of enough words that starts at some unit,
    the unit with the smallest hash is its fingerprint. The choice depends on the
    run's text alone, so two copies of a passage always share a fingerprint.
-2. *Joining positions.* Fingerprints seen once are dropped. The others bring the
-   runs that chose them.
-3. *Extending.* Runs with equal text are matched with their first place in the
-   corpus. Neighbouring matched runs overlap, so that together they extend a match
-   both ways, up to the last unit that is repeated.
+2. *Joining positions.* Runs are sorted by fingerprint, text hash and place, so that
+   all places of a passage stand in a row behind its first one.
+3. *Extending.* Every run with an earlier place is a match. Neighbouring matched runs
+   overlap, so that together they extend a match both ways, up to the last unit that
+   is repeated.
 4. *Deleting.* Units covered by a later copy are cut from the text. The first copy,
    by document id and position, stays whole.
 
-Counts and first places are map-side aggregates, so a line that a third of all
-documents share costs no more than any other.
+The sort is one shuffle by range, which also cuts through the places of a passage
+that a third of all documents share. The few groups that lie on a border between
+partitions are settled afterwards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -76,7 +79,7 @@ def _runs(block: Block, min_words: int) -> dict[str, np.ndarray]:
 
 
 def _all_runs(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFrame:
-    """Runs grouped by fingerprint: ``mark, id, runs`` with packed (hash, start, end)."""
+    """Every run: its fingerprint, the hash of its text, its document and byte span."""
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         parts = []
@@ -92,28 +95,68 @@ def _all_runs(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFr
     return map_batches(docs, [doc_id, text], convert, "mark long, id long, run long, start long, end long")
 
 
+LATER, OPEN, LAST = 0, 1, 2
+
+
+def _later_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sweep sorted runs and give those with an earlier place (``LATER``).
+
+    A partition's first group may go on from the partition before, so its rows are
+    given as ``OPEN``; the first place of the last group is given as ``LAST``.
+    """
+    names = ["mark", "run", "id", "start", "end"]
+    first = None  # the current group's first row
+    opening = True
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = np.stack([np.asarray(batch.column(name)) for name in names])
+        if first is None:
+            first = rows[:, :1]
+        rows = np.concatenate([first, rows], axis=1)
+        new = np.any(rows[:2, 1:] != rows[:2, :-1], axis=0)
+        head = np.maximum.accumulate(np.where(new, np.arange(1, rows.shape[1]), 0))
+        is_open = opening & (head == 0)
+        later = ~new & ~is_open
+        kind = np.where(is_open, OPEN, LATER)
+        start = rows[3, 1:].copy()
+        # a passage that overlaps its own first copy loses only what lies behind that copy
+        same = later & (rows[2, 1:] == rows[2, head])
+        start[same] = np.maximum(start[same], rows[4, head[same]])
+        given = is_open | (later & (start < rows[4, 1:]))
+        out = np.stack([*rows[:3, 1:], start, rows[4, 1:], kind])[:, given]
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in out], [*names, "kind"])
+        opening = opening and head[-1] == 0
+        first = rows[:, head[-1]][:, None]
+    if first is not None and not opening:
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in [*first, np.array([LAST])]], [*names, "kind"])
+
+
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    min_words: int = MIN_WORDS) -> DataFrame:
-    """``id, spans``: per document the byte spans that are later copies of a passage."""
-    runs = staged(_all_runs(docs, doc_id, text, min_words), "line-runs")
-    # a fingerprint that only one place has cannot lie in a repeated passage
-    places = runs.groupBy("mark").agg(F.min(F.struct("id", "start")).alias("low"),
-                                      F.max(F.struct("id", "start")).alias("high"))
-    matched = runs.join(places.where("low != high").select("mark"), "mark")
-    first = matched.groupBy("run").agg(F.min(F.struct("id", "start", "end")).alias("first"),
-                                       F.max(F.struct("id", "start")).alias("last"))
-    first = first.where("first.id != last.id or first.start != last.start").select("run", "first")
-    later = matched.join(first, "run").where("id != first.id or start != first.start")
-    # a passage that overlaps its own first copy loses only what lies behind that copy
+    """``id, spans``: per document the byte spans that are later copies of a passage.
+
+    A span is its start times 2^32 plus its end.
+    """
+    runs = _all_runs(docs, doc_id, text, min_words)
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["mark", "run", "id", "start"]
+    swept = staged(runs.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(
+        _later_places, "mark long, run long, id long, start long, end long, kind long"), "line-places")
+    # at most two groups of each partition lie on a border, which bounds this table
+    border = swept.where(F.col("kind") != LATER)
+    first = border.groupBy("mark", "run").agg(F.min(F.struct("id", "start", "end")).alias("first"))
     start = F.when(F.col("id") == F.col("first.id"), F.greatest("start", "first.end")).otherwise(F.col("start"))
-    return (later.select("id", start.alias("start"), "end").where("start < end")
-            .groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    settled = (border.where(F.col("kind") == OPEN).join(F.broadcast(first), ["mark", "run"])
+               .where("id != first.id or start != first.start").select("id", start.alias("start"), "end"))
+    later = swept.where(F.col("kind") == LATER).select("id", "start", "end").union(settled).where("start < end")
+    return later.groupBy("id").agg(F.collect_set(F.expr("shiftleft(start, 32) + end")).alias("spans"))
 
 
-def _cut(text: str, spans: list[dict]) -> tuple[str, int]:
+def _cut(text: str, spans: list[int]) -> tuple[str, int]:
     """The text without the spans, and the number of separate cuts."""
     data, out, at, cuts = text.encode(), [], 0, 0
-    for start, end in sorted((span["start"], span["end"]) for span in spans):
+    for start, end in (divmod(span, 1 << 32) for span in sorted(spans)):
         if end <= at and cuts:
             continue
         # runs that touch, with only spaces between them, are one cut
