@@ -101,8 +101,10 @@ LATER, OPEN, LAST = 0, 1, 2
 def _later_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sweep sorted runs and give those with an earlier place (``LATER``).
 
-    A partition's first group may go on from the partition before, so its rows are
-    given as ``OPEN``; the first place of the last group is given as ``LAST``.
+    A partition's first group may go on from the partition before. Its first row may
+    then be a later place as well, and others in that row's document may overlap the
+    true first one; they are given as ``OPEN``, and the first place of the last group
+    as ``LAST``.
     """
     names = ["mark", "run", "id", "start", "end"]
     first = None  # the current group's first row
@@ -116,7 +118,7 @@ def _later_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         rows = np.concatenate([first, rows], axis=1)
         new = np.any(rows[:2, 1:] != rows[:2, :-1], axis=0)
         head = np.maximum.accumulate(np.where(new, np.arange(1, rows.shape[1]), 0))
-        is_open = opening & (head == 0)
+        is_open = opening & (head == 0) & (rows[2, 1:] == rows[2, 0])
         later = ~new & ~is_open
         kind = np.where(is_open, OPEN, LATER)
         start = rows[3, 1:].copy()
