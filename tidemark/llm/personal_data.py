@@ -37,6 +37,7 @@ KINDS = ["other", *BASE, "secret"]
 SEGMENT_WORDS = 4
 SAMPLE_DOCUMENTS = 6000
 SAMPLE_PASSAGES = 800
+TRAINING_STEPS = 2700
 FEATURES = 1 << 13
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -230,8 +231,11 @@ def _labelled(text: str) -> tuple[str, list[tuple[int, int]], list[tuple[int, in
     return text, words, truth
 
 
-def train(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", epochs: int = 3) -> SegmentField:
-    """Fit the field on a bounded sample: passages of about ``SAMPLE_DOCUMENTS`` documents."""
+def train(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> SegmentField:
+    """Fit the field on a bounded sample: passages of about ``SAMPLE_DOCUMENTS`` documents.
+
+    A small sample is gone through more often, so that it teaches as much.
+    """
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, documents.count()))
     place = F.pmod(F.xxhash64(F.col(doc_id), F.lit("passages")), F.lit(1_000_000))
 
@@ -252,9 +256,10 @@ def train(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", epoc
     # an unseen segment of several words, or of any kind, starts out unlikely
     field.weights[:, 1:] = -0.3
     random = np.random.default_rng(13)
+    epochs = max(3, min(30, TRAINING_STEPS // max(1, len(examples))))
     for epoch in range(epochs):
         for i in random.permutation(len(examples)):
-            field.learn(*examples[i], rate=0.2 / (1 + epoch))
+            field.learn(*examples[i], rate=0.2 / (1 + 3 * epoch / epochs))
     return field
 
 
