@@ -13,6 +13,7 @@ object).
 from __future__ import annotations
 
 import json
+import re
 
 NUMBERS = {"_id", "capital_eur"}
 OBJECTS = {"siege": {"latitude", "longitude"}, "identifiants": None}
@@ -86,7 +87,7 @@ def units(objects):
         else:
             pieces = [(None, o["body"])]
         for line, piece in pieces:
-            text = piece[:-1] if piece.endswith("\r") else piece
+            text = re.sub(r"(?:\r\n|\r|\n)\Z", "", piece)
             u = text[1:] if text.startswith("﻿") else text
             if not u.strip(" \t\r\n"):
                 continue

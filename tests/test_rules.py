@@ -245,3 +245,18 @@ def test_empty_table_gives_no_content_rows(spark):
         "rule_pos int, ID bigint, NAME string, FIELD string, SOURCE string, TYPE string, MATCH string, "
         "FORMAT_TYPE string")
     assert R.rule_content_validity(df, R.load_rules(rule_file)).count() == 0
+
+
+def test_patterns_that_differ_in_java_run_or_are_rejected(spark):
+    """Values and patterns made up for this test."""
+    import re
+
+    from tidemark.functions.patterns import compiles, pattern_problem, to_java
+
+    values = ["{ab}", "[a", "aa", "aaa", "a&&b", "]", "x{", "aaaa", "a"]
+    table = spark.createDataFrame([(v,) for v in values], "v string")
+    for pattern in (r"^{.*}$", r"[[]a", r"a{,3}$", r"a{2}$", r"a{2,}$", r"[]x]", r"[a&&b]+$", r"x{", r"[^]a]"):
+        assert pattern_problem(pattern) is None and compiles(spark, pattern)
+        got = {r.v for r in table.where(table.v.rlike(to_java(pattern))).collect()}
+        assert got == {v for v in values if re.match(pattern, v)}, pattern
+    assert not compiles(spark, r"(a)?(?(1)b|c)")

@@ -87,7 +87,7 @@ def test_quality_run_all_equals_separate_runs(spark, sf001, workdir):
 def test_landing_profile_equals_report_of_staged_records(spark, sf001, workdir):
     lf = landing(spark, sf001)
     got = [tuple(r) for r in jobs.landing_profile(spark, sf001).collect()]
-    busiest = jobs._busiest_source(lf)
+    busiest = "s01"
     staging.landing_stage(lf, busiest, "p1", workdir)
     staged = spark.read.parquet(staging.paths(workdir, busiest, "p1")["staging"])
     want = [tuple(r) for r in profile.quality_report(staged).collect()]
@@ -159,3 +159,13 @@ def test_streaming_daily_counts_keep_every_row(spark, sf001, workdir):
     assert as_bag(got) == as_bag(want), diff(got, want)
     dropped = jobs.streaming_daily_counts_watermark(spark, sf001).agg(F.sum("updates")).first()[0]
     assert dropped <= t.count()
+
+
+def test_a_day_written_in_parts_adds_up(spark, sf001, workdir):
+    recs = jobs.records(spark, sf001)
+    odd_ids = recs["_ID"] % 2 == 1
+    for part in (recs.where(odd_ids), recs.where(~odd_ids | recs["_ID"].isNull())):
+        incremental.write_day_states(part, f"{workdir}/parts", "_LANDED_AT")
+    got = incremental.running_report(spark, f"{workdir}/parts", recs.schema).select("column_path", "row_count").collect()
+    want = jobs.quality_report(spark, sf001).select("column_path", "row_count").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))

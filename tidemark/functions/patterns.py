@@ -21,6 +21,11 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import SparkSession
+
+# a repetition count: {n}, {n,}, {,m} or {n,m}
+_TIMES = re.compile(r"\{(\d+(?=[,}])|(?=,))((?:,\d*)?)\}")
 _PYTHON_ONLY = ("(?P",)
 _DATE_WORD = re.compile(r"\b(?:date|datetime)\b", re.IGNORECASE)
 
@@ -44,9 +49,44 @@ def picks(pattern: str, name: str) -> bool:
 
 
 def to_java(pattern: str) -> str:
-    """A Java pattern for ``rlike`` that behaves like Python's ``re.match``."""
-    body = re.sub(r"(\\\\)|\\Z", lambda m: m.group(1) or r"\z", pattern)
-    return "(?Ud)\\A(?:" + body + ")"
+    """A Java pattern for ``rlike`` that behaves like Python's ``re.match``.
+
+    Signs that are ordinary text in Python but syntax in Java are escaped: a brace that
+    is no repetition, and ``[`` or ``&`` inside a character class.
+    """
+    out, at, class_start = [], 0, None
+    while at < len(pattern):
+        sign, size = pattern[at], 1
+        if sign == "\\":
+            sign, size = pattern[at : at + 2], 2
+            sign = r"\z" if sign == r"\Z" and class_start is None else sign
+        elif class_start is not None:
+            if sign == "]" and at > class_start:
+                class_start = None
+            elif sign in "[]&":
+                sign = "\\" + sign
+        elif sign == "[":
+            if pattern[at + 1 : at + 2] == "^":
+                sign, size = "[^", 2
+            class_start = at + size
+        elif sign == "{":
+            times = _TIMES.match(pattern, at)
+            if times:
+                sign, size = f"{{{times[1] or 0}{times[2]}}}", len(times[0])
+            else:
+                sign = r"\{"
+        out.append(sign)
+        at += size
+    return "(?Ud)\\A(?:" + "".join(out) + ")"
+
+
+def compiles(spark: SparkSession, pattern: str) -> bool:
+    """Whether Spark's regex engine accepts the translated pattern."""
+    try:
+        spark.sparkContext._jvm.java.util.regex.Pattern.compile(to_java(pattern))
+    except IllegalArgumentException:
+        return False
+    return True
 
 
 def name_has_format(name: str, format_type: str) -> bool:

@@ -1,25 +1,17 @@
 """Exact order statistics per group without gathering a group in one task.
 
-A window ``partitionBy(group).orderBy(value)`` sorts a whole group inside a
-single task, so one hot group (a source holding a third of the rows) would
-bound the job.  Instead the values are range-partitioned on (group, value):
-Spark samples the key range, so a hot group is cut across many partitions.
-Each row's rank is its rank inside its (partition, group) slice plus the
-number of the group's rows in earlier partitions.  The per-slice counts are
-one row per partition and group, so the offsets are computed on a table that
-grows with the partition count, not with the data.
+Equal values are counted first, so a value shared by many rows is one row from
+then on. The counts are range-partitioned on (group, value), which cuts a group of
+many values across partitions, and written once. A value's last rank is its running
+count inside its slice plus the counts of the group's earlier slices.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-# The per-(group, partition) offsets table is broadcast up to this many rows.
-BROADCAST_SLICES = 1_000_000
+from tidemark.session import fresh_folder
 
 
 def nearest_rank_quantiles(df: DataFrame, group: str, value: str, qs: list[float],
@@ -27,42 +19,29 @@ def nearest_rank_quantiles(df: DataFrame, group: str, value: str, qs: list[float
     """For each group and q: the smallest value with at least q*n values <= it.
 
     Returns ``group, q, value`` with one row per group and q (groups with no
-    non-NULL value are absent).  One range shuffle of (group, value); each
-    partition is sorted locally and numbered with a row id, so a row's rank
-    in its group is the group's rows in earlier partitions plus its place in
-    its own slice.  The slice table (one row per group and partition) is
-    small, and it is broadcast back when its size allows.
+    non-NULL value are absent).
     """
     spark = df.sparkSession
-    vals = df.select(F.col(group).alias("g"), F.col(value).alias("v")).where(F.col("v").isNotNull())
+    counts = (df.select(F.col(group).alias("g"), F.col(value).alias("v")).where(F.col("v").isNotNull())
+              .groupBy("g", "v").agg(F.count(F.lit(1)).alias("c")))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (vals.repartitionByRange(n, "g", "v").sortWithinPartitions("g", "v")
-              .withColumn("pid", F.spark_partition_id())
-              .withColumn("rid", F.monotonically_increasing_id()))
-    # At most (groups + partitions) rows: each range partition holds a
-    # contiguous run of (group, value).  It must come from the same job as
-    # the rows it numbers (range bounds are sampled per job), so it is
-    # sized by a separate count and then recomputed inside the final plan,
-    # where both branches read one range shuffle (Spark reuses the
-    # identical exchange; spark.sql.exchange.reuse is on by default).
-    slices = ranged.groupBy("g", "pid").agg(F.count(F.lit(1)).alias("c"), F.min("rid").alias("first_rid"))
-    offsets = slices.select(
-        "g", "pid", "first_rid",
-        F.coalesce(F.sum("c").over(Window.partitionBy("g").orderBy("pid")
-                                   .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
-        F.sum("c").over(Window.partitionBy("g")).alias("n"))
-    if offsets.count() <= BROADCAST_SLICES:
-        offsets = F.broadcast(offsets)
-    ranked = ranged.join(offsets, ["g", "pid"]).select(
-        "g", "v", "n", (F.col("before") + F.col("rid") - F.col("first_rid") + 1).alias("rank"))
-    wanted = F.array(*[
-        F.when(F.col("rank") == F.greatest(F.lit(1), F.ceil(F.lit(str(q)).cast("decimal(12,6)") * F.col("n"))
-                                           .cast("bigint")), F.lit(q).cast("double"))
-        for q in qs])
+    # slices are numbered where they are written, so every later read sees the same ones
+    path = fresh_folder(spark, "rank_slices")
+    counts.repartitionByRange(n, "g", "v").withColumn("slice", F.spark_partition_id()).write.parquet(path)
+    sliced = spark.read.parquet(path)
+    earlier = Window.partitionBy("g").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy("g", "slice").agg(F.sum("c").alias("slice_count")).select(
+        "g", "slice", F.coalesce(F.sum("slice_count").over(earlier), F.lit(0)).alias("before"),
+        F.sum("slice_count").over(Window.partitionBy("g")).alias("n"))
+    running = F.sum("c").over(Window.partitionBy("g", "slice").orderBy("v")
+                              .rowsBetween(Window.unboundedPreceding, 0))
+    ranked = sliced.withColumn("running", running).join(offsets, ["g", "slice"]).select(
+        "g", "v", "c", "n", (F.col("before") + F.col("running")).alias("last"))
+
+    def holds(q: float):
+        rank = F.greatest(F.lit(1), F.ceil(F.lit(str(q)).cast("decimal(12,6)") * F.col("n")).cast("bigint"))
+        return (rank <= F.col("last")) & (rank > F.col("last") - F.col("c"))
+
+    wanted = F.array(*[F.when(holds(q), F.lit(q).cast("double")) for q in qs])
     picked = ranked.select("g", "v", F.explode(F.array_compact(wanted)).alias("q"))
     return picked.select(F.col("g").alias(group), "q", F.col("v").alias(value))
-
-
-def ceil_rank(q: float, n: int) -> int:
-    """The 1-based nearest rank of quantile ``q`` among ``n`` values."""
-    return max(1, math.ceil(q * n))

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import utc_date
 from tidemark.operators import profile, shape, stats
 from tidemark.operators import rules as R
 from tidemark.operators.normalize import column_name_map as _column_name_map
@@ -239,6 +240,12 @@ def rule_validity_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return R.validity_by_group(records(spark, folder), _rules(spark, folder), F.col("_SOURCE"), "source")
 
 
+def rule_results_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Content-rule validity per landing source and UTC landing day, each source with its own rules."""
+    return R.validity_by_group_and_day(records(spark, folder), _rules(spark, folder), F.col("_SOURCE"), "source",
+                                       utc_date(F.col("_LANDED_AT")))
+
+
 def rule_failing_values(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most frequent failing values of each content rule and text column."""
     return R.rule_failing_values(records(spark, folder), _rules(spark, folder), k=20)
@@ -264,6 +271,11 @@ def corrupt_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return landing.corrupt_quarantine(landing.units(_landing(spark, folder)))
 
 
+def quarantine_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrupt landing units counted per source, landing day and reason."""
+    return landing.quarantine_by_reason(landing.units(_landing(spark, folder)))
+
+
 def metadata_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every batch folder's metadata sidecar as one typed row."""
     return landing.metadata_scan(_landing(spark, folder))
@@ -289,17 +301,9 @@ def schema_drift_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     return inference.schema_drift_by_batch(_landing(spark, folder))
 
 
-def _busiest_source(lf: DataFrame) -> str:
-    """The landing source with the most data objects (ties: first by name)."""
-    row = (lf.where(~landing.is_sidecar(F.col("path"))).groupBy("source").count()
-           .orderBy(F.col("count").desc(), "source").first())
-    return row["source"]
-
-
-def landing_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The quality report of the busiest source, straight from its raw landing JSON."""
+def landing_profile(spark: SparkSession, folder: str, source: str = "s01") -> DataFrame:
+    """The quality report of one source, straight from its raw landing JSON."""
     lf = _landing(spark, folder)
-    source = _busiest_source(lf)
     good = landing.landing_scan(lf, source).where(F.col(landing.CORRUPT).isNull()).drop(landing.CORRUPT)
     return profile.quality_report(normalize_columns(good))
 
@@ -309,22 +313,22 @@ def _run_id() -> str:
     return "run-" + uuid.uuid4().hex[:12]
 
 
-def metadata_update(spark: SparkSession, folder: str) -> DataFrame:
-    """Run-log rows per batch folder of the busiest source, appended once per run id."""
+def metadata_update(spark: SparkSession, folder: str, source: str = "s01") -> DataFrame:
+    """Run-log rows per batch folder of one source, appended once per run id."""
     lf = _landing(spark, folder)
-    return staging.metadata_update(lf, _busiest_source(lf), _run_id(), fresh_folder(spark, "zone"))
+    return staging.metadata_update(lf, source, _run_id(), fresh_folder(spark, "zone"))
 
 
-def landing_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the busiest source: quarantine corrupt units, normalize, write Parquet, log the run."""
+def landing_stage(spark: SparkSession, folder: str, source: str = "s01") -> DataFrame:
+    """Stage one source: quarantine corrupt units, normalize, write Parquet, log the run."""
     lf = _landing(spark, folder)
-    return staging.landing_stage(lf, _busiest_source(lf), _run_id(), fresh_folder(spark, "zone"))
+    return staging.landing_stage(lf, source, _run_id(), fresh_folder(spark, "zone"))
 
 
-def quality_run(spark: SparkSession, folder: str) -> DataFrame:
-    """End-to-end quality run of the busiest source: stage, profile, check scoped rules, log."""
+def quality_run(spark: SparkSession, folder: str, source: str = "s01") -> DataFrame:
+    """End-to-end quality run of one source: stage, profile, check scoped rules, log."""
     lf = _landing(spark, folder)
-    return staging.quality_run(lf, table(spark, folder, RULES), _busiest_source(lf), _run_id(),
+    return staging.quality_run(lf, table(spark, folder, RULES), source, _run_id(),
                                fresh_folder(spark, "zone"))
 
 

@@ -113,18 +113,3 @@ def catalog_rows(schema: T.StructType, dataset: str) -> list[tuple]:
 def schema_catalog(df: DataFrame, dataset: str) -> DataFrame:
     """Every field node of ``df``'s schema as a row, depth-first in schema order."""
     return df.sparkSession.createDataFrame(catalog_rows(df.schema, dataset), CATALOG_SCHEMA)
-
-
-def catalogs(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
-    """Catalogs of several datasets, stacked."""
-    rows = [r for name, df in frames.items() for r in catalog_rows(df.schema, name)]
-    return spark.createDataFrame(rows, CATALOG_SCHEMA)
-
-
-def renamed(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename some top-level columns by exact name, keeping the others."""
-    return df.select(*[column(c).alias(mapping.get(c, c)) for c in df.columns])
-
-
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)

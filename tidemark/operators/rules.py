@@ -22,12 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.dates import date_text, real_date
-from tidemark.functions.patterns import name_has_format, pattern_problem, picks, to_java
+from tidemark.functions.patterns import compiles, name_has_format, pattern_problem, picks, to_java
 from tidemark.functions.schema import column, is_string
 from tidemark.functions.topk import top_k
 
-MAX_RULES = 10_000
-
 RULES_SCHEMA = T.StructType([
     T.StructField("rule_pos", T.IntegerType()),
     T.StructField("rule_id", T.LongType()),
@@ -96,16 +94,22 @@ def _problem(rule_type, field, match) -> str | None:
 def load_rules(rule_file: DataFrame) -> list[Rule]:
     """Validate a rule file (columns rule_pos, ID, NAME, FIELD, SOURCE, TYPE, MATCH, FORMAT_TYPE).
 
-    The file is configuration: it is read once, bounded by ``MAX_RULES``.
+    The file is configuration and is read once. Value patterns must also compile in
+    Spark's regex engine, so that none can stop a scan.
     """
     rows = (rule_file.select("rule_pos", "ID", "NAME", "FIELD", "SOURCE", "TYPE", "MATCH",
-                             "FORMAT_TYPE").orderBy("rule_pos").limit(MAX_RULES + 1).collect())
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"a rule file holds at most {MAX_RULES} rules")
+                             "FORMAT_TYPE").orderBy("rule_pos").collect())
+
+    def problem(r) -> str | None:
+        found = _problem(r["TYPE"], r["FIELD"], r["MATCH"])
+        if found is None and r["TYPE"] == "CONTENT" and not compiles(rule_file.sparkSession, r["MATCH"]):
+            return "bad pattern"
+        return found
+
     return [
         Rule(r["rule_pos"], r["ID"], r["NAME"], r["SOURCE"], r["TYPE"], r["FIELD"], r["MATCH"],
              r["FORMAT_TYPE"] if r["FORMAT_TYPE"] is not None else "STRING",
-             _problem(r["TYPE"], r["FIELD"], r["MATCH"]))
+             problem(r))
         for r in rows
     ]
 
@@ -313,6 +317,14 @@ def validity_by_group(df: DataFrame, rules: list[Rule], key: Column, key_name: s
                     "validity_rate", "passed"))
 
 
+def validity_by_group_and_day(df: DataFrame, rules: list[Rule], key: Column, key_name: str, day: Column) -> DataFrame:
+    """``validity_by_group`` for every day on which a group has rows."""
+    out = check_counts(df, content_checks(rules, df.schema), keys=[key.alias(key_name), day.alias("day")])
+    rs = F.col("rule_source")
+    return (out.where(rs.isNull() | (F.lower(rs) == F.lower(F.col(key_name))))
+            .select(key_name, "day", "rule_pos", "column_name", "total_count", "valid_count", "validity_rate"))
+
+
 def rule_failing_values(df: DataFrame, rules: list[Rule], k: int = 20) -> DataFrame:
     """The ``k`` most frequent invalid values of each content check on a text column.
 
@@ -333,7 +345,7 @@ def rule_failing_values(df: DataFrame, rules: list[Rule], k: int = 20) -> DataFr
     meta = df.sparkSession.createDataFrame(
         [(i, c.rule.rule_pos, c.column_name) for i, c in enumerate(checks)],
         "check int, rule_pos int, column_name string")
-    return (ranked.join(F.broadcast(meta), "check")
+    return (ranked.join(meta, "check")
             .select("rule_pos", "column_name", F.col("rank").cast("int"), "value",
                     F.col("count").cast("bigint")))
 

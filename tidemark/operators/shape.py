@@ -77,8 +77,3 @@ def preview(df: DataFrame, k: int = 20, order: list[str] | None = None) -> DataF
     if order:
         return df.orderBy(*[column(c) for c in order]).limit(k)
     return df.limit(k)
-
-
-def scalar_columns(df: DataFrame) -> list[str]:
-    """Top-level columns that are neither structs nor arrays."""
-    return [f.name for f in df.schema.fields if not is_nested(f.dataType)]

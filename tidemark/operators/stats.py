@@ -103,7 +103,9 @@ def duplicate_record_report(df: DataFrame, source_col: str, id_col: str) -> Data
     Only (source, id, fingerprint) is shuffled, never whole rows, and every
     level is a partial aggregate.
     """
-    text = F.to_json(F.struct(*[column(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*[column(c) for c in df.columns]), {
+        "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
     variants = (df.groupBy(column(source_col).alias("source"), column(id_col).alias("id"),
                            F.xxhash64(text).alias("fp1"), F.xxhash64(F.lit(1), text).alias("fp2"))
                 .agg(F.count(F.lit(1)).alias("__n")))

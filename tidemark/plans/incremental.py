@@ -1,21 +1,18 @@
 """Profiles maintained day by day.
 
 Each landing day's partial profile (the mergeable state of
-``tidemark.operators.profile``) is appended to a state log with a write
-version.  Adding or redoing a day aggregates only that day's rows and
-appends its state; the running profile takes the newest version of every
-day and folds the days with sums, mins and maxes, so it equals the report
-of the whole table whatever the day order or how days were written.
-
-The log is one small file set per write (one row per day written), so a
-year of days costs a handful of files rather than a folder per day.
+``tidemark.operators.profile``) is appended to a state log. Adding a day, or more
+rows of a day, aggregates only those rows. The running profile folds all states with
+sums, mins and maxes, so it equals the report of the whole table whatever the order
+of days or the way they were split.
+
+Every state carries a fingerprint of its rows: writing the same rows of a day again,
+as a repeated run does, counts once.
 """
 
 from __future__ import annotations
 
-import time
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,28 +20,23 @@ from tidemark.functions.dates import utc_date
 from tidemark.functions.schema import column
 from tidemark.operators import profile
 
-VERSION = "_state_version"
+ROWS = "_rows_fingerprint"
 
 
 def write_day_states(df: DataFrame, state_dir: str, time_col: str) -> None:
-    """Append the partial profile of every day present in ``df`` as a new version."""
+    """Append the partial profile of every day in ``df``; parts of one day add up."""
     measures = profile.report_measures(df.schema)
-    states = profile.profile_state(df, measures, [utc_date(column(time_col)).alias("day")])
-    version = time.time_ns() // 1000
-    states.withColumn(VERSION, F.lit(version).cast("bigint")).write.mode("append").parquet(state_dir)
-
-
-def latest_states(spark, state_dir: str) -> DataFrame:
-    """The newest state row of every day in the log (one row per day, a small table)."""
-    states = spark.read.parquet(state_dir)
-    w = Window.partitionBy("day").orderBy(F.col(VERSION).desc())
-    return states.withColumn("__n", F.row_number().over(w)).where("__n = 1").drop("__n", VERSION)
+    text = F.to_json(F.struct(*[column(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    rows = F.sum(F.xxhash64(text).cast("decimal(38,0)")).cast("string").alias(ROWS)
+    states = df.groupBy(utc_date(column(time_col)).alias("day")).agg(*profile.state_aggregates(measures), rows)
+    states.write.mode("append").parquet(state_dir)
 
 
 def running_report(spark, state_dir: str, schema: T.StructType) -> DataFrame:
     """The quality report of all days written so far, from their states alone."""
     measures = profile.report_measures(schema)
-    merged = profile.merge_states(latest_states(spark, state_dir), measures)
+    states = spark.read.parquet(state_dir).dropDuplicates(["day", ROWS]).drop(ROWS)
+    merged = profile.merge_states(states, measures)
     return profile.reshape(merged, measures, profile.REPORT_COLUMNS)
 
 

@@ -19,7 +19,6 @@ before writing anything.  Rule failures never block staging.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark import StorageLevel
@@ -90,22 +89,17 @@ def _in_sources(landing: DataFrame, sources: list[str]) -> DataFrame:
     return landing.where(L.path_segment(F.col("path"), 2).isin(sources))
 
 
-def _log_rows(scope: DataFrame, unit_rows: DataFrame, run_id: str, app_id: str,
-              processed_at: dt.datetime) -> DataFrame:
+def _log_rows(scope: DataFrame, unit_rows: DataFrame, run_id: str, app_id: str) -> DataFrame:
     rec = L.sidecar_count_reconcile(scope, None, unit_rows)
     return rec.select(
         "source", "folder", F.lit(run_id).alias("run_id"),
         "record_count", "corrupt_count", "declared_count",
         F.col("count_matches").alias("matches"),
         F.lit(app_id).alias("app_id"),
-        F.lit(processed_at).cast("timestamp").alias("processed_at"),
+        F.current_timestamp().alias("processed_at"),
     )
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
 def metadata_update(landing: DataFrame, source: str, run_id: str, root: str) -> DataFrame:
     """Append one run-log row per batch folder of ``source``; idempotent per run id.
 
@@ -121,7 +115,7 @@ def metadata_update(landing: DataFrame, source: str, run_id: str, root: str) ->
 
     if mine().limit(1).count() == 0:
         scope = _in_sources(landing, [source])
-        append_log(_log_rows(scope, L.units(scope), run_id, spark.sparkContext.applicationId, _now()),
+        append_log(_log_rows(scope, L.units(scope), run_id, spark.sparkContext.applicationId),
                    log_path)
     return mine()
 
@@ -138,7 +132,7 @@ def _stage(landing: DataFrame, sources: list[str], run_id: str, root: str,
                 lambda s: paths(root, s, run_id)["staging"], sources)
     write_split(L.corrupt_quarantine(unit_rows), "source", f"{work}/quarantine",
                 lambda s: paths(root, s, run_id)["quarantine"], sources)
-    append_log(_log_rows(scope, unit_rows, run_id, spark.sparkContext.applicationId, _now()),
+    append_log(_log_rows(scope, unit_rows, run_id, spark.sparkContext.applicationId),
                f"{root.rstrip('/')}/run_log")
     logged = (run_log(spark, root).where(F.col("run_id") == run_id).where(F.col("source").isin(sources))
               .groupBy("source").agg(F.sum("record_count").alias("record_count"),

@@ -23,16 +23,18 @@ from pyspark.sql import functions as F
 
 from tidemark.sources import landing as L
 
+# a fraction where a value stands; with an exponent it stays a double, also if it is whole
+_FRACTION = "(?<=[:\\[,])([ \\t\\r\\n]*-?[0-9]+\\.[0-9]+)(?=[ \\t\\r\\n]*[,\\]}])"
 _NON_FINITE = "([:\\[,][ \\t\\r\\n]*)(?:NaN|-?Infinity)([ \\t\\r\\n]*[,\\]}])"
 
 
 def _finite(text: Column) -> Column:
     once = F.regexp_replace(text, _NON_FINITE, "$10.5$2")
-    return F.regexp_replace(once, _NON_FINITE, "$10.5$2")
+    return F.regexp_replace(F.regexp_replace(once, _NON_FINITE, "$10.5$2"), _FRACTION, "$1e0")
 
 
 def record_variants(unit_rows: DataFrame, *keep: str) -> DataFrame:
-    """One VARIANT per record of every unit that is valid JSON (type misfits included)."""
+    """One VARIANT per JSON object of every unit that is valid JSON (type misfits included)."""
     u = unit_rows.where(F.coalesce(F.col("reason"), F.lit("")) != "malformed")
     text = _finite(F.regexp_replace(F.col("text"), "^﻿", ""))
     first = F.regexp_extract(text, "^[ \\t\\r\\n]*(.)", 1)
@@ -40,6 +42,7 @@ def record_variants(unit_rows: DataFrame, *keep: str) -> DataFrame:
         F.array(F.coalesce(F.try_parse_json(text).cast("string"),
                            F.split(text, "\n").getItem(0))))
     return (u.select(*keep, F.explode(elements).alias("e"))
+            .where(F.col("e").rlike("^[ \\t\\r\\n]*\\{"))
             .select(*keep, F.try_parse_json(F.col("e")).alias("v"))
             .where(F.col("v").isNotNull()))
 
@@ -50,21 +53,25 @@ def spark_type_text(variant_schema: Column) -> Column:
     for pattern, repl in (
         ("DECIMAL\\((\\d+),0\\)", "decimal($1,0)"),
         ("DECIMAL\\(\\d+,\\d+\\)", "double"),
-        ("\\bDOUBLE\\b|\\bFLOAT\\b", "double"),
-        ("\\bVOID\\b|\\bVARIANT\\b", "string"),
+        ("\\b(?:DOUBLE|FLOAT)\\b(?!`?:)", "double"),
+        ("\\b(?:VOID|VARIANT)\\b(?!`?:)", "string"),
         ("\\bOBJECT<", "struct<"),
         ("\\bARRAY<", "array<"),
-        ("\\bBIGINT\\b", "bigint"),
-        ("\\bSTRING\\b", "string"),
-        ("\\bBOOLEAN\\b", "boolean"),
+        ("\\bBIGINT\\b(?!`?:)", "bigint"),
+        ("\\bSTRING\\b(?!`?:)", "string"),
+        ("\\bBOOLEAN\\b(?!`?:)", "boolean"),
         (": ", ":"),
         (", ", ","),
     ):
         s = F.regexp_replace(s, pattern, repl)
-    for _ in range(3):
-        s = F.regexp_replace(s, "[^,<>:]+:struct<>,?", "")
-        s = F.regexp_replace(s, ",>", ">")
-    return s
+
+    def without_empty(text: Column, _: Column) -> Column:
+        text = F.regexp_replace(text, "array<struct<>>", "struct<>")
+        return F.regexp_replace(F.regexp_replace(text, "[^,<>:]+:struct<>,?", ""), ",>", ">")
+
+    # dropping an object can empty the one around it, so there are as many passes as levels
+    levels = 2 * F.regexp_count(s, F.lit("struct<|array<")) + 1
+    return F.aggregate(F.sequence(F.lit(1), levels), s, without_empty)
 
 
 def infer_top_level(records: DataFrame, group: str) -> DataFrame:

@@ -57,20 +57,12 @@ def folder_of(path: Column) -> Column:
     return F.regexp_extract(path, "^(.*)/[^/]*$", 1)
 
 
-# Later copies of re-stored paths are broadcast to drop them only up to this
-# many ids (8 bytes each); beyond it the drop is a shuffle join.
-BROADCAST_LATER_COPIES = 4_000_000
-
-
 def first_copies(landing: DataFrame) -> DataFrame:
     """Landing objects with every re-stored path kept once, at its first landing.
 
     Only paths stored more than once are looked at: one aggregate over the
     object metadata (path, landed_at, file_id) finds the ids of their later
-    copies.  Those ids are counted first; when they are few (the usual case:
-    a small share of all objects) they are broadcast and removed map-side,
-    so object bodies are never shuffled.  Beyond the bound the removal is
-    an ordinary shuffle join.
+    copies, which an anti join removes; Spark picks the join by their size.
     """
     ranked = (landing.select("path", "landed_at", "file_id")
               .groupBy("path")
@@ -80,8 +72,6 @@ def first_copies(landing: DataFrame) -> DataFrame:
     later = (landing.select("path", "file_id").join(ranked, "path")
              .where(F.col("file_id") != F.col("first.file_id"))
              .select("file_id"))
-    if later.count() <= BROADCAST_LATER_COPIES:
-        later = F.broadcast(later)
     return landing.join(later, "file_id", "left_anti")
 
 
@@ -111,7 +101,7 @@ def units(landing: DataFrame, schema: T.StructType | None = None,
     pieces = F.when(jsonl, F.split(F.col("body"), "\n")).otherwise(F.array(F.col("body")))
     exploded = objs.select("source", "path", "landed_at", jsonl.alias("jsonl"),
                            F.posexplode(pieces).alias("pos", "piece"))
-    text = F.regexp_replace(F.col("piece"), "\r$", "")
+    text = F.regexp_replace(F.col("piece"), "(?:\r\n|\r|\n)\\z", "")
     u = F.regexp_replace(text, "^﻿", "")
     base = exploded.select(
         "source", "path",
@@ -148,6 +138,13 @@ def units(landing: DataFrame, schema: T.StructType | None = None,
                        records.alias("records"), reason.alias("reason"))
 
 
+def quarantine_by_reason(unit_rows: DataFrame) -> DataFrame:
+    """Corrupt units and the objects holding them, per source, landing day and reason."""
+    day = path_segment(F.col("path"), 3).try_cast("date")
+    return (unit_rows.where(F.col("reason").isNotNull()).groupBy("source", day.alias("day"), "reason")
+            .agg(F.count(F.lit(1)).alias("units"), F.countDistinct("path").alias("files")))
+
+
 def scan_units(unit_rows: DataFrame, schema: T.StructType | None = None) -> DataFrame:
     """Records of parsed units, as a permissive JSON read returns them.
 
