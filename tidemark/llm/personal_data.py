@@ -130,7 +130,7 @@ def _features(text: str, words: list[tuple[int, int]], first: int, last: int) ->
     before = text[slice(*words[first - 1])][-12:].lower() if first else ""
     mixed = re.sub("(?:9[aA]|[aA]9)+9?", "m", shape)
     names = [f"shape {shape[:24]}", f"mixed {mixed[:24]} {min(end - start, 40) // 4}", f"digits {size} {last - first}",
-             f"words {last - first}", f"before {before}", f"opens {mixed[:2]}"]
+             f"words {last - first}", f"before {before}", f"opens {mixed[:2]}", f"starts {whole[:4]}"]
     if 14 <= len(digits) <= 19 and luhn(digits):
         names.append("check digit")
     if re.fullmatch(r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.|$)){4}", whole):
