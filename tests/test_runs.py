@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.compare import as_bag, diff
 from tests.landing_model import units
@@ -16,6 +18,7 @@ from tidemark.operators import profile
 from tidemark.operators import rules as R
 from tidemark.operators.normalize import normalize_columns
 from tidemark.plans import incremental, resume, staging
+from tidemark.sources import files
 from tidemark.streaming import quality as squality
 from tidemark.streaming import replay
 
@@ -44,17 +47,17 @@ def test_landing_stage_writes_once(spark, sf001, workdir):
     source = "s01"
     row = staging.landing_stage(lf, source, "r1", workdir).first()
     assert (row.record_count, row.corrupt_count) == (recs[source], bad[source])
-    p = staging.paths(workdir, source, "r1")
-    staged = spark.read.parquet(p["staging"])
+    folder = staging.staging_folder(workdir, source, "r1")
+    staged = spark.read.parquet(folder)
     assert staged.count() == recs[source]
     assert "_CORRUPT_RECORD" not in staged.columns and "_SOURCE" in staged.columns
-    assert "_SUCCESS" not in files_under(p["staging"])
-    assert spark.read.parquet(p["quarantine"]).count() == bad[source]
-    log = staging.run_log(spark, workdir).where(F.col("run_id") == "r1")
+    assert "_SUCCESS" not in files_under(folder)
+    assert staging.output(spark, workdir, "quarantine").count() == bad[source]
+    log = staging.output(spark, workdir, "run_log").where(F.col("run_id") == "r1")
     assert log.count() == row.folders and log.where(F.col("source") != source).count() == 0
     with pytest.raises(ValueError):
         staging.landing_stage(lf, source, "r1", workdir)
-    assert staging.run_log(spark, workdir).count() == log.count()
+    assert staging.output(spark, workdir, "run_log").count() == log.count()
 
 
 def test_metadata_update_is_idempotent(spark, sf001, workdir):
@@ -62,7 +65,7 @@ def test_metadata_update_is_idempotent(spark, sf001, workdir):
     first = staging.metadata_update(lf, "s03", "m1", workdir).collect()
     again = staging.metadata_update(lf, "s03", "m1", workdir).collect()
     assert len(first) == len(again) > 0
-    assert staging.run_log(spark, workdir).count() == len(first)
+    assert staging.output(spark, workdir, "run_log").count() == len(first)
 
 
 def test_quality_run_all_equals_separate_runs(spark, sf001, workdir):
@@ -74,12 +77,12 @@ def test_quality_run_all_equals_separate_runs(spark, sf001, workdir):
     for s in ("s01", "s03"):
         alone = tuple(staging.quality_run(lf, rules, s, "one", f"{workdir}/b").first())[2:]
         assert together[s] == alone
-        report = spark.read.parquet(f"{staging.paths(f'{workdir}/a', s, 'all')['reports']}/quality_report")
-        staged = spark.read.parquet(staging.paths(f"{workdir}/a", s, "all")["staging"])
+        report = staging.output(spark, f"{workdir}/a", "quality_report").where(F.col("source") == s)
+        staged = spark.read.parquet(staging.staging_folder(f"{workdir}/a", s, "all"))
         want = [tuple(r) for r in profile.quality_report(staged).collect()]
-        got = [tuple(r) for r in report.drop("source").collect()]
+        got = [tuple(r) for r in report.drop("source", "run_id").collect()]
         assert as_bag(got) == as_bag(want), diff(got, want)
-        verdicts = spark.read.parquet(f"{staging.paths(f'{workdir}/a', s, 'all')['reports']}/rule_verdicts")
+        verdicts = staging.output(spark, f"{workdir}/a", "rule_verdicts").where(F.col("source") == s)
         scoped = R.scope(R.load_rules(rules), s)
         assert sorted(r.rule_pos for r in verdicts.collect()) == sorted(r.rule_pos for r in scoped)
 
@@ -89,20 +92,23 @@ def test_landing_profile_equals_report_of_staged_records(spark, sf001, workdir):
     got = [tuple(r) for r in jobs.landing_profile(spark, sf001).collect()]
     busiest = "s01"
     staging.landing_stage(lf, busiest, "p1", workdir)
-    staged = spark.read.parquet(staging.paths(workdir, busiest, "p1")["staging"])
+    staged = spark.read.parquet(staging.staging_folder(workdir, busiest, "p1"))
     want = [tuple(r) for r in profile.quality_report(staged).collect()]
     assert as_bag(got) == as_bag(want), diff(got, want)
 
 
 def test_resume_equals_uninterrupted_run(spark, sf001, workdir):
     lf = landing(spark, sf001)
-    whole = resume.landing_stage_resume(lf, f"{workdir}/whole", batch_objects=20)
+    whole = resume.landing_stage_resume(lf, f"{workdir}/whole", days=100)
     stopped = f"{workdir}/stopped"
     for _ in range(3):
-        resume.landing_stage_resume(lf, stopped, batch_objects=7, max_batches=1)
-    # A batch cut short: its folder exists, but no ledger rows were written.
-    spark.createDataFrame([(1,)], "x int").write.parquet(f"{stopped}/staged/batch=3")
-    final = resume.landing_stage_resume(lf, stopped, batch_objects=7)
+        resume.landing_stage_resume(lf, stopped, days=60, max_batches=1)
+    # A batch cut short while its ledger was written: half its rows exist, its commit record doesn't.
+    resume.landing_stage_resume(lf, f"{workdir}/other", days=60, max_batches=4)
+    for name in ("staged", "ledger"):
+        rows = spark.read.parquet(f"{workdir}/other/{name}/batch=3")
+        rows.drop("attempt").where(F.rand(1) < 0.5).write.parquet(f"{stopped}/{name}/batch=3/attempt=a0")
+    final = resume.landing_stage_resume(lf, stopped, days=60)
     got, want = [tuple(r) for r in final.collect()], [tuple(r) for r in whole.collect()]
     assert as_bag(got) == as_bag(want), diff(got, want)
     assert len({r[1] for r in got}) == len(got)
@@ -169,3 +175,44 @@ def test_a_day_written_in_parts_adds_up(spark, sf001, workdir):
     got = incremental.running_report(spark, f"{workdir}/parts", recs.schema).select("column_path", "row_count").collect()
     want = jobs.quality_report(spark, sf001).select("column_path", "row_count").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_scans_are_pruned_by_source_and_landing_time(spark, small, capsys):
+    lf = landing(spark, small)
+    staging.in_sources(lf, ["s01"]).select("body").explain()
+    assert "EqualTo(source,s01)" in capsys.readouterr().out.split("PushedFilters:")[1]
+    oldest = lf.agg(F.min(F.unix_micros("landed_at"))).first()[0]
+    lf.where(resume.landed_within(oldest, 30)).select("body").explain("formatted")
+    pushed = capsys.readouterr().out.split("PushedFilters:")[1]
+    assert "GreaterThanOrEqual(landed_at" in pushed and "LessThan(landed_at" in pushed
+
+
+def test_staged_files_stay_few(spark, sf001, workdir):
+    staging.quality_run_all_sources(landing(spark, sf001), spark.read.parquet(f"{sf001}/quality_rules.parquet"),
+                                    "few", workdir)
+    for source in staging.landing_sources(landing(spark, sf001)):
+        parts = [f for f in files_under(staging.staging_folder(workdir, source, "few")) if f.endswith(".parquet")]
+        assert 1 <= len(parts) <= 4
+
+
+def test_quality_run_works_from_a_folder_of_files(spark, workdir):
+    # made up for the test: two good records, a line that is cut short, and a sidecar
+    folder = Path(workdir) / "zone" / "landing" / "s01" / "2025-01-02" / "lot00"
+    folder.mkdir(parents=True)
+    (folder / "a.json").write_text('[{"name": "x", "n": 1}]')
+    (folder / "b.jsonl").write_text('{"name": "y", "n": 2}\n{"name": \n')
+    (folder / "bad.json").write_text('[{"name": "z",\n "n": \n')
+    (folder / "metadata.json").write_text('{"source": "S01", "declared_count": 3}')
+    rule_file = Path(workdir) / "rules.json"
+    rule_file.write_text('{"rules": [{"ID": 1, "FIELD": "NAME", "TYPE": "CONTENT", "MATCH": "^[xy]$"}, {"ID": 2}]}')
+    schema = T.StructType.fromDDL("name string, n bigint")
+
+    scanned = files.json_scan(spark, f"{workdir}/zone/landing", schema)
+    assert sorted(r["n"] for r in scanned.where("_corrupt_record is null").collect()) == [1, 2]
+    assert scanned.where("_corrupt_record is not null").count() == 2
+    objects = files.file_objects(spark, f"{workdir}/zone/landing")
+    run = staging.quality_run(objects, R.read_rule_file(spark, str(rule_file)), "s01", "r", f"{workdir}/out",
+                              schema=schema).first()
+    assert (run.record_count, run.corrupt_count, run.rules_passed, run.rules_rejected) == (2, 2, 1, 1)
+    log = staging.output(spark, f"{workdir}/out", "run_log").first()
+    assert (log.folder, log.declared_count, log.matches) == ("landing/s01/2025-01-02/lot00", 3, False)

@@ -22,7 +22,7 @@ from tidemark.operators.normalize import normalize_columns
 from tidemark.operators.normalize import normalize_nested as _normalize_nested
 from tidemark.operators.normalize import schema_catalog as _schema_catalog
 from tidemark.plans import incremental, resume, staging
-from tidemark.session import fresh_folder, spread, table
+from tidemark.session import fresh_folder, table
 from tidemark.sources.files import stage_parquet
 from tidemark.sources import inference, landing
 from tidemark.streaming import quality as squality
@@ -252,7 +252,7 @@ def rule_failing_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invalid_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the clean set and the quarantine in one pass, and returns the quarantine."""
+    """Writes the clean set and the quarantine, and returns the quarantine."""
     out = fresh_folder(spark, "record_quarantine")
     R.write_quarantine(records(spark, folder), _rules(spark, folder), out)
     return spark.read.parquet(f"{out}/quarantine").select("_ID", "_SOURCE", "_FILE", "failed")
@@ -262,8 +262,8 @@ def invalid_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The landing-zone objects, spread over all cores when stored in fewer pieces."""
-    return spread(table(spark, folder, LANDING))
+    """The landing-zone objects."""
+    return table(spark, folder, LANDING)
 
 
 def corrupt_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,7 +341,7 @@ def quality_run_all_sources(spark: SparkSession, folder: str) -> DataFrame:
 def landing_stage_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Incremental staging of all sources in landing order, resumable after any stop."""
     return resume.landing_stage_resume(_landing(spark, folder), fresh_folder(spark, "resume"),
-                                       batch_objects=2_000)
+                                       days=180)
 
 
 # -- incremental and streaming --------------------------------------------------
@@ -362,15 +362,23 @@ def _replayed(spark: SparkSession, folder: str, purpose: str) -> tuple[DataFrame
     return stream, work
 
 
+def _streamed(spark: SparkSession, folder: str, purpose: str) -> tuple[DataFrame, str]:
+    """The records' own files as a stream, in any order, and a work folder for the job."""
+    schema = table(spark, folder, RECORDS).schema
+    # as a pattern, the path may name a single file as well as a folder
+    stream = spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{RECORDS}.{{parquet}}")
+    return stream, fresh_folder(spark, purpose)
+
+
 def streaming_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The quality report kept current while the records stream in, in landing order."""
-    stream, work = _replayed(spark, folder, "stream_report")
+    """The quality report kept current while the records stream in."""
+    stream, work = _streamed(spark, folder, "stream_report")
     return squality.streaming_quality_report(normalize_columns(stream), f"{work}/out", f"{work}/chk")
 
 
 def streaming_rule_validity(spark: SparkSession, folder: str) -> DataFrame:
     """Content-rule validity kept current while the records stream in."""
-    stream, work = _replayed(spark, folder, "stream_rules")
+    stream, work = _streamed(spark, folder, "stream_rules")
     return squality.streaming_rule_validity(normalize_columns(stream), _rules(spark, folder),
                                             f"{work}/out", f"{work}/chk")
 

@@ -114,6 +114,16 @@ def load_rules(rule_file: DataFrame) -> list[Rule]:
     ]
 
 
+def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
+    """A JSON rule file (an object with the list ``rules``) as the table that ``load_rules`` takes.
+
+    A missing key reads as NULL; a file without the list has no rules.
+    """
+    rule = "ID bigint, NAME string, FIELD string, SOURCE string, TYPE string, MATCH string, FORMAT_TYPE string"
+    document = spark.read.schema(f"rules array<struct<{rule}>>").option("multiLine", True).json(path)
+    return document.select(F.posexplode("rules").alias("rule_pos", "rule")).select("rule_pos", "rule.*")
+
+
 def rules_frame(spark: SparkSession, rules: list[Rule]) -> DataFrame:
     return spark.createDataFrame([r.row() for r in rules], RULES_SCHEMA)
 
@@ -366,19 +376,7 @@ def quarantine_split(df: DataFrame, rules: list[Rule]) -> tuple[DataFrame, DataF
 
 
 def write_quarantine(df: DataFrame, rules: list[Rule], folder: str) -> None:
-    """Write ``<folder>/clean`` and ``<folder>/quarantine`` (with ``failed``) in one scan.
-
-    Every row is tagged once and the single write is split by tag.  Both
-    sets keep ``df``'s columns plus ``failed``, the failed checks as
-    '<rule_pos>:<column>' (empty in the clean set).
-    """
-    from tidemark.sources.files import write_split
-
-    checks = sorted(content_checks(rules, df.schema), key=lambda c: (c.rule.rule_pos, c.column_name))
-    failed = F.array_compact(F.array(*[F.when(~c.valid_expr(), F.lit(c.label)) for c in checks])) \
-        if checks else F.array().cast("array<string>")
-    tagged = df.withColumn("failed", failed).withColumn(
-        "__set", F.when(F.size("failed") > 0, "quarantine").otherwise("clean"))
-    root = folder.rstrip("/")
-    write_split(tagged, "__set", f"{root}/_work", lambda k: f"{root}/{k}", ["clean", "quarantine"],
-                keep_key=False)
+    """Write the two sets of ``quarantine_split`` to ``<folder>/clean`` and ``<folder>/quarantine``."""
+    clean, quarantined = quarantine_split(df, rules)
+    clean.write.parquet(f"{folder.rstrip('/')}/clean")
+    quarantined.write.parquet(f"{folder.rstrip('/')}/quarantine")

@@ -1,109 +1,82 @@
 """Incremental staging that can stop anywhere and restart.
 
-Landing objects are taken in (landed_at, path) order, ``batch_objects`` at a
-time.  For each batch:
-
-1. the batch's records are written to a new folder
-   ``staged/batch=<k>/attempt=<id>/`` (and its corrupt units to
-   ``quarantine/...`` alike);
-2. one ledger row per staged path, naming that attempt, is appended to
-   ``ledger/``.
-
-The ledger is the durable record of what was staged: a path in the ledger is
-never staged again, and ``k`` is the number of batches already in the
-ledger, so a restart redoes exactly the batch that was interrupted, in a
-fresh attempt folder.  Nothing is overwritten or deleted: the records of a
-batch are those of the attempt its ledger rows name, and an interrupted
-attempt is simply never read.  An
-object stored again under a staged path is skipped, and objects landed since
-the last run are picked up by the next one.
+Each batch takes the objects that landed within ``days`` of the oldest one not staged yet.
+That is a range of ``landed_at``, which the scan of the landing table prunes by, so an
+object's text is read in one batch only. A batch writes its records (``staged``), corrupt
+units (``quarantine``) and one row per path (``ledger``) to new folders, and counts once
+its commit record is written (``tidemark.sources.files.write_batch``). A restart redoes
+just the batch that was interrupted.
+
+A path in the ledger is never staged again: an object stored again under it is skipped, and
+objects landed since the last run are picked up by the next one. One process at a time may
+stage into a root folder.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.normalize import normalize_columns
+from tidemark.plans.staging import good_records, parsed_units
 from tidemark.sources import landing as L
-from tidemark.sources.files import NO_MARKER, read_log
+from tidemark.sources.files import read_batches, write_batch
+
+LEDGER_SCHEMA = (T.StructType().add("source", "string").add("path", "string")
+                 .add("records", "long").add("corrupt", "long"))
+
 
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("batch", T.IntegerType()),
-    T.StructField("attempt", T.StringType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("landed_at", T.TimestampType()),
-    T.StructField("records", T.LongType()),
-    T.StructField("corrupt", T.LongType()),
-])
+def ledger(spark: SparkSession, root: str) -> DataFrame:
+    """One row per staged path, with its good records and corrupt units."""
+    return read_batches(spark, root.rstrip("/"), "ledger", LEDGER_SCHEMA)
 
 
-def _ledger(spark, root: str) -> DataFrame:
-    return read_log(spark, f"{root.rstrip('/')}/ledger", LEDGER_SCHEMA)
+def landed_within(oldest: int, days: int) -> Column:
+    """Landed in the ``days`` from ``oldest`` (microseconds since 1970) on."""
+    end = oldest + days * 86_400_000_000
+    return ((F.col("landed_at") >= F.timestamp_micros(F.lit(oldest)))
+            & (F.col("landed_at") < F.timestamp_micros(F.lit(end))))
 
 
-def stage_next_batch(landing: DataFrame, root: str, batch_objects: int = 10_000) -> bool:
+def stage_next_batch(landing: DataFrame, root: str, days: int = 30, schema: T.StructType | None = None) -> bool:
     """Stage the next batch of unstaged objects; False when nothing is pending."""
     spark = landing.sparkSession
-    root = root.rstrip("/")
-    ledger = _ledger(spark, root)
-    done_batches = ledger.agg(F.max("batch")).first()[0]
-    k = 0 if done_batches is None else done_batches + 1
-    objs = L.data_objects(landing)
-    pending = objs.select("path", "landed_at", "file_id").join(ledger.select("path"), "path", "left_anti")
-    batch_ids = pending.orderBy("landed_at", "path").limit(batch_objects).select("file_id")
-    if batch_ids.limit(1).count() == 0:
+    staged = ledger(spark, root)
+    objects = landing.where(~L.is_sidecar(F.col("path")))
+    pending = objects.select("path", "landed_at").join(staged, "path", "left_anti")
+    oldest = pending.agg(F.min(F.unix_micros("landed_at"))).first()[0]
+    if oldest is None:
         return False
-    batch = objs.join(batch_ids, "file_id", "left_semi")
-    attempt = "a" + uuid.uuid4().hex
-    unit_rows = L.units(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        scanned = L.scan_units(unit_rows)
-        good = normalize_columns(scanned.where(F.col(L.CORRUPT).isNull()).drop(L.CORRUPT))
-        good.write.options(**NO_MARKER).mode("errorifexists").parquet(
-            f"{root}/staged/batch={k}/attempt={attempt}")
-        L.corrupt_quarantine(unit_rows).write.options(**NO_MARKER).mode("errorifexists").parquet(
-            f"{root}/quarantine/batch={k}/attempt={attempt}")
-        per_path = unit_rows.groupBy("path").agg(
-            F.sum(F.coalesce(F.array_size("records"), F.lit(0))).cast("bigint").alias("records"),
-            F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("corrupt"))
-        rows = (batch.select("source", "path", "landed_at")
-                .join(per_path, "path", "left")
-                .select(F.lit(k).cast("int").alias("batch"), F.lit(attempt).alias("attempt"),
-                        "source", "path", "landed_at",
-                        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-                        F.coalesce("corrupt", F.lit(0)).cast("bigint").alias("corrupt")))
-        rows.write.options(**NO_MARKER).mode("append").parquet(f"{root}/ledger")
-    finally:
-        unit_rows.unpersist()
+    last = staged.agg(F.max(F.col("batch").cast("int"))).first()[0]
+    batch = 0 if last is None else last + 1
+    landed = landed_within(oldest, days)
+    chosen = objects.where(landed).join(staged.select("path"), "path", "left_anti")
+    unit_rows = parsed_units(chosen, schema)
+    per_path = unit_rows.groupBy("path").agg(
+        F.sum(F.coalesce(F.array_size("records"), F.lit(0))).alias("records"),
+        F.count_if(F.col("reason").isNotNull()).alias("corrupt"))
+    paths = objects.where(landed).select("source", "path").distinct().join(staged.select("path"), "path", "left_anti")
+    write_batch({
+        "staged": good_records(unit_rows, schema),
+        "quarantine": L.corrupt_quarantine(unit_rows),
+        "ledger": paths.join(per_path, "path", "left").select(
+            "source", "path", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("records", "corrupt")]),
+    }, root.rstrip("/"), batch)
     return True
 
 
-def landing_stage_resume(landing: DataFrame, root: str, batch_objects: int = 10_000,
-                         max_batches: int | None = None) -> DataFrame:
+def landing_stage_resume(landing: DataFrame, root: str, days: int = 30, max_batches: int | None = None,
+                         schema: T.StructType | None = None) -> DataFrame:
     """Stage pending objects batch by batch (up to ``max_batches``) and return the ledger.
 
     The result has one row per staged path: source, path, records, corrupt.
     """
     done = 0
-    while max_batches is None or done < max_batches:
-        if not stage_next_batch(landing, root, batch_objects):
-            break
+    while (max_batches is None or done < max_batches) and stage_next_batch(landing, root, days, schema):
         done += 1
-    return _ledger(landing.sparkSession, root).select("source", "path", "records", "corrupt")
-
-
-def staged_records(spark, root: str) -> DataFrame:
-    """Every record staged so far: the committed attempt of each batch, with its batch number."""
-    root = root.rstrip("/")
-    committed = [(r["batch"], r["attempt"]) for r in
-                 _ledger(spark, root).select("batch", "attempt").distinct().collect()]
-    if not committed:
-        return spark.createDataFrame([], "batch int")
-    folders = [f"{root}/staged/batch={b}/attempt={a}" for b, a in committed]
-    return (spark.read.option("basePath", f"{root}/staged").parquet(*folders).drop("attempt"))
+    return ledger(landing.sparkSession, root).drop("batch")
+
+
+def staged_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every record staged so far, with its batch number."""
+    return read_batches(spark, root.rstrip("/"), "staged")

@@ -2,35 +2,33 @@
 
 Output layout under a root folder (any Hadoop URI)::
 
-    staging/<source>/<run_id>/                 good records, Parquet, no success marker
-    quarantine/<source>/<run_id>/              corrupt units with path, line, reason
-    reports/<source>/<run_id>/<name>/          quality report, rule results, verdicts
-    run_log/                                   one row per batch folder and run
-
-A run takes any set of sources and costs the same number of jobs for one
-source as for all of them: the landing objects are parsed once (persisted,
-so a lost executor only recomputes its own partitions), and every output
-is one job over all sources whose result is split into per-source folders
-(``write_split``).  Reports are grouped aggregates keyed by source, so a
-source holding a third of the records is combined map-side like any other.
-A run id is used once: a run whose staging folder or log rows exist fails
-before writing anything.  Rule failures never block staging.
+    staging/<source>/<run_id>/    good records, Parquet, no success marker
+    quarantine/                   corrupt units with path, line and reason
+    run_log/                      one row per batch folder and run
+    quality_report/  rule_results/  rule_verdicts/
+
+All but the staged records are tables over all sources and runs, read with ``output``.
+
+A run takes any set of sources. Their landing objects are parsed once into a written
+table, so a lost executor costs no second parse, and every output is written straight to
+its place from there. Reports are grouped aggregates keyed by source, so a source holding
+a third of the records is combined map-side like any other. A run id is used once: a run
+whose staging folder or log rows exist fails before writing anything. Rule failures never
+block staging.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import profile
 from tidemark.operators import rules as R
 from tidemark.operators.normalize import normalize_columns
+from tidemark.session import fresh_folder
 from tidemark.sources import landing as L
-from tidemark.sources.files import append_log, path_exists, read_log, write_split
+from tidemark.sources.files import path_exists, read_batches, stage_parquet, write_batch
 
 RUN_LOG_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
@@ -50,43 +48,31 @@ QUALITY_RESULT = ("source string, run_id string, record_count bigint, corrupt_co
                   "leaves bigint, rules_passed bigint, rules_failed bigint, rules_skipped bigint, "
                   "rules_rejected bigint")
 
-REPORTS = ("quality_report", "rule_results", "rule_verdicts")
-
-
-def paths(root: str, source: str, run_id: str) -> dict[str, str]:
-    root = root.rstrip("/")
-    return {
-        "staging": f"{root}/staging/{source}/{run_id}",
-        "quarantine": f"{root}/quarantine/{source}/{run_id}",
-        "reports": f"{root}/reports/{source}/{run_id}",
-        "run_log": f"{root}/run_log",
-        "work": f"{root}/_work/{run_id}/{uuid.uuid4().hex}",
-    }
+def staging_folder(root: str, source: str, run_id: str) -> str:
+    return f"{root.rstrip('/')}/staging/{source}/{run_id}"
 
 
-def run_log(spark: SparkSession, root: str) -> DataFrame:
-    return read_log(spark, f"{root.rstrip('/')}/run_log", RUN_LOG_SCHEMA)
+def output(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One of the tables above over all sources and runs; only the run log can be read before any run."""
+    schema = RUN_LOG_SCHEMA if name == "run_log" else None
+    return read_batches(spark, root.rstrip("/"), name, schema).drop("batch")
 
 
 def _check_unused(spark: SparkSession, root: str, sources: list[str], run_id: str) -> None:
     """Fail when the run id already staged or logged any of ``sources``."""
-    for s in sources:
-        if path_exists(spark, paths(root, s, run_id)["staging"]):
-            raise ValueError(f"run id {run_id!r} was already used for source {s!r}")
-    logged = (run_log(spark, root).where(F.col("run_id") == run_id)
-              .where(F.col("source").isin(sources)).limit(1).count())
-    if logged:
+    logged = output(spark, root, "run_log").where((F.col("run_id") == run_id) & F.col("source").isin(sources))
+    if any(path_exists(spark, staging_folder(root, s, run_id)) for s in sources) or not logged.isEmpty():
         raise ValueError(f"run id {run_id!r} was already used")
 
 
 def landing_sources(landing: DataFrame) -> list[str]:
-    """Source folders present in the landing zone (the paths' second segment)."""
-    seg = L.path_segment(F.col("path"), 2)
-    return [r[0] for r in landing.select(seg.alias("s")).distinct().orderBy("s").collect()]
+    """Source folders present in the landing zone."""
+    return [r[0] for r in landing.select("source").distinct().orderBy("source").collect()]
 
 
-def _in_sources(landing: DataFrame, sources: list[str]) -> DataFrame:
-    return landing.where(L.path_segment(F.col("path"), 2).isin(sources))
+def in_sources(landing: DataFrame, sources: list[str]) -> DataFrame:
+    """The objects of ``sources``; the scan skips all others."""
+    return landing.where(F.col("source").isin(sources))
 
 
 def _log_rows(scope: DataFrame, unit_rows: DataFrame, run_id: str, app_id: str) -> DataFrame:
@@ -107,78 +93,69 @@ def metadata_update(landing: DataFrame, source: str, run_id: str, root: str) ->
     log rows of this source and run.
     """
     spark = landing.sparkSession
-    log_path = f"{root.rstrip('/')}/run_log"
 
     def mine() -> DataFrame:
-        return read_log(spark, log_path, RUN_LOG_SCHEMA).where(
-            (F.col("source") == source) & (F.col("run_id") == run_id))
+        return output(spark, root, "run_log").where((F.col("source") == source) & (F.col("run_id") == run_id))
 
-    if mine().limit(1).count() == 0:
-        scope = _in_sources(landing, [source])
-        append_log(_log_rows(scope, L.units(scope), run_id, spark.sparkContext.applicationId),
-                   log_path)
+    if mine().isEmpty():
+        scope = in_sources(landing, [source])
+        rows = _log_rows(scope, L.units(scope), run_id, spark.sparkContext.applicationId)
+        write_batch({"run_log": rows}, root.rstrip("/"))
     return mine()
 
 
-def _stage(landing: DataFrame, sources: list[str], run_id: str, root: str,
-           unit_rows: DataFrame) -> DataFrame:
-    """Stage, quarantine and log ``sources`` from parsed units; one row per source."""
+def parsed_units(landing: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+    """The landing objects' units, parsed once and written by source; hot sources get more files."""
     spark = landing.sparkSession
-    scope = _in_sources(landing, sources)
-    work = paths(root, "_", run_id)["work"]
-    good = normalize_columns(L.scan_units(unit_rows).where(F.col(L.CORRUPT).isNull()).drop(L.CORRUPT))
-    obs = Observation("staged")
-    write_split(good.observe(obs, F.count(F.lit(1)).alias("rows")), "_SOURCE", f"{work}/staging",
-                lambda s: paths(root, s, run_id)["staging"], sources)
-    write_split(L.corrupt_quarantine(unit_rows), "source", f"{work}/quarantine",
-                lambda s: paths(root, s, run_id)["quarantine"], sources)
-    append_log(_log_rows(scope, unit_rows, run_id, spark.sparkContext.applicationId),
-               f"{root.rstrip('/')}/run_log")
-    logged = (run_log(spark, root).where(F.col("run_id") == run_id).where(F.col("source").isin(sources))
-              .groupBy("source").agg(F.sum("record_count").alias("record_count"),
-                                     F.sum("corrupt_count").alias("corrupt_count"),
-                                     F.count(F.lit(1)).alias("folders")))
-    # Distinct data paths (keeping only first copies does not change their number).
-    files = (scope.where(~L.is_sidecar(F.col("path")))
-             .groupBy(L.path_segment(F.col("path"), 2).alias("source"))
-             .agg(F.count_distinct("path").alias("files_read")))
-    wanted = spark.createDataFrame([(s,) for s in sources], "source string")
-    out = (wanted.join(logged, "source", "left").join(files, "source", "left")
-           .select("source", F.lit(run_id).alias("run_id"),
-                   F.coalesce("record_count", F.lit(0)).cast("bigint").alias("record_count"),
-                   F.coalesce("corrupt_count", F.lit(0)).cast("bigint").alias("corrupt_count"),
-                   F.coalesce("files_read", F.lit(0)).cast("bigint").alias("files_read"),
-                   F.coalesce("folders", F.lit(0)).cast("bigint").alias("folders"))
-           .orderBy("source"))
-    rows = out.collect()
-    staged = obs.get["rows"]
-    if sum(r["record_count"] for r in rows) != staged:
-        raise RuntimeError(f"staged {staged} records but the run log counts "
-                           f"{sum(r['record_count'] for r in rows)}")
-    return spark.createDataFrame(rows, STAGE_RESULT)
+    folder = fresh_folder(spark, "units")
+    units = L.units(landing, schema)
+    units.hint("rebalance", "source").write.partitionBy("source").parquet(folder)
+    return spark.read.schema(units.schema).parquet(folder).select(units.columns)
 
 
-def _parsed_units(landing: DataFrame, sources: list[str]) -> DataFrame:
-    return L.units(_in_sources(landing, sources)).persist(StorageLevel.MEMORY_AND_DISK)
+def good_records(unit_rows: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+    """The normalized records of all units that are not corrupt."""
+    return normalize_columns(L.scan_units(unit_rows.where(F.col("reason").isNull()), schema).drop(L.CORRUPT))
 
 
-def stage_sources(landing: DataFrame, sources: list[str], run_id: str, root: str) -> DataFrame:
-    """Stage every source of ``sources`` with one parse; one result row per source.
+def stage_sources(landing: DataFrame, sources: list[str], run_id: str, root: str,
+                  schema: T.StructType | None = None) -> DataFrame:
+    """Stage, quarantine and log every source of ``sources`` with one parse; one row per source.
 
+    ``schema`` describes the landed records, company records by default.
     Columns: source, run_id, record_count, corrupt_count, files_read, folders.
     """
     spark = landing.sparkSession
     _check_unused(spark, root, sources, run_id)
-    unit_rows = _parsed_units(landing, sources)
-    try:
-        return _stage(landing, sources, run_id, root, unit_rows)
-    finally:
-        unit_rows.unpersist()
+    scope = in_sources(landing, sources)
+    unit_rows = parsed_units(scope, schema)
+    for source in sources:
+        stage_parquet(good_records(unit_rows.where(F.col("source") == source), schema),
+                      staging_folder(root, source, run_id))
+    write_batch({
+        "quarantine": L.corrupt_quarantine(unit_rows).withColumn("run_id", F.lit(run_id)),
+        "run_log": _log_rows(scope, unit_rows, run_id, spark.sparkContext.applicationId),
+    }, root.rstrip("/"))
+    logged = (output(spark, root, "run_log").where((F.col("run_id") == run_id) & F.col("source").isin(sources))
+              .groupBy("source").agg(F.sum("record_count").alias("record_count"),
+                                     F.sum("corrupt_count").alias("corrupt_count"),
+                                     F.count(F.lit(1)).alias("folders")))
+    # Distinct data paths (keeping only first copies does not change their number).
+    files = (scope.where(~L.is_sidecar(F.col("path"))).groupBy("source")
+             .agg(F.count_distinct("path").alias("files_read")))
+    wanted = spark.createDataFrame([(s,) for s in sources], "source string")
+    rows = (wanted.join(logged, "source", "left").join(files, "source", "left")
+            .select("source", F.lit(run_id).alias("run_id"),
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                      for c in ("record_count", "corrupt_count", "files_read", "folders")])
+            .orderBy("source").collect())
+    return spark.createDataFrame(rows, STAGE_RESULT)
 
 
-def landing_stage(landing: DataFrame, source: str, run_id: str, root: str) -> DataFrame:
+def landing_stage(landing: DataFrame, source: str, run_id: str, root: str,
+                  schema: T.StructType | None = None) -> DataFrame:
     """Stage one source: parse, quarantine corrupt units, normalize, write Parquet, log."""
-    return stage_sources(landing, [source], run_id, root)
+    return stage_sources(landing, [source], run_id, root, schema)
 
 
 def _reports(spark: SparkSession, rules: list[R.Rule], sources: list[str], run_id: str,
@@ -187,8 +164,8 @@ def _reports(spark: SparkSession, rules: list[R.Rule], sources: list[str], run_i
 
     Returns per source the leaf count and the verdict counts.
     """
-    work = paths(root, "_", run_id)["work"]
-    staged = spark.read.parquet(*[paths(root, s, run_id)["staging"] for s in sources])
+    staged = spark.read.parquet(*[staging_folder(root, s, run_id) for s in sources])
+    run = F.lit(run_id).alias("run_id")
     wanted = spark.createDataFrame([(s,) for s in sources], "source string")
 
     # One grouped profile; a source without records gets the empty-table report.
@@ -212,17 +189,14 @@ def _reports(spark: SparkSession, rules: list[R.Rule], sources: list[str], run_i
         [(s, r.rule_pos, r.rule_name, r.field_pattern, r.valid) for s in sources for r in scoped[s]],
         "source string, rule_pos int, rule_name string, field_pattern string, valid boolean")
 
-    for name, df in (("quality_report", report), ("rule_results", results)):
-        write_split(df, "source", f"{work}/{name}",
-                    lambda s, n=name: f"{paths(root, s, run_id)['reports']}/{n}", sources)
-    results_back = spark.read.parquet(*[f"{paths(root, s, run_id)['reports']}/rule_results"
-                                        for s in sources])
-    verdicts = R.verdicts(results_back, meta, ["source"])
-    write_split(verdicts, "source", f"{work}/rule_verdicts",
-                lambda s: f"{paths(root, s, run_id)['reports']}/rule_verdicts", sources)
-    written = spark.read.parquet(*[f"{paths(root, s, run_id)['reports']}/rule_verdicts"
-                                   for s in sources])
-    counts = written.groupBy("source").agg(*[
+    def written(name: str) -> DataFrame:
+        return output(spark, root, name).where((F.col("run_id") == run_id) & F.col("source").isin(sources))
+
+    write_batch({"quality_report": report.select("*", run), "rule_results": results.select("*", run)},
+                root.rstrip("/"))
+    write_batch({"rule_verdicts": R.verdicts(written("rule_results"), meta, ["source"]).select("*", run)},
+                root.rstrip("/"))
+    counts = written("rule_verdicts").groupBy("source").agg(*[
         F.count_if(F.col("verdict") == v).cast("bigint").alias(c)
         for c, v in (("rules_passed", "Passed"), ("rules_failed", "Failed"),
                      ("rules_skipped", "Skipped"), ("rules_rejected", "Rejected"))])
@@ -233,7 +207,7 @@ def _reports(spark: SparkSession, rules: list[R.Rule], sources: list[str], run_i
 
 
 def quality_runs(landing: DataFrame, rule_file: DataFrame, sources: list[str], run_id: str,
-                 root: str, min_rate: float = 1.0) -> DataFrame:
+                 root: str, min_rate: float = 1.0, schema: T.StructType | None = None) -> DataFrame:
     """Stage ``sources`` and write each one's report, scoped rule results and verdicts.
 
     Rules are validated before any data is read.  The staged records are
@@ -242,12 +216,7 @@ def quality_runs(landing: DataFrame, rule_file: DataFrame, sources: list[str], r
     """
     spark = landing.sparkSession
     rules = R.load_rules(rule_file)
-    _check_unused(spark, root, sources, run_id)
-    unit_rows = _parsed_units(landing, sources)
-    try:
-        staged = _stage(landing, sources, run_id, root, unit_rows)
-    finally:
-        unit_rows.unpersist()
+    staged = stage_sources(landing, sources, run_id, root, schema)
     q = _reports(spark, rules, sources, run_id, root, min_rate)
     rows = (staged.join(q, "source")
             .select("source", "run_id", "record_count", "corrupt_count", "leaves", "rules_passed",
@@ -257,12 +226,12 @@ def quality_runs(landing: DataFrame, rule_file: DataFrame, sources: list[str], r
 
 
 def quality_run(landing: DataFrame, rule_file: DataFrame, source: str, run_id: str, root: str,
-                min_rate: float = 1.0) -> DataFrame:
+                min_rate: float = 1.0, schema: T.StructType | None = None) -> DataFrame:
     """The quality run of one landing source."""
-    return quality_runs(landing, rule_file, [source], run_id, root, min_rate)
+    return quality_runs(landing, rule_file, [source], run_id, root, min_rate, schema)
 
 
 def quality_run_all_sources(landing: DataFrame, rule_file: DataFrame, run_id: str, root: str,
-                            min_rate: float = 1.0) -> DataFrame:
+                            min_rate: float = 1.0, schema: T.StructType | None = None) -> DataFrame:
     """The quality run of every source folder of the landing zone, parsing it once."""
-    return quality_runs(landing, rule_file, landing_sources(landing), run_id, root, min_rate)
+    return quality_runs(landing, rule_file, landing_sources(landing), run_id, root, min_rate, schema)

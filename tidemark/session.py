@@ -20,22 +20,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """A freshly read table spread round-robin over all cores if it is read in fewer pieces.
-
-    Work that happens where rows are read (parsing stored objects) runs on as
-    many tasks as the scan has splits; a table written as a few large row
-    groups would otherwise be parsed on a few cores.  A table read in at least
-    as many splits as there are cores, the case at scale, is returned as it
-    is, so no shuffle is added there.  ``df`` must be a scan without a shuffle
-    (counting its splits then starts no job).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up only for local sessions."""
     sc = spark.sparkContext

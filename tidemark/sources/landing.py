@@ -62,7 +62,8 @@ def first_copies(landing: DataFrame) -> DataFrame:
 
     Only paths stored more than once are looked at: one aggregate over the
     object metadata (path, landed_at, file_id) finds the ids of their later
-    copies, which an anti join removes; Spark picks the join by their size.
+    copies, which an anti join removes.  The objects are dealt out by id first, so
+    their texts are parsed on all cores however few files hold the landing table.
     """
     ranked = (landing.select("path", "landed_at", "file_id")
               .groupBy("path")
@@ -72,7 +73,7 @@ def first_copies(landing: DataFrame) -> DataFrame:
     later = (landing.select("path", "file_id").join(ranked, "path")
              .where(F.col("file_id") != F.col("first.file_id"))
              .select("file_id"))
-    return landing.join(later, "file_id", "left_anti")
+    return landing.repartition("file_id").join(later, "file_id", "left_anti")
 
 
 def data_objects(landing: DataFrame, source: str | None = None) -> DataFrame:
