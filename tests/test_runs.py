@@ -216,3 +216,13 @@ def test_quality_run_works_from_a_folder_of_files(spark, workdir):
     assert (run.record_count, run.corrupt_count, run.rules_passed, run.rules_rejected) == (2, 2, 1, 1)
     log = staging.output(spark, f"{workdir}/out", "run_log").first()
     assert (log.folder, log.declared_count, log.matches) == ("landing/s01/2025-01-02/lot00", 3, False)
+
+
+def test_streaming_jobs_read_the_table_itself(spark, small):
+    got = [tuple(r) for r in jobs.streaming_quality_report(spark, small).collect()]
+    want = [tuple(r) for r in jobs.quality_report(spark, small).collect()]
+    assert as_bag(got) == as_bag(want), diff(got, want)
+    got = [tuple(r) for r in jobs.streaming_rule_validity(spark, small).collect()]
+    want = [(r.rule_pos, r.column_name, r.total_count, r.valid_count, r.validity_rate, r.passed)
+            for job in (jobs.rule_content_validity, jobs.rule_date_validity) for r in job(spark, small).collect()]
+    assert as_bag(got) == as_bag(want), diff(got, want)
