@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import utc_date
-from tidemark.operators import profile, shape, stats
+from tidemark.operators import discovery, profile, shape, stats
 from tidemark.operators import rules as R
 from tidemark.operators.normalize import column_name_map as _column_name_map
 from tidemark.operators.normalize import normalize_columns
@@ -24,7 +24,7 @@ from tidemark.operators.normalize import schema_catalog as _schema_catalog
 from tidemark.plans import incremental, resume, staging
 from tidemark.session import fresh_folder, table
 from tidemark.sources.files import stage_parquet
-from tidemark.sources import inference, landing
+from tidemark.sources import inference, landing, unread
 from tidemark.streaming import quality as squality
 from tidemark.streaming import replay
 
@@ -178,6 +178,11 @@ def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return stats.source_freshness(table(spark, folder, RECORDS))
 
 
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each column determines each other one, and how many records break that."""
+    return discovery.column_dependencies(table(spark, folder, RECORDS))
+
+
 # -- shape ---------------------------------------------------------------------
 
 
@@ -246,6 +251,11 @@ def rule_results_by_day(spark: SparkSession, folder: str) -> DataFrame:
                                        utc_date(F.col("_LANDED_AT")))
 
 
+def suggest_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Ready content rules for the text columns whose values nearly all share one written shape."""
+    return discovery.suggest_rules(records(spark, folder))
+
+
 def rule_failing_values(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most frequent failing values of each content rule and text column."""
     return R.rule_failing_values(records(spark, folder), _rules(spark, folder), k=20)
@@ -276,6 +286,11 @@ def quarantine_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     return landing.quarantine_by_reason(landing.units(_landing(spark, folder)))
 
 
+def unread_text_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing units whose text goes on after the part that is read, with the records lost there."""
+    return unread.unread_text_report(landing.units(_landing(spark, folder)))
+
+
 def metadata_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every batch folder's metadata sidecar as one typed row."""
     return landing.metadata_scan(_landing(spark, folder))
