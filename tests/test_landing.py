@@ -154,6 +154,16 @@ def test_inferred_types_follow_the_json_reader(spark, workdir):
     assert got == expected
 
 
+def test_records_with_repeated_keys_count_in_inference(spark):
+    # made-up records: each kind of unit holds a key that only a record with a repeated key has
+    rows = [("landing/s01/2025-03-01/a/x.jsonl", 0, '{"k": 1, "k": 2, "line": "x"}\n{"k": 3}'),
+            ("landing/s01/2025-03-01/a/y.json", 0, '[{"k": 1}, {"k": 1, "k": 2, "sub": {"n": true, "n": false}}]')]
+    setting = spark.conf.get("spark.sql.variant.allowDuplicateKeys")
+    got = {r.column: r.inferred_type for r in inference.infer_json_schema(landing_frame(spark, rows)).collect()}
+    assert got == {"k": "bigint", "line": "string", "sub": "struct<n:boolean>"}
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == setting
+
+
 def test_schema_drift_between_folders(spark):
     # Made-up batch folders for the test: a key added, one removed, one retyped.
     rows = [

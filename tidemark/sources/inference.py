@@ -18,7 +18,10 @@ occurrences are read as an ordinary double first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.sources import landing as L
@@ -33,8 +36,25 @@ def _finite(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(once, _NON_FINITE, "$10.5$2"), _FRACTION, "$1e0")
 
 
+@contextmanager
+def _repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """Variants parsed in plans built inside keep an object's last value of a repeated key."""
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def record_variants(unit_rows: DataFrame, *keep: str) -> DataFrame:
     """One VARIANT per JSON object of every unit that is valid JSON (type misfits included)."""
+    with _repeated_keys(unit_rows.sparkSession):
+        return _record_variants(unit_rows, *keep)
+
+
+def _record_variants(unit_rows: DataFrame, *keep: str) -> DataFrame:
     u = unit_rows.where(F.coalesce(F.col("reason"), F.lit("")) != "malformed")
     text = _finite(F.regexp_replace(F.col("text"), "^﻿", ""))
     first = F.regexp_extract(text, "^[ \\t\\r\\n]*(.)", 1)
