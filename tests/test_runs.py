@@ -138,15 +138,15 @@ def test_incremental_merge_is_order_free(spark, sf001, workdir):
 
 def test_streaming_report_and_rules_equal_batch(spark, sf001, workdir):
     table = spark.read.parquet(f"{sf001}/company_records.parquet")
-    schema = replay.write_replay(table, f"{workdir}/replay", "_landed_at", 6)
-    stream = normalize_columns(replay.replay_stream(spark, f"{workdir}/replay", schema, files_per_batch=2))
-    got = [tuple(r) for r in squality.streaming_quality_report(
-        stream, f"{workdir}/out", f"{workdir}/chk").collect()]
+    report = replay.replay(table, "_landed_at", 3, f"{workdir}/replay", lambda stream: squality.streaming_quality_report(
+        normalize_columns(stream), f"{workdir}/out", f"{workdir}/chk"))
+    got = [tuple(r) for r in report.collect()]
     want = [tuple(r) for r in profile.quality_report(normalize_columns(table)).collect()]
     assert as_bag(got) == as_bag(want), diff(got, want)
 
     rules = R.load_rules(spark.read.parquet(f"{sf001}/quality_rules.parquet"))
-    stream = normalize_columns(replay.replay_stream(spark, f"{workdir}/replay", schema, files_per_batch=1))
+    files = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(f"{workdir}/replay")
+    stream = normalize_columns(files)
     got = [tuple(r) for r in squality.streaming_rule_validity(
         stream, rules, f"{workdir}/rout", f"{workdir}/rchk").collect()]
     batch = R.check_counts(normalize_columns(table), R.content_checks(rules, stream.schema))
@@ -155,6 +155,16 @@ def test_streaming_report_and_rules_equal_batch(spark, sf001, workdir):
     assert as_bag(got) == as_bag(want), diff(got, want)
 
 
+def test_time_ranges_hold_every_row_in_order(spark):
+    times = [None, 5, 5, 5, 5, 1, 9, 7, None, 3]
+    df = spark.createDataFrame([(t,) for t in times], "s long").select(F.timestamp_seconds("s").alias("t"), "s")
+    parts = [[r.s for r in part.collect()] for part in replay.time_ranges(df, "t", 4)]
+    seen = [sorted(s for s in part if s is not None) for part in parts]
+    assert sum(seen, []) == sorted(t for t in times if t is not None)
+    assert parts[0].count(None) == 2 and len(parts) > 1
+    assert [part.count() for part in replay.time_ranges(df.limit(0), "t", 4)] == [0]
+
+
 def test_streaming_daily_counts_keep_every_row(spark, sf001, workdir):
     got = [tuple(r) for r in jobs.streaming_daily_update_counts(spark, sf001).collect()]
     t = spark.read.parquet(f"{sf001}/company_records.parquet").where("date_mise_a_jour IS NOT NULL")

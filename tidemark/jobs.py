@@ -368,13 +368,12 @@ def incremental_profile_merge(spark: SparkSession, folder: str) -> DataFrame:
                                                  "_LANDED_AT")
 
 
-def _replayed(spark: SparkSession, folder: str, purpose: str) -> tuple[DataFrame, str]:
-    """The records replayed as a stream in landing order, and a work folder for the job."""
-    work = fresh_folder(spark, purpose)
-    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    schema = replay.write_replay(table(spark, folder, RECORDS), f"{work}/replay", "_landed_at", files)
-    stream = replay.replay_stream(spark, f"{work}/replay", schema, files_per_batch=max(1, files // 4))
-    return stream, work
+def _daily_counts(spark: SparkSession, folder: str, watermark_days: int) -> DataFrame:
+    """Daily update counts of the records, streamed in landing order."""
+    work = fresh_folder(spark, "stream_daily")
+    return replay.replay(
+        table(spark, folder, RECORDS), "_landed_at", 4, f"{work}/replay",
+        lambda stream: squality.daily_update_counts(stream, f"{work}/out", f"{work}/chk", watermark_days))
 
 
 def _streamed(spark: SparkSession, folder: str, purpose: str) -> tuple[DataFrame, str]:
@@ -400,14 +399,12 @@ def streaming_rule_validity(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_daily_update_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Daily update counts with a 150-day allowance, longer than any delay: nothing is dropped."""
-    stream, work = _replayed(spark, folder, "stream_daily")
-    return squality.daily_update_counts(stream, f"{work}/out", f"{work}/chk", watermark_days=150)
+    return _daily_counts(spark, folder, watermark_days=150)
 
 
 def streaming_daily_counts_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Daily update counts with a two-day watermark: records later than that are dropped."""
-    stream, work = _replayed(spark, folder, "stream_daily_wm")
-    return squality.daily_update_counts(stream, f"{work}/out", f"{work}/chk", watermark_days=2)
+    return _daily_counts(spark, folder, watermark_days=2)
 
 
 # -- scans, renames and previews --------------------------------------------------
