@@ -63,28 +63,16 @@ def test_conversations_read_back(spark):
     assert conversations.formatting_digests(conversations.formatted_turns(table.limit(0))).count() == 0
 
 
-def repeated_passages(texts: list[str | None], least: int) -> list[str]:
-    """A plain model: every run of whole units with enough words, first place wins."""
+def without_repeated_passages(texts: list[str | None], least: int) -> list[str]:
+    """A plain model: every run of ``least`` words is compared, and the first place wins."""
     seen, out = {}, []
     for row, text in enumerate(texts):
-        text, units, run = text or "", [], []
-        found = [m.span() for m in re.finditer(r"[^\x20\x09-\x0D]+", text)]
-        for k, (start, end) in enumerate(found):
-            run.append(start)
-            if k + 1 == len(found) or "\n" in text[end : found[k + 1][0]] or text[end - 1] in ".!?":
-                units.append((run[0], end, len(run)))
-                run = []
-        cut = set()
-        for k in range(len(units)):
-            last, words = k, 0
-            while last < len(units) and words < least:
-                words, last = words + units[last][2], last + 1
-            if words >= least:
-                key = tuple(text[a:b] for a, b, _ in units[k:last])
-                first = seen.setdefault(key, (row, k, last))
-                if first != (row, k, last):
-                    cut |= set(range(max(k, first[2]) if first[0] == row else k, last))
-        out.append([text[a:b] for k, (a, b, _) in enumerate(units) if k not in cut])
+        words, cut = re.findall(r"[^\x20\x09-\x0D]+", text or ""), set()
+        for k in range(len(words) - least + 1):
+            first = seen.setdefault(tuple(words[k : k + least]), (row, k))
+            if first != (row, k):
+                cut |= set(range(max(k, first[1] + least) if first[0] == row else k, k + least))
+        out.append(" ".join(word for k, word in enumerate(words) if k not in cut))
     return out
 
 
@@ -93,9 +81,13 @@ def test_passages_are_cut_like_in_a_plain_model(spark):
     draw = random.Random(2)
     texts = [*ODD, *[draw.choice([" ", "\n"]).join(
         itertools.chain.from_iterable(sentences[s : s + 8] for s in draw.choices(range(24), k=3))) for _ in range(40)]]
+    # passages that start and end anywhere, without sentences, and words that go round
+    long = prose(50, 400)
+    texts += [" ".join([*prose(60 + i, 9), *long[s : s + draw.randint(15, 60)], *prose(90 + i, 9)])
+              for i, s in enumerate(draw.choices(range(340), k=30))]
+    texts += [" ".join(["x", "y", "z"] * n) for n in (7, 8, 30)]
     got = line_dedup.without_repeats(docs(spark, texts), min_words=20).orderBy("doc_id").collect()
-    want = repeated_passages(texts, 20)
-    assert [" ".join((r.text or "").split()) for r in got] == [" ".join(" ".join(units).split()) for units in want]
+    assert [" ".join(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in got] == without_repeated_passages(texts, 20)
     assert got[0].text is None and got[1].score == "own" and max(r.n_cuts for r in got) > 0
     assert line_dedup.without_repeats(docs(spark, texts).limit(0)).count() == 0
 

@@ -100,12 +100,13 @@ def blocks(texts: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES) -> Itera
 
 
 class SpanHasher:
-    """64-bit hashes of any byte spans of a block, equal for equal bytes."""
+    """64-bit hashes of any spans of a block's bytes, or of a row of hashes; equal for equal content."""
 
     def __init__(self, data: np.ndarray) -> None:
         self._powers = _POWERS.upto(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * self._powers.up[: len(data)], out=self._sums[1:])
+        values = _BYTE_VALUES[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * self._powers.up[: len(data)], out=self._sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._powers.down[starts] + (ends - starts).astype(np.uint64))
