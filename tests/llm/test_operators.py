@@ -92,6 +92,14 @@ def test_passages_are_cut_like_in_a_plain_model(spark):
     assert line_dedup.without_repeats(docs(spark, texts).limit(0)).count() == 0
 
 
+def test_an_exact_copy_is_emptied_to_its_last_sentence(spark):
+    text = " ".join(" ".join(prose(i, words)) + "." for i, words in enumerate([20, 20, 10]))
+    table = docs(spark, [text, "Other words.", text])
+    got = line_dedup.without_repeats(table).orderBy("doc_id").collect()
+    assert [(r.text, r.n_cuts) for r in got] == [(text, 0), ("Other words.", 0), ("", 1)]
+    assert line_dedup.without_repeats(table, drop_emptied=True).count() == 2
+
+
 def test_near_duplicates_match_all_pairs(spark):
     base, draw = prose(1, 120), random.Random(4)
     texts = [*ODD, " ".join(base).upper()]
