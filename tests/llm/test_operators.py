@@ -11,10 +11,12 @@ import itertools
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
 import tiktoken
+import tokenizers
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
@@ -166,6 +168,15 @@ def test_packing_is_gapless_and_tight(spark):
     assert packing.pack_documents(docs(spark, texts).limit(0), path).count() == 0
 
 
+def test_packed_ids_equal_those_of_tokenizers(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = tokenizers.Tokenizer.from_file(path)
+    texts = [*ODD, "a <|endoftext|> b<|endoftext|>", "<|endoftext|", *[" ".join(prose(i, 30)) for i in range(20)]]
+    got = packing.token_pieces(docs(spark, texts), path, capacity=1 << 20).orderBy("doc_id").collect()
+    ids = [[*library.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
+    assert [(r.length, r.ids_crc32) for r in got] == [(len(x), zlib.crc32(np.array(x, "<u4").tobytes())) for x in ids]
+
+
 def test_personal_data_keeps_strict_spans_and_adds_others(spark, sf001):
     # these tables hold credentials in one writing only, so the field can learn just that one
     root = sf001.rsplit("/", 1)[0] + "/sf0.1"

@@ -42,14 +42,16 @@ def _tokenizer(path: str) -> tiktoken.Encoding:
     """The byte-level BPE tokenizer of a ``tokenizers`` file.
 
     Its vocabulary runs in tiktoken, which gives the same ids in a third of the
-    time. Special tokens in a text are ordinary text.
+    time. Added tokens written out in a text get their own ids, as there.
     """
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    vocabulary = content["model"]["vocab"]
+    added = {token["content"]: token["id"] for token in content["added_tokens"]}
     signs = {sign: byte for byte, sign in enumerate(byte_signs())}
     ranks = {bytes(map(signs.__getitem__, token)): rank for token, rank in vocabulary.items()
-             if all(sign in signs for sign in token)}
-    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+             if token not in added and all(sign in signs for sign in token)}
+    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def byte_signs() -> list[str]:
@@ -74,7 +76,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         tokenizer, rows = _tokenizer(tokenizer_path), []
         names = batch.column(0).to_pylist()
         for name, text in zip(names, batch.column(1), strict=True):
-            found = tokenizer.encode_ordinary(text.as_py() or "")
+            found = tokenizer.encode(text.as_py() or "", allowed_special="all")
             ids, size = array("I", [*found, end_id]).tobytes(), len(found) + 1
             start, piece = 0, 0
             while start < size:
