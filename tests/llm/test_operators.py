@@ -186,6 +186,11 @@ def test_personal_data_keeps_strict_spans_and_adds_others(spark, sf001):
     assert set(base) <= set(every)
     found = personal_data.all_spans('x token = "0641917ea4e9feb9cda83477b57ac2654884f485" ok', model)[1]
     assert found == [("secret", 2, 51)]
+    # credentials of letters alone, far from any digit
+    for secret in ('password = "correcthorsebattery"', "api_key=QwertyuiopAsdfgh", "token: abcdefghijklmnop"):
+        start, end = 16, 16 + len(secret.rstrip('"'))
+        assert personal_data.all_spans(f"we then set the {secret} in the file", model)[1] == [("secret", start, end)]
+    assert personal_data.all_spans("she kept the secret of the old house and its password to herself", model)[1] == []
     assert personal_data.masked("x a@b.c y", [("email", 2, 7)]) == "x [EMAIL] y"
     rows = personal_data.personal_data(docs(spark, ODD), model).collect()
     assert [r.spans for r in rows] == [""] * len(ODD)

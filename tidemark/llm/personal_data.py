@@ -9,8 +9,10 @@ candidate: its shape, its number of digits, its check digit, the word before it.
 programming over bounded segments then chooses boundaries and kinds together. It is
 trained by conditional likelihood on passages of the corpus that the strict patterns
 label, some of them rewritten so that the field learns more than the patterns know.
+Credentials are rare, so some passages get a made-up one to learn from.
 
-Only the surroundings of digits and at signs are scored; every text is read as a whole.
+Only the surroundings of digits, at signs and words for credentials are scored; every
+text is read as a whole.
 """
 
 from __future__ import annotations
@@ -40,7 +42,8 @@ SAMPLE_PASSAGES = 800
 TRAINING_STEPS = 2700
 FEATURES = 1 << 13
 
-_LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOCAL = LETTERS + "0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
@@ -48,6 +51,7 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SECRETS = [re.compile(r"\bAKIA[0-9A-Z]{16}\b"),
             re.compile(r"""(?:password|passwd|token|secret|api_?key)\s*[=:]\s*["']?[^\s"']{12,}["']?""", re.I)]
 _HOT = re.compile(r"[0-9@]")
+_OPENS = re.compile(r"[0-9@]|password|passwd|token|secret|api_?key", re.I)
 _WORD = re.compile(r"\S+")
 _CLASSES = [(re.compile("[0-9]+"), "9"), (re.compile("[a-z]+"), "a"), (re.compile("[A-Z]+"), "A"),
             (re.compile(r"[^\x00-\x7f]+"), "u")]
@@ -88,15 +92,15 @@ def strict_spans(text: str) -> list[Span]:
 
 
 def passages(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of words with a digit or an at sign, with two words on either side."""
-    if not _HOT.search(text):
+    """Runs of words with a digit, an at sign or a word for credentials, with two words on either side."""
+    if not _OPENS.search(text):
         return
     run: list[tuple[int, int]] = []
     recent: list[tuple[int, int]] = []
     quiet = 0
     for match in _WORD.finditer(text):
         span = match.span()
-        if _HOT.search(text, *span):
+        if _OPENS.search(text, *span):
             run += [*recent, span] if not run else [span]
             recent, quiet = [], 0
         elif run:
@@ -231,6 +235,17 @@ def _labelled(text: str) -> tuple[str, list[tuple[int, int]], list[tuple[int, in
     return text, words, truth
 
 
+def _with_credential(row: str, random: np.random.Generator) -> str:
+    """The passage with a made-up credential between two of its words."""
+    signs = [LETTERS, LETTERS[:26], LETTERS + "0123456789"][random.integers(3)]
+    value = "".join(random.choice(list(signs), random.integers(12, 41)))
+    name = random.choice(["password", "passwd", "token", "secret", "api_key", "apikey", "PASSWORD", "API_KEY"])
+    quote = random.choice(["", "'", '"'])
+    words = row.split(" ")
+    place = random.integers(len(words) + 1)
+    return " ".join([*words[:place], f"{name}{random.choice(['=', ': ', ' = '])}{quote}{value}{quote}", *words[place:]])
+
+
 def train(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> SegmentField:
     """Fit the field on a bounded sample: passages of about ``SAMPLE_DOCUMENTS`` documents.
 
@@ -252,10 +267,11 @@ def train(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> S
         bare = re.sub(r"(^|\s)\+(?=[0-9])", r"\1", row)
         if bare != row:
             examples.append((bare, [m.span() for m in _WORD.finditer(bare)], truth))
+    random = np.random.default_rng(13)
+    examples += [_labelled(_with_credential(row, random)) for row in rows[::4]]
     field = SegmentField(np.zeros((FEATURES, len(KINDS))), np.zeros((len(KINDS), len(KINDS))))
     # an unseen segment of several words, or of any kind, starts out unlikely
     field.weights[:, 1:] = -0.3
-    random = np.random.default_rng(13)
     epochs = max(3, min(30, TRAINING_STEPS // max(1, len(examples))))
     for epoch in range(epochs):
         for i in random.permutation(len(examples)):
