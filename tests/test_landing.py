@@ -213,3 +213,20 @@ def test_inferred_schema_matches_the_json_reader_per_source(spark, sf001):
         expected = {f.name: f.dataType.simpleString() for f in reader.schema.fields
                     if f.name != "_corrupt_record"}
         assert got[s] == expected, s
+
+
+def test_whole_fractions_stay_fractions(spark):
+    # made-up objects: whole and broken numbers, alone and together, in arrays, lines and single objects
+    texts = {"a": '[{"n": 1}, {"n": 2.0}]', "b": '[{"n": 1500.0}]', "c": '{"n": 1500.0}', "d": '{"n": {"m": [1, 2.0]}}',
+             "e": '[{"n": NaN}, {"n": 3}]', "f": '[{"n": 3}]'}
+    rows = [(i, s, f"landing/{s}/2025-01-01/lot/x.json", dt.datetime(2025, 1, 1), 1, text)
+            for i, (s, text) in enumerate(texts.items())]
+    rows.append((99, "g", "landing/g/2025-01-01/lot/x.jsonl", dt.datetime(2025, 1, 1), 1, '{"n": 1}\n{"n": 2.0}'))
+    got = {r.source: r.inferred_type for r in inference.infer_json_schema(spark.createDataFrame(rows, LANDING_SCHEMA)).collect()}
+    assert got == dict.fromkeys("abceg", "double") | {"d": "struct<m:array<double>>", "f": "bigint"}
+
+
+def test_texts_are_not_moved_to_drop_later_copies(spark, small, capsys):
+    L.units(spark.read.parquet(f"{small}/landing_files.parquet")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "BroadcastExchange" in plan and "hashpartitioning" not in plan and "RoundRobin" not in plan

@@ -127,11 +127,12 @@ def test_incremental_merge_is_order_free(spark, sf001, workdir):
     got = [tuple(r) for r in incremental.incremental_profile_merge(recs, f"{workdir}/a", "_LANDED_AT").collect()]
     assert as_bag(got) == as_bag(want), diff(got, want)
     days = incremental.day_list(recs, "_LANDED_AT")
-    groups = [days[i::3] for i in range(3)]
+    groups = [days[1:][i::3] for i in range(3)]
     landed = F.to_date("_LANDED_AT")
     for g in reversed(groups):
         incremental.write_day_states(recs.where(landed.isin(g)), f"{workdir}/b", "_LANDED_AT")
-    incremental.add_day(recs, days[0], f"{workdir}/b", "_LANDED_AT")  # a day written twice counts once
+    for _ in range(2):  # a day added twice counts once
+        incremental.add_day(recs, days[0], f"{workdir}/b", "_LANDED_AT")
     again = [tuple(r) for r in incremental.running_report(spark, f"{workdir}/b", recs.schema).collect()]
     assert as_bag(again) == as_bag(want), diff(again, want)
 
@@ -174,7 +175,7 @@ def test_streaming_daily_counts_keep_every_row(spark, sf001, workdir):
             .agg(F.count(F.lit(1)), F.count_if(lag > 2 * 86_400_000_000)).collect()]
     assert as_bag(got) == as_bag(want), diff(got, want)
     dropped = jobs.streaming_daily_counts_watermark(spark, sf001).agg(F.sum("updates")).first()[0]
-    assert dropped <= t.count()
+    assert 0 < dropped < t.count()
 
 
 def test_a_day_written_in_parts_adds_up(spark, sf001, workdir):
@@ -187,6 +188,14 @@ def test_a_day_written_in_parts_adds_up(spark, sf001, workdir):
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
 
 
+def test_equal_records_written_one_by_one_all_count(spark, workdir):
+    rows = spark.range(3).selectExpr("'x' AS NAME", "id % 2 AS N", "timestamp'2025-01-01 10:00:00' AS T")
+    for k in range(3):
+        incremental.write_day_states(rows.where(F.col("N") == k % 2).limit(1), f"{workdir}/single", "T")
+    got = incremental.running_report(spark, f"{workdir}/single", rows.schema).collect()
+    assert sorted(map(str, got)) == sorted(map(str, profile.quality_report(rows).collect()))
+
+
 def test_scans_are_pruned_by_source_and_landing_time(spark, small, capsys):
     lf = landing(spark, small)
     staging.in_sources(lf, ["s01"]).select("body").explain()
@@ -228,6 +237,40 @@ def test_quality_run_works_from_a_folder_of_files(spark, workdir):
     assert (log.folder, log.declared_count, log.matches) == ("landing/s01/2025-01-02/lot00", 3, False)
 
 
+def test_folder_run_finds_each_sources_schema(spark, workdir):
+    # made up for the test: one source laid out without days, one with mixed types and corrupt text, one without records
+    landing_zone = Path(workdir) / "landing"
+    texts = {
+        "s1/test.json": '[{"a b": 1, "date": "2024-01-02", "in": {"x": [1, 2.0]}}, {"a b": 2.5, "gone": null}]',
+        "s2/2025-01-01/lot/a.jsonl": '{"id": 1}\n{"id": "A-17"}\n{"id": {"k": 2}}\n\n{"id": \n[1]\n"text"\n',
+        "s2/2025-01-01/lot/metadata.json": '{"source": "S2", "declared_count": 4}',
+        "s3/empty.json": "[]",
+        "s3/bad.json": "not json",
+    }
+    for name, text in texts.items():
+        (landing_zone / name).parent.mkdir(parents=True, exist_ok=True)
+        (landing_zone / name).write_text(text)
+    rule_file = Path(workdir) / "rules.json"
+    rule_file.write_text('{"rules": [{"ID": 1, "FIELD": "ID", "TYPE": "CONTENT", "MATCH": "."}, {"ID": 2},'
+                         ' {"ID": 3, "FIELD": "DATE", "TYPE": "FORMAT", "FORMAT_TYPE": "DATE", "SOURCE": "S1"}]}')
+    got = staging.quality_run_folder(spark, str(landing_zone), str(rule_file), "r1", f"{workdir}/out").collect()
+    assert [tuple(r) for r in got] == [
+        # source, run, records, corrupt, columns, leaves; rules passed, failed, skipped, rejected
+        ("s1", "r1", 2, 0, 4, 4, 1, 0, 1, 1),
+        ("s2", "r1", 3, 3, 1, 1, 1, 0, 0, 1),
+        ("s3", "r1", 0, 1, 0, 0, 0, 0, 1, 1),
+    ]
+    staged = spark.read.parquet(staging.staging_folder(f"{workdir}/out", "s2", "r1"))
+    assert sorted(r.ID for r in staged.collect()) == ["1", "A-17", '{"k":2}']
+    # the report of a source equals that of Spark's own reading of its files
+    own = normalize_columns(spark.read.option("multiLine", True).json(f"{landing_zone}/s1/test.json"))
+    report = staging.output(spark, f"{workdir}/out", "quality_report").where("source = 's1'")
+    want = {r.column_path: (r.type_label, r.null_count, r.mean_value) for r in profile.quality_report(own).collect()}
+    assert {r.column_path: (r.type_label, r.null_count, r.mean_value) for r in report.collect()} == want
+    with pytest.raises(ValueError, match="already used"):
+        staging.quality_run_folder(spark, str(landing_zone), str(rule_file), "r1", f"{workdir}/out")
+
+
 def test_streaming_jobs_read_the_table_itself(spark, small):
     got = [tuple(r) for r in jobs.streaming_quality_report(spark, small).collect()]
     want = [tuple(r) for r in jobs.quality_report(spark, small).collect()]

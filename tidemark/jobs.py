@@ -272,8 +272,14 @@ def invalid_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The landing-zone objects."""
-    return table(spark, folder, LANDING)
+    """The landing-zone objects.
+
+    A table that is read in fewer tasks than there are cores is small. It is dealt out
+    first, as parsing its texts takes far longer than moving them.
+    """
+    objects = table(spark, folder, LANDING)
+    cores = spark.sparkContext.defaultParallelism
+    return objects if objects.rdd.getNumPartitions() >= cores else objects.repartition(cores, "file_id")
 
 
 def corrupt_quarantine(spark: SparkSession, folder: str) -> DataFrame:

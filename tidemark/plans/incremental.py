@@ -6,12 +6,14 @@ rows of a day, aggregates only those rows. The running profile folds all states
 sums, mins and maxes, so it equals the report of the whole table whatever the order
 of days or the way they were split.
 
-Every state carries a fingerprint of its rows: writing the same rows of a day again,
-as a repeated run does, counts once.
+Every state carries the name of the part that it came from. A part written again, as by
+a repeated run, counts once; parts of other names add up, even where their rows are equal.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,22 +22,24 @@ from tidemark.functions.dates import utc_date
 from tidemark.functions.schema import column
 from tidemark.operators import profile
 
-ROWS = "_rows_fingerprint"
+PART = "_part"
+
 
+def write_day_states(df: DataFrame, state_dir: str, time_col: str, part: str | None = None) -> None:
+    """Append the partial profile of every day in ``df``, the rows of one named part.
 
-def write_day_states(df: DataFrame, state_dir: str, time_col: str) -> None:
-    """Append the partial profile of every day in ``df``; parts of one day add up."""
+    Without a name the rows are a part of their own.
+    """
     measures = profile.report_measures(df.schema)
-    text = F.to_json(F.struct(*[column(c) for c in df.columns]), {"ignoreNullFields": "false"})
-    rows = F.sum(F.xxhash64(text).cast("decimal(38,0)")).cast("string").alias(ROWS)
-    states = df.groupBy(utc_date(column(time_col)).alias("day")).agg(*profile.state_aggregates(measures), rows)
-    states.write.mode("append").parquet(state_dir)
+    name = F.lit(part or uuid.uuid4().hex).alias(PART)
+    states = df.groupBy(utc_date(column(time_col)).alias("day")).agg(*profile.state_aggregates(measures))
+    states.select("*", name).write.mode("append").parquet(state_dir)
 
 
 def running_report(spark, state_dir: str, schema: T.StructType) -> DataFrame:
-    """The quality report of all days written so far, from their states alone."""
+    """The quality report of all parts written so far, from their states alone."""
     measures = profile.report_measures(schema)
-    states = spark.read.parquet(state_dir).dropDuplicates(["day", ROWS]).drop(ROWS)
+    states = spark.read.parquet(state_dir).dropDuplicates(["day", PART]).drop(PART)
     merged = profile.merge_states(states, measures)
     return profile.reshape(merged, measures, profile.REPORT_COLUMNS)
 
@@ -51,5 +55,5 @@ def day_list(df: DataFrame, time_col: str) -> list:
 
 
 def add_day(df: DataFrame, day, state_dir: str, time_col: str) -> None:
-    """Profile one more day into the state log (no other day is read)."""
-    write_day_states(df.where(utc_date(column(time_col)) == F.lit(day)), state_dir, time_col)
+    """Profile one more whole day into the state log (no other day is read); adding it again changes nothing."""
+    write_day_states(df.where(utc_date(column(time_col)) == F.lit(day)), state_dir, time_col, f"day-{day}")

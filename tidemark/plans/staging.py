@@ -19,6 +19,9 @@ block staging.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +31,9 @@ from tidemark.operators import rules as R
 from tidemark.operators.normalize import normalize_columns
 from tidemark.session import fresh_folder
 from tidemark.sources import landing as L
-from tidemark.sources.files import path_exists, read_batches, stage_parquet, write_batch
+from tidemark.sources.files import file_objects, path_exists, read_batches, stage_parquet, write_batch
+from tidemark.sources.inference import inferred_schemas
+from tidemark.sources.register import PROVENANCE
 
 RUN_LOG_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
@@ -48,6 +53,11 @@ QUALITY_RESULT = ("source string, run_id string, record_count bigint, corrupt_co
                   "leaves bigint, rules_passed bigint, rules_failed bigint, rules_skipped bigint, "
                   "rules_rejected bigint")
 
+WRITES_AT_ONCE = 8
+STAGED_PROVENANCE = {name.upper() for name in PROVENANCE}
+ANY_RECORD = T.StructType().add("_", "string")  # tells objects from other values, whatever they hold
+
+
 def staging_folder(root: str, source: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/staging/{source}/{run_id}"
 
@@ -118,6 +128,13 @@ def good_records(unit_rows: DataFrame, schema: T.StructType | None = None) -> Da
     return normalize_columns(L.scan_units(unit_rows.where(F.col("reason").isNull()), schema).drop(L.CORRUPT))
 
 
+def _stage_each(records: dict[str, DataFrame], run_id: str, root: str) -> None:
+    """Write every source's records to its own folder, some at a time: most sources are too small for all cores."""
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+        for _ in pool.map(lambda source: stage_parquet(records[source], staging_folder(root, source, run_id)), records):
+            pass
+
+
 def stage_sources(landing: DataFrame, sources: list[str], run_id: str, root: str,
                   schema: T.StructType | None = None) -> DataFrame:
     """Stage, quarantine and log every source of ``sources`` with one parse; one row per source.
@@ -129,9 +146,13 @@ def stage_sources(landing: DataFrame, sources: list[str], run_id: str, root: str
     _check_unused(spark, root, sources, run_id)
     scope = in_sources(landing, sources)
     unit_rows = parsed_units(scope, schema)
-    for source in sources:
-        stage_parquet(good_records(unit_rows.where(F.col("source") == source), schema),
-                      staging_folder(root, source, run_id))
+    _stage_each({s: good_records(unit_rows.where(F.col("source") == s), schema) for s in sources}, run_id, root)
+    return _logged(scope, unit_rows, sources, run_id, root)
+
+
+def _logged(scope: DataFrame, unit_rows: DataFrame, sources: list[str], run_id: str, root: str) -> DataFrame:
+    """Write the quarantine and the run log of staged sources, and return the run's row for each source."""
+    spark = scope.sparkSession
     write_batch({
         "quarantine": L.corrupt_quarantine(unit_rows).withColumn("run_id", F.lit(run_id)),
         "run_log": _log_rows(scope, unit_rows, run_id, spark.sparkContext.applicationId),
@@ -158,52 +179,69 @@ def landing_stage(landing: DataFrame, source: str, run_id: str, root: str,
     return stage_sources(landing, [source], run_id, root, schema)
 
 
-def _reports(spark: SparkSession, rules: list[R.Rule], sources: list[str], run_id: str,
-             root: str, min_rate: float) -> DataFrame:
+def _reports(spark: SparkSession, rules: list[R.Rule], groups: list[tuple[list[str], T.StructType | None]],
+             run_id: str, root: str, min_rate: float) -> DataFrame:
     """Quality report, scoped rule results and verdicts of every staged source.
 
-    Returns per source the leaf count and the verdict counts.
+    A group names sources that were staged with the same columns, and those of the columns
+    to report on (all when None). Without columns nothing was staged, and every valid rule
+    is skipped. Returns per source the leaf count and the verdict counts.
     """
-    staged = spark.read.parquet(*[staging_folder(root, s, run_id) for s in sources])
     run = F.lit(run_id).alias("run_id")
-    wanted = spark.createDataFrame([(s,) for s in sources], "source string")
-
-    # One grouped profile; a source without records gets the empty-table report.
-    measures = profile.report_measures(staged.schema)
-    state = profile.profile_state(staged, measures, [F.col("_SOURCE").alias("source")])
-    report = profile.reshape(wanted.join(state, "source", "left"), measures,
-                             profile.REPORT_COLUMNS, ["source"])
-
-    # Name checks need only the schema; value checks are one grouped aggregate.
-    scoped = {s: R.scope(rules, s) for s in sources}
-    name_rows = spark.createDataFrame(
-        [row + (s,) for s in sources for row in R.name_check_rows(scoped[s], staged.schema)],
-        T.StructType(R.RESULT_SCHEMA.fields + [T.StructField("source", T.StringType())]))
-    checks = R.content_checks(rules, staged.schema)
-    values = R.check_counts(staged, checks, keys=[F.col("_SOURCE").alias("source")], min_rate=min_rate)
-    rs = F.col("rule_source")
-    values = values.where(rs.isNull() | (F.lower(rs) == F.lower(F.col("source"))))
-    results = name_rows.unionByName(values.select("source", *R.RESULT_COLUMNS))
-
+    reports, results, leaves = [], [], []
+    for sources, schema in groups:
+        if schema is not None and not schema.fields:
+            leaves += [(s, 0) for s in sources]
+            continue
+        staged = spark.read.parquet(*[staging_folder(root, s, run_id) for s in sources])
+        schema = schema or staged.schema
+        measures = profile.report_measures(schema)
+        leaves += [(s, len(measures)) for s in sources]
+        reports.append(_source_reports(staged, measures, sources))
+        results.append(_source_results(staged, schema, rules, sources, min_rate))
+
+    sources = [s for s, _ in leaves]
     meta = spark.createDataFrame(
-        [(s, r.rule_pos, r.rule_name, r.field_pattern, r.valid) for s in sources for r in scoped[s]],
+        [(s, r.rule_pos, r.rule_name, r.field_pattern, r.valid) for s in sources for r in R.scope(rules, s)],
         "source string, rule_pos int, rule_name string, field_pattern string, valid boolean")
 
     def written(name: str) -> DataFrame:
         return output(spark, root, name).where((F.col("run_id") == run_id) & F.col("source").isin(sources))
 
-    write_batch({"quality_report": report.select("*", run), "rule_results": results.select("*", run)},
-                root.rstrip("/"))
-    write_batch({"rule_verdicts": R.verdicts(written("rule_results"), meta, ["source"]).select("*", run)},
-                root.rstrip("/"))
+    if reports:
+        write_batch({"quality_report": reduce(DataFrame.unionByName, reports).select("*", run),
+                     "rule_results": reduce(DataFrame.unionByName, results).select("*", run)}, root.rstrip("/"))
+        checked = written("rule_results")
+    else:
+        checked = spark.createDataFrame([], "source string, rule_pos int, passed boolean")
+    write_batch({"rule_verdicts": R.verdicts(checked, meta, ["source"]).select("*", run)}, root.rstrip("/"))
     counts = written("rule_verdicts").groupBy("source").agg(*[
         F.count_if(F.col("verdict") == v).cast("bigint").alias(c)
         for c, v in (("rules_passed", "Passed"), ("rules_failed", "Failed"),
                      ("rules_skipped", "Skipped"), ("rules_rejected", "Rejected"))])
-    return (wanted.join(counts, "source", "left")
-            .select("source", F.lit(len(measures)).cast("bigint").alias("leaves"),
-                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                      for c in ("rules_passed", "rules_failed", "rules_skipped", "rules_rejected")]))
+    return (spark.createDataFrame(leaves, "source string, leaves bigint").join(counts, "source", "left")
+            .select("source", "leaves", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
+                                          ("rules_passed", "rules_failed", "rules_skipped", "rules_rejected")]))
+
+
+def _source_reports(staged: DataFrame, measures: list, sources: list[str]) -> DataFrame:
+    """One grouped profile; a source without records gets the empty-table report."""
+    wanted = staged.sparkSession.createDataFrame([(s,) for s in sources], "source string")
+    state = profile.profile_state(staged, measures, [F.col("_SOURCE").alias("source")])
+    return profile.reshape(wanted.join(state, "source", "left"), measures, profile.REPORT_COLUMNS, ["source"])
+
+
+def _source_results(staged: DataFrame, schema: T.StructType, rules: list[R.Rule], sources: list[str],
+                    min_rate: float) -> DataFrame:
+    """Name checks need only the schema; value checks are one grouped aggregate."""
+    name_rows = staged.sparkSession.createDataFrame(
+        [row + (s,) for s in sources for row in R.name_check_rows(R.scope(rules, s), schema)],
+        T.StructType(R.RESULT_SCHEMA.fields + [T.StructField("source", T.StringType())]))
+    values = R.check_counts(staged, R.content_checks(rules, schema), keys=[F.col("_SOURCE").alias("source")],
+                            min_rate=min_rate)
+    rs = F.col("rule_source")
+    values = values.where(rs.isNull() | (F.lower(rs) == F.lower(F.col("source"))))
+    return name_rows.unionByName(values.select("source", *R.RESULT_COLUMNS))
 
 
 def quality_runs(landing: DataFrame, rule_file: DataFrame, sources: list[str], run_id: str,
@@ -217,7 +255,7 @@ def quality_runs(landing: DataFrame, rule_file: DataFrame, sources: list[str], r
     spark = landing.sparkSession
     rules = R.load_rules(rule_file)
     staged = stage_sources(landing, sources, run_id, root, schema)
-    q = _reports(spark, rules, sources, run_id, root, min_rate)
+    q = _reports(spark, rules, [(sources, None)], run_id, root, min_rate)
     rows = (staged.join(q, "source")
             .select("source", "run_id", "record_count", "corrupt_count", "leaves", "rules_passed",
                     "rules_failed", "rules_skipped", "rules_rejected")
@@ -235,3 +273,42 @@ def quality_run_all_sources(landing: DataFrame, rule_file: DataFrame, run_id: st
                             min_rate: float = 1.0, schema: T.StructType | None = None) -> DataFrame:
     """The quality run of every source folder of the landing zone, parsing it once."""
     return quality_runs(landing, rule_file, landing_sources(landing), run_id, root, min_rate, schema)
+
+
+def quality_run_folder(spark: SparkSession, folder: str, rule_file: str, run_id: str, root: str,
+                       min_rate: float = 1.0) -> DataFrame:
+    """The quality run of a folder of raw files whose schema nobody gives.
+
+    ``folder`` holds a folder of JSON files for each source (see ``file_objects``), and
+    ``rule_file`` is a JSON rule file. Column types are inferred for each source from all of
+    its records, so records of differing types are good ones; only text that isn't an object
+    or an array of objects is corrupt. Sources with equal columns are reported on together.
+    Reports leave out where a record came from (_SOURCE, _FILE, _LANDED_AT), which is staged.
+
+    One row per source, as from ``quality_run``, with its number of columns. A source without
+    records has no columns, and nothing is staged for it.
+    """
+    rules = R.load_rules(R.read_rule_file(spark, rule_file))
+    objects = file_objects(spark, folder)
+    sources = landing_sources(objects)
+    _check_unused(spark, root, sources, run_id)
+    unit_rows = parsed_units(objects, ANY_RECORD)
+    schemas = dict.fromkeys(sources, T.StructType()) | inferred_schemas(unit_rows)
+
+    def good(source: str) -> DataFrame:
+        own = unit_rows.where(F.col("source") == source)
+        return good_records(own.withColumn("records", L.typed_records(F.col("text"), schemas[source])), schemas[source])
+
+    records = {s: good(s) for s in sources if schemas[s].fields}
+    _stage_each(records, run_id, root)
+    staged = _logged(objects, unit_rows, sources, run_id, root)
+
+    groups: dict[str, tuple[list[str], T.StructType]] = {}
+    for source in sources:
+        columns = [f for f in records[source].schema if f.name not in STAGED_PROVENANCE] if source in records else []
+        groups.setdefault(schemas[source].json(), ([], T.StructType(columns)))[0].append(source)
+    counts = spark.createDataFrame([(s, len(schemas[s].fields)) for s in sources], "source string, column_count bigint")
+    names = [f.name for f in T.StructType.fromDDL(QUALITY_RESULT)]
+    q = _reports(spark, rules, list(groups.values()), run_id, root, min_rate)
+    rows = staged.join(counts, "source").join(q, "source").select(*names[:4], "column_count", *names[4:]).orderBy("source")
+    return spark.createDataFrame(rows.collect(), rows.schema)

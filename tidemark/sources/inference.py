@@ -23,6 +23,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.sources import landing as L
 
@@ -33,7 +34,7 @@ _NON_FINITE = "([:\\[,][ \\t\\r\\n]*)(?:NaN|-?Infinity)([ \\t\\r\\n]*[,\\]}])"
 
 def _finite(text: Column) -> Column:
     once = F.regexp_replace(text, _NON_FINITE, "$10.5$2")
-    return F.regexp_replace(F.regexp_replace(once, _NON_FINITE, "$10.5$2"), _FRACTION, "$1e0")
+    return F.regexp_replace(once, _NON_FINITE, "$10.5$2")
 
 
 @contextmanager
@@ -59,11 +60,11 @@ def _record_variants(unit_rows: DataFrame, *keep: str) -> DataFrame:
     text = _finite(F.regexp_replace(F.col("text"), "^﻿", ""))
     first = F.regexp_extract(text, "^[ \\t\\r\\n]*(.)", 1)
     elements = F.when(first == "[", F.from_json(text, "array<string>")).otherwise(
-        F.array(F.coalesce(F.try_parse_json(text).cast("string"),
-                           F.split(text, "\n").getItem(0))))
+        F.array(F.when(F.try_parse_json(text).isNotNull(), text).otherwise(F.split(text, "\n").getItem(0))))
     return (u.select(*keep, F.explode(elements).alias("e"))
             .where(F.col("e").rlike("^[ \\t\\r\\n]*\\{"))
-            .select(*keep, F.try_parse_json(F.col("e")).alias("v"))
+            # only now, as splitting an array writes its numbers anew
+            .select(*keep, F.try_parse_json(F.regexp_replace("e", _FRACTION, "$1e0")).alias("v"))
             .where(F.col("v").isNotNull()))
 
 
@@ -109,6 +110,15 @@ def infer_json_schema(landing: DataFrame) -> DataFrame:
     return infer_top_level(recs, "source")
 
 
+def inferred_schemas(unit_rows: DataFrame) -> dict[str, T.StructType]:
+    """The record schema of every source that has records, its columns in order of name."""
+    found = infer_top_level(record_variants(unit_rows, "source"), "source").orderBy("source", "column").collect()
+    schemas: dict[str, T.StructType] = {}
+    for source, name, kind in found:
+        schemas.setdefault(source, T.StructType()).add(name, T.DataType.fromDDL(kind))
+    return schemas
+
+
 def schema_drift_by_batch(landing: DataFrame) -> DataFrame:
     """Top-level keys added, removed or retyped between consecutive folders of a source.
 

@@ -19,7 +19,7 @@ column so that every object is parsed where it is stored:
   record, only one row carrying its text in ``_corrupt_record``.
 
 Everything is a row-wise projection of the landing table except the
-de-duplication of re-stored paths, which shuffles only object ids.
+de-duplication of re-stored paths, which shuffles only object metadata.
 """
 
 from __future__ import annotations
@@ -28,10 +28,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import stored
 from tidemark.sources.register import PROVENANCE, SIDECAR_DDL, record_schema
 
 SIDECAR = "/metadata.json"
 CORRUPT = "_corrupt_record"
+MOST_BROADCAST = 4_000_000  # ids, some 40 bytes each in a task's memory
 
 _WS = "[ \\t\\r\\n]"
 # A JSON scalar at the start of a text (Python's json module also reads NaN
@@ -60,20 +62,21 @@ def folder_of(path: Column) -> Column:
 def first_copies(landing: DataFrame) -> DataFrame:
     """Landing objects with every re-stored path kept once, at its first landing.
 
-    Only paths stored more than once are looked at: one aggregate over the
-    object metadata (path, landed_at, file_id) finds the ids of their later
-    copies, which an anti join removes.  The objects are dealt out by id first, so
-    their texts are parsed on all cores however few files hold the landing table.
+    The ids of later copies are found from the object metadata (path, landed_at, file_id)
+    and stored. Up to ``MOST_BROADCAST`` of them are sent to every task, so the objects'
+    texts stay where they are read; only beyond that are objects and ids joined by a shuffle.
     """
     ranked = (landing.select("path", "landed_at", "file_id")
               .groupBy("path")
               .agg(F.count(F.lit(1)).alias("copies"),
                    F.min(F.struct("landed_at", "file_id")).alias("first"))
               .where(F.col("copies") > 1))
-    later = (landing.select("path", "file_id").join(ranked, "path")
-             .where(F.col("file_id") != F.col("first.file_id"))
-             .select("file_id"))
-    return landing.repartition("file_id").join(later, "file_id", "left_anti")
+    later = stored(landing.select("path", "file_id").join(ranked, "path")
+                   .where(F.col("file_id") != F.col("first.file_id"))
+                   .select("file_id"), "later-copies")
+    if later.count() <= MOST_BROADCAST:
+        later = F.broadcast(later)
+    return landing.join(later, "file_id", "left_anti").select(landing.columns)
 
 
 def data_objects(landing: DataFrame, source: str | None = None) -> DataFrame:
@@ -139,6 +142,13 @@ def units(landing: DataFrame, schema: T.StructType | None = None,
                        records.alias("records"), reason.alias("reason"))
 
 
+def typed_records(text: Column, schema: T.StructType) -> Column:
+    """The records of a good unit's text as an array of ``schema``."""
+    u = F.regexp_replace(text, "^\ufeff", "")
+    return (F.when(F.regexp_extract(u, "^" + _WS + "*(.)", 1) == "[", F.from_json(u, T.ArrayType(schema)))
+            .otherwise(F.array(F.from_json(u, schema))))
+
+
 def quarantine_by_reason(unit_rows: DataFrame) -> DataFrame:
     """Corrupt units and the objects holding them, per source, landing day and reason."""
     day = path_segment(F.col("path"), 3).try_cast("date")
@@ -246,7 +256,7 @@ def landing_file_inventory(landing: DataFrame) -> DataFrame:
     path = F.col("path")
     side = is_sidecar(path)
     data = ~side
-    return (p.groupBy("source", F.to_date(path_segment(path, 3), "yyyy-MM-dd").alias("day"))
+    return (p.groupBy("source", path_segment(path, 3).try_cast("date").alias("day"))
             .agg(F.sum("objects").cast("bigint").alias("objects"),
                  F.sum("bytes").cast("bigint").alias("bytes"),
                  F.count_if(data & path.endswith(".json")).cast("bigint").alias("json_files"),
