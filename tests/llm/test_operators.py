@@ -11,6 +11,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import (
     byte_bpe, conversations, exact_dedup, languages, line_dedup, near_dedup, packing, personal_data, toxicity, vectors,
 )
-from tidemark.llm.tables import held_out
+from tidemark.llm.tables import HASHES, hash_chosen, held_out
 from tidemark.llm.templates import TemplateError, compile_template
 
 DOCS = "doc_id long, text string, score string, id int"
@@ -171,8 +172,9 @@ def test_packing_is_gapless_and_tight(spark):
 def test_packed_ids_equal_those_of_tokenizers(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = tokenizers.Tokenizer.from_file(path)
-    texts = [*ODD, "a <|endoftext|> b<|endoftext|>", "<|endoftext|", *[" ".join(prose(i, 30)) for i in range(20)]]
-    got = packing.token_pieces(docs(spark, texts), path, capacity=1 << 20).orderBy("doc_id").collect()
+    texts = [*ODD, "a <|endoftext|> b<|endoftext|>", "<|endoftext|",
+             f"a <|endoftext|>{' ' * 1_200_000}b  ", *[" ".join(prose(i, 30)) for i in range(20)]]
+    got = packing.token_pieces(docs(spark, texts), path, capacity=1 << 21).orderBy("doc_id").collect()
     ids = [[*library.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
     assert [(r.length, r.ids_crc32) for r in got] == [(len(x), zlib.crc32(np.array(x, "<u4").tobytes())) for x in ids]
 
@@ -196,6 +198,29 @@ def test_personal_data_keeps_strict_spans_and_adds_others(spark, sf001):
     assert [r.spans for r in rows] == [""] * len(ODD)
 
 
+def test_personal_data_in_long_runs_of_digits():
+    assert personal_data.strict_spans("0" * 5000 + "1.1.1.1 and 0.000.0.0") == [("ip", 0, 5007), ("ip", 5012, 5021)]
+    field = personal_data.SegmentField(np.zeros((personal_data.FEATURES, len(personal_data.KINDS))),
+                                       np.zeros((len(personal_data.KINDS),) * 2))
+    field.weights[:, 1:] = -0.3
+    tracemalloc.start()
+    assert personal_data.all_spans("12345 " * 20_000, field) == ([], [])
+    assert tracemalloc.get_traced_memory()[1] < 200 * 120_000 / 5
+    tracemalloc.stop()
+
+
+def test_samples_keep_their_size_on_huge_tables(spark):
+    ids = spark.range(3_000_000)
+    for count, wanted in ((10**11, 5 * 10**10), (10**17, 10**15), (3_000_000, 30_000)):
+        found = ids.where(hash_chosen(F.col("id"), "x", wanted, count)).count()
+        assert abs(found - 3_000_000 * wanted / count) < 3000
+    assert ids.where(hash_chosen(F.col("id"), "x", 10, 10)).count() == 3_000_000
+    # a share of less than a millionth still finds the row with the least hash
+    least = ids.agg(F.min(F.xxhash64("id", F.lit("x")).bitwiseAND(F.lit(HASHES - 1)))).first()[0]
+    wanted = least * 10**11 // HASHES + 1
+    assert wanted < 10**5 and ids.where(hash_chosen(F.col("id"), "x", wanted, 10**11)).count() == 1
+
+
 def test_language_and_toxicity_on_held_out_documents(spark, sf001):
     root = sf001.rsplit("/", 1)[0] + "/sf0.1"
     table, labels = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "labels"))

@@ -19,8 +19,10 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 import zlib
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -29,14 +31,27 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.byte_bpe import BytePairEncoding
 from tidemark.llm.tables import map_batches, staged
 
 # contractions, words, numbers, other signs, spaces
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+LONG_TEXT = 500_000  # tiktoken fails on somewhat more spaces in a row than this
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def _vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ranks of the tokens in a ``tokenizers`` file, and ids of its added tokens."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    added = {token["content"]: token["id"] for token in content["added_tokens"]}
+    signs = {sign: byte for byte, sign in enumerate(byte_signs())}
+    return {bytes(map(signs.__getitem__, token)): rank for token, rank in content["model"]["vocab"].items()
+            if token not in added and all(sign in signs for sign in token)}, added
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> tiktoken.Encoding:
     """The byte-level BPE tokenizer of a ``tokenizers`` file.
@@ -44,16 +59,26 @@ def _tokenizer(path: str) -> tiktoken.Encoding:
     Its vocabulary runs in tiktoken, which gives the same ids in a third of the
     time. Added tokens written out in a text get their own ids, as there.
     """
-    with open(path, encoding="utf-8") as file:
-        content = json.load(file)
-    vocabulary = content["model"]["vocab"]
-    added = {token["content"]: token["id"] for token in content["added_tokens"]}
-    signs = {sign: byte for byte, sign in enumerate(byte_signs())}
-    ranks = {bytes(map(signs.__getitem__, token)): rank for token, rank in vocabulary.items()
-             if token not in added and all(sign in signs for sign in token)}
+    ranks, added = _vocabulary(path)
     return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+@lru_cache(maxsize=2)
+def _long_tokenizer(path: str) -> Callable[[str], list[int]]:
+    """The same tokenizer for texts whose runs of spaces may be too long for tiktoken's patterns."""
+    ranks, added = _vocabulary(path)
+    encoding = BytePairEncoding(ranks)
+    parts = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")" if added else r"(\b\B)")
+
+    def encode(text: str) -> list[int]:
+        found = parts.split(text)
+        ids = encoding.encode(["" if part in added else part for part in found])
+        return [i for part, own in zip(found, ids, strict=True)
+                for i in ([added[part]] if part in added else np.frombuffer(own, "<u4").tolist())]
+
+    return encode
+
+
 def byte_signs() -> list[str]:
     """The printable sign that byte-level vocabularies write for each byte.
 
@@ -76,7 +101,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         tokenizer, rows = _tokenizer(tokenizer_path), []
         names = batch.column(0).to_pylist()
         for name, text in zip(names, batch.column(1), strict=True):
-            found = tokenizer.encode(text.as_py() or "", allowed_special="all")
+            text = text.as_py() or ""
+            found = (tokenizer.encode(text, allowed_special="all") if len(text) <= LONG_TEXT
+                     else _long_tokenizer(tokenizer_path)(text))
             ids, size = array("I", [*found, end_id]).tobytes(), len(found) + 1
             start, piece = 0, 0
             while start < size:

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import map_batches
+from tidemark.llm.tables import hash_chosen, map_batches
 
 Span = tuple[str, int, int]
 
@@ -44,9 +44,10 @@ FEATURES = 1 << 13
 
 LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOCAL = LETTERS + "0123456789._%+-"
-_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# possessive repeats match the same here, and remember nothing for each part of a very long match
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
-_CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
+_CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SECRETS = [re.compile(r"\bAKIA[0-9A-Z]{16}\b"),
             re.compile(r"""(?:password|passwd|token|secret|api_?key)\s*[=:]\s*["']?[^\s"']{12,}["']?""", re.I)]
@@ -70,6 +71,10 @@ def _digits(text: str) -> str:
     return "".join(sign for sign in text if "0" <= sign <= "9")
 
 
+def _without_zeros(digits: str) -> str:
+    return digits.lstrip("0")
+
+
 def strict_spans(text: str) -> list[Span]:
     """Standard writings, leftmost and without overlap per kind, by start and then kind."""
     found: list[Span] = []
@@ -84,7 +89,7 @@ def strict_spans(text: str) -> list[Span]:
         at = text.find("@", max(at + 1, end))
     if _HOT.search(text):
         found += [("ip", *m.span()) for m in _IP.finditer(text)
-                  if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))]
+                  if all(len(part) <= 3 and int(part or 0) <= 255 for part in map(_without_zeros, m[0].split(".")))]
         found += [("card", *m.span()) for m in _CARD.finditer(text)
                   if 14 <= len(digits := _digits(m[0])) <= 19 and luhn(digits)]
         found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]
@@ -156,33 +161,35 @@ class SegmentField:
     weights: np.ndarray
     steps: np.ndarray
 
-    def _scores(self, text: str, words: list[tuple[int, int]]) -> tuple[np.ndarray, dict]:
-        """Score of each kind for the segment that ends at word t and has l + 1 words."""
-        scores = np.full((len(words), SEGMENT_WORDS, len(KINDS)), -np.inf)
-        features = {}
-        for last in range(len(words)):
-            for more in range(min(SEGMENT_WORDS, last + 1)):
-                found = features[last, more] = _features(text, words, last - more, last)
-                scores[last, more] = self.weights[found].sum(axis=0)
-        scores[:, 1:, 0] = -np.inf
-        return scores, features
+    def _scores(self, text: str, words: list[tuple[int, int]], last: int) -> tuple[np.ndarray, list[list[int]]]:
+        """Score of each kind for the segments that end at word ``last``, by number of words, and their features."""
+        found = [_features(text, words, last - more, last) for more in range(min(SEGMENT_WORDS, last + 1))]
+        scores = np.array([self.weights[names].sum(axis=0) for names in found])
+        scores[1:, 0] = -np.inf
+        return scores, found
 
     def best(self, text: str, words: list[tuple[int, int]]) -> list[Span]:
-        """The most likely segmentation's spans, without those of no kind."""
-        scores, _ = self._scores(text, words)
-        best = np.full((len(words) + 1, len(KINDS)), -np.inf)
-        best[0, 0] = 0
-        back = {}
+        """The most likely segmentation's spans, without those of no kind.
+
+        Only the last few words' scores are kept, and two bytes a kind and word for the way back.
+        """
+        reached = [np.full(len(KINDS), -np.inf)]
+        reached[0][0] = 0
+        back = np.zeros((len(words) + 1, len(KINDS), 2), dtype=np.uint8)
         for end in range(1, len(words) + 1):
-            for more in range(min(SEGMENT_WORDS, end)):
-                before = best[end - more - 1][:, None] + self.steps
-                value = before.max(axis=0) + scores[end - 1, more]
-                for kind in np.flatnonzero(value > best[end]):
-                    best[end, kind] = value[kind]
-                    back[end, int(kind)] = (end - more - 1, int(before[:, kind].argmax()))
-        spans, end, kind = [], len(words), int(best[-1].argmax())
+            best = np.full(len(KINDS), -np.inf)
+            for more, scores in enumerate(self._scores(text, words, end - 1)[0]):
+                before = reached[-1 - more][:, None] + self.steps
+                value = before.max(axis=0) + scores
+                better = value > best
+                best[better] = value[better]
+                back[end, better, 0] = more
+                back[end, better, 1] = before.argmax(axis=0)[better]
+            reached = [*reached[1 - SEGMENT_WORDS :], best]
+        spans, end, kind = [], len(words), int(reached[-1].argmax())
         while end:
-            start, previous = back[end, kind]
+            more, previous = back[end, kind].tolist()
+            start = end - more - 1
             if kind:
                 spans.append((KINDS[kind], *_trimmed(text, words[start][0], words[end - 1][1])))
             end, kind = start, previous
@@ -190,8 +197,12 @@ class SegmentField:
 
     def learn(self, text: str, words: list[tuple[int, int]], truth: list[tuple[int, int, int]], rate: float) -> None:
         """One step up the conditional likelihood of ``truth``: (last word, more words, kind)."""
-        scores, features = self._scores(text, words)
         size = len(words)
+        scores, features = np.full((size, SEGMENT_WORDS, len(KINDS)), -np.inf), {}
+        for last in range(size):
+            own, found = self._scores(text, words, last)
+            scores[last, : len(own)] = own
+            features |= {(last, more): names for more, names in enumerate(found)}
         ahead = np.full((size + 1, len(KINDS)), -np.inf)
         ahead[0, 0] = 0
         for end in range(1, size + 1):
@@ -251,15 +262,14 @@ def train(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> S
 
     A small sample is gone through more often, so that it teaches as much.
     """
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, documents.count()))
-    place = F.pmod(F.xxhash64(F.col(doc_id), F.lit("passages")), F.lit(1_000_000))
+    chosen = hash_chosen(F.col(doc_id), "passages", SAMPLE_DOCUMENTS, documents.count())
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [value[run[0][0] : run[-1][1]] for value in batch.column(0).to_pylist() if value
                  for run in passages(value) if len(run) <= 40]
         return pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["passage"])
 
-    sample = map_batches(documents.where(place < int(share * 1_000_000)), [text], convert, "passage string")
+    sample = map_batches(documents.where(chosen), [text], convert, "passage string")
     rows = [r[0] for r in sample.distinct().orderBy(F.xxhash64("passage"), "passage").limit(SAMPLE_PASSAGES).collect()]
     examples = [_labelled(row) for row in rows]
     # every third phone number also without its plus sign, with the same truth

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.session import fresh_folder
 
-HASH_STEPS = 1_000_000
+HASHES = 1 << 63
 
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
@@ -41,6 +41,15 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds == 0
 
 
+def hash_chosen(key: Column, salt: str, wanted: int, count: int) -> Column:
+    """Whether a row is among about ``wanted`` of ``count`` rows, by a hash of its key; always, if they are fewer.
+
+    The share has 63 bits, so the sample keeps its size whatever the size of the table.
+    """
+    limit = HASHES - 1 if count <= wanted else HASHES * wanted // count
+    return F.xxhash64(key, F.lit(salt)).bitwiseAND(F.lit(HASHES - 1)) <= F.lit(limit)
+
+
 def bounded_sample(df: DataFrame, doc_id: str, stratum: str, per_stratum: int) -> DataFrame:
     """About ``per_stratum`` rows of each value of ``stratum``, chosen by a hash of the id.
 
@@ -48,9 +57,7 @@ def bounded_sample(df: DataFrame, doc_id: str, stratum: str, per_stratum: int) -
     column with few values. A stratum of fewer rows is taken whole.
     """
     counts = {r[0]: r[1] for r in df.groupBy(stratum).count().collect() if r[0] is not None}
-    place = F.pmod(F.xxhash64(F.col(doc_id), F.lit("sample")), F.lit(HASH_STEPS))
     chosen = F.lit(False)
     for value, count in counts.items():
-        limit = HASH_STEPS if count <= per_stratum else int(HASH_STEPS * per_stratum / count)
-        chosen = chosen | ((F.col(stratum) == F.lit(value)) & (place < limit))
+        chosen = chosen | ((F.col(stratum) == F.lit(value)) & hash_chosen(F.col(doc_id), "sample", per_stratum, count))
     return df.where(chosen)
