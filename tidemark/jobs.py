@@ -10,12 +10,13 @@ wrote.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import utc_date
-from tidemark.operators import discovery, profile, shape, stats
+from tidemark.operators import companies, discovery, keys, profile, shape, stats
 from tidemark.operators import rules as R
 from tidemark.operators.normalize import column_name_map as _column_name_map
 from tidemark.operators.normalize import normalize_columns
@@ -183,6 +184,32 @@ def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
     return discovery.column_dependencies(table(spark, folder, RECORDS))
 
 
+def foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns whose values all occur in a column of another table: how undocumented tables refer to each other."""
+    names = ["customer", "supplier", "part", "orders", "lineitem", "nation", "region", "events", RECORDS, LANDING]
+    return keys.foreign_keys({name: table(spark, folder, name) for name in names})
+
+
+def candidate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest column sets that identify a row, for every table without a declared key."""
+    names = ["customer", "supplier", "part", "orders", "lineitem", "nation", "region", LANDING]
+    found = [keys.candidate_keys(table(spark, folder, name), name) for name in names]
+    return reduce(DataFrame.unionAll, found)
+
+
+def company_name_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Company names that are written in several ways, with the most frequent one proposed for each group."""
+    return companies.name_groups(table(spark, folder, RECORDS), "nom_raison_sociale", "siren")
+
+
+def dependency_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the repaired records, and returns what differs from the value that most of a company's records give."""
+    repaired = fresh_folder(spark, "repaired_records")
+    return companies.majority_repairs(
+        table(spark, folder, RECORDS), ["siren", "siret"],
+        ["nom_raison_sociale", "activite_principale", "categorie_juridique", "date_creation"], repaired, ["_id", "_file"])
+
+
 # -- shape ---------------------------------------------------------------------
 
 
