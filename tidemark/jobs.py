@@ -27,7 +27,7 @@ from tidemark.session import fresh_folder, table
 from tidemark.sources.files import stage_parquet
 from tidemark.sources import inference, landing, unread
 from tidemark.streaming import quality as squality
-from tidemark.streaming import replay
+from tidemark.streaming import replay, silence
 
 RECORDS = "company_records"
 LANDING = "landing_files"
@@ -440,6 +440,14 @@ def streaming_daily_counts_watermark(spark: SparkSession, folder: str) -> DataFr
     return _daily_counts(spark, folder, watermark_days=2)
 
 
+def source_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for every landing source that delivered nothing for over a week, streamed in landing order."""
+    work = fresh_folder(spark, "stream_silence")
+    return replay.replay(
+        table(spark, folder, RECORDS).select("_source", "_landed_at"), "_landed_at", 4, f"{work}/replay",
+        lambda stream: silence.silence_alerts(stream, f"{work}/out", f"{work}/chk"))
+
+
 # -- scans, renames and previews --------------------------------------------------
 
 
