@@ -22,7 +22,7 @@ from tidemark.operators.normalize import column_name_map as _column_name_map
 from tidemark.operators.normalize import normalize_columns
 from tidemark.operators.normalize import normalize_nested as _normalize_nested
 from tidemark.operators.normalize import schema_catalog as _schema_catalog
-from tidemark.plans import incremental, resume, staging
+from tidemark.plans import drift, incremental, resume, staging
 from tidemark.session import fresh_folder, table
 from tidemark.sources.files import stage_parquet
 from tidemark.sources import inference, landing, unread
@@ -440,6 +440,13 @@ def streaming_daily_counts_watermark(spark: SparkSession, folder: str) -> DataFr
     return _daily_counts(spark, folder, watermark_days=2)
 
 
+def value_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's numbers moved from one landing day to the next, from a kept sketch of each day."""
+    state = fresh_folder(spark, "day_sketches")
+    drift.write_day_sketches(records(spark, folder), state, "_SOURCE", "_LANDED_AT")
+    return drift.value_drift(spark, state)
+
+
 def source_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts for every landing source that delivered nothing for over a week, streamed in landing order."""
     work = fresh_folder(spark, "stream_silence")
