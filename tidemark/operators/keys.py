@@ -17,7 +17,7 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,9 +110,8 @@ def _fingerprints(df: DataFrame) -> DataFrame:
     return stored(df.select(*hashes).distinct(), "row-fingerprints")
 
 
-def _set_key(guess: int, width: int, seed: str) -> Column:
-    parts = [F.coalesce(F.col(f"{seed}{i}"), F.lit(0)) for i in range(width) if guess >> i & 1]
-    return F.xxhash64(F.lit(seed), *parts)
+def _set_key(guess: int, width: int, seed: str) -> str:
+    return f"xxhash64('{seed}', {', '.join(f'{seed}{i}' for i in range(width) if guess >> i & 1)})"
 
 
 def _agreeing_rows(rows: DataFrame, guesses: set[int], width: int) -> set[int]:
@@ -120,12 +119,14 @@ def _agreeing_rows(rows: DataFrame, guesses: set[int], width: int) -> set[int]:
 
     Some of the largest such sets are returned for each wrong guess, and none for a right one.
     """
-    entries = [F.struct(F.lit(guess).alias("guess"), _set_key(guess, width, "a").alias("first"),
-                        _set_key(guess, width, "b").alias("second")) for guess in sorted(guesses)]
-    columns = [F.coalesce(F.col(f"a{i}"), F.lit(0)).alias(f"a{i}") for i in range(width)]
-    same = [F.when(F.min(f"a{i}") == F.max(f"a{i}"), F.lit(1 << i)).otherwise(F.lit(0)) for i in range(width)]
-    found = (rows.select(*columns, F.inline(F.array(*entries))).groupBy("guess", "first", "second")
-             .agg(F.count(F.lit(1)).alias("n"), reduce(Column.__add__, same).cast("long").alias("same"))
+    # as SQL text, since hundreds of guesses make thousands of expressions
+    entries = [f"struct({guess}L AS guess, {_set_key(guess, width, 'a')} AS first, {_set_key(guess, width, 'b')} AS second)"
+               for guess in sorted(guesses)]
+    filled = rows.selectExpr(*[f"coalesce({seed}{i}, 0L) AS {seed}{i}" for i in range(width) for seed in "ab"])
+    same = " + ".join(f"if(min(a{i}) = max(a{i}), {1 << i}L, 0L)" for i in range(width))
+    found = (filled.selectExpr(*[f"a{i}" for i in range(width)], f"inline(array({', '.join(entries)}))")
+             .groupBy("guess", "first", "second")
+             .agg(F.count(F.lit(1)).alias("n"), F.expr(same).alias("same"))
              .where("n > 1").groupBy("guess", "same").count())
     order = F.row_number().over(Window.partitionBy("guess").orderBy(F.bit_count("same").desc(), "same"))
     best = found.withColumn("place", order).where(F.col("place") <= EVIDENCE_PER_GUESS)
