@@ -22,7 +22,7 @@ from tidemark.operators.normalize import column_name_map as _column_name_map
 from tidemark.operators.normalize import normalize_columns
 from tidemark.operators.normalize import normalize_nested as _normalize_nested
 from tidemark.operators.normalize import schema_catalog as _schema_catalog
-from tidemark.plans import drift, incremental, resume, staging
+from tidemark.plans import current, drift, incremental, resume, staging
 from tidemark.session import fresh_folder, table
 from tidemark.sources.files import stage_parquet
 from tidemark.sources import inference, landing, unread
@@ -392,6 +392,13 @@ def landing_stage_resume(spark: SparkSession, folder: str) -> DataFrame:
                                        days=180)
 
 
+def current_establishments(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of every establishment in the landing zone, from a table that later loads keep current."""
+    lf, root = _landing(spark, folder), fresh_folder(spark, "current")
+    current.load(lf, root, days=180)
+    return current.current_establishments(lf, root).select("SIRET", "latest._ID", "latest.DATE_MISE_A_JOUR", "records")
+
+
 # -- incremental and streaming --------------------------------------------------
 
 

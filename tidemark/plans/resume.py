@@ -14,6 +14,8 @@ stage into a root folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,9 @@ from tidemark.plans.staging import good_records, parsed_units
 from tidemark.sources import landing as L
 from tidemark.sources.files import read_batches, write_batch
 
+# given a batch's number and good records, further tables to write with it, by name
+FurtherTables = Callable[[int, DataFrame], dict[str, DataFrame]]
+
 LEDGER_SCHEMA = (T.StructType().add("source", "string").add("path", "string")
                  .add("records", "long").add("corrupt", "long"))
 
@@ -38,8 +43,12 @@ def landed_within(oldest: int, days: int) -> Column:
             & (F.col("landed_at") < F.timestamp_micros(F.lit(end))))
 
 
-def stage_next_batch(landing: DataFrame, root: str, days: int = 30, schema: T.StructType | None = None) -> bool:
-    """Stage the next batch of unstaged objects; False when nothing is pending."""
+def stage_next_batch(landing: DataFrame, root: str, days: int = 30, schema: T.StructType | None = None,
+                     further: FurtherTables | None = None) -> bool:
+    """Stage the next batch of unstaged objects; False when nothing is pending.
+
+    The tables that ``further`` makes count together with the batch, or not at all.
+    """
     spark = landing.sparkSession
     staged = ledger(spark, root)
     objects = landing.where(~L.is_sidecar(F.col("path")))
@@ -56,23 +65,25 @@ def stage_next_batch(landing: DataFrame, root: str, days: int = 30, schema: T.St
         F.sum(F.coalesce(F.array_size("records"), F.lit(0))).alias("records"),
         F.count_if(F.col("reason").isNotNull()).alias("corrupt"))
     paths = objects.where(landed).select("source", "path").distinct().join(staged.select("path"), "path", "left_anti")
+    records = good_records(unit_rows, schema)
     write_batch({
-        "staged": good_records(unit_rows, schema),
+        "staged": records,
         "quarantine": L.corrupt_quarantine(unit_rows),
         "ledger": paths.join(per_path, "path", "left").select(
             "source", "path", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("records", "corrupt")]),
+        **(further(batch, records) if further else {}),
     }, root.rstrip("/"), batch)
     return True
 
 
 def landing_stage_resume(landing: DataFrame, root: str, days: int = 30, max_batches: int | None = None,
-                         schema: T.StructType | None = None) -> DataFrame:
+                         schema: T.StructType | None = None, further: FurtherTables | None = None) -> DataFrame:
     """Stage pending objects batch by batch (up to ``max_batches``) and return the ledger.
 
     The result has one row per staged path: source, path, records, corrupt.
     """
     done = 0
-    while (max_batches is None or done < max_batches) and stage_next_batch(landing, root, days, schema):
+    while (max_batches is None or done < max_batches) and stage_next_batch(landing, root, days, schema, further):
         done += 1
     return ledger(landing.sparkSession, root).drop("batch")
 
