@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import utc_date
-from tidemark.operators import companies, discovery, keys, profile, shape, stats
+from tidemark.operators import companies, discovery, keys, outliers, profile, shape, stats
 from tidemark.operators import rules as R
 from tidemark.operators.normalize import column_name_map as _column_name_map
 from tidemark.operators.normalize import normalize_columns
@@ -202,6 +202,11 @@ def company_name_groups(spark: SparkSession, folder: str) -> DataFrame:
     return companies.name_groups(table(spark, folder, RECORDS), "nom_raison_sociale", "siren")
 
 
+def outlying_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Company records unlike all others in their numbers, dates and sizes, with what sets each apart."""
+    return outliers.outlying_records(records(spark, folder), ["_ID", "_SOURCE", "_FILE"])
+
+
 def dependency_repairs(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the repaired records, and returns what differs from the value that most of a company's records give."""
     repaired = fresh_folder(spark, "repaired_records")
