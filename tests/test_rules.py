@@ -196,6 +196,19 @@ def test_quarantine_lists_failed_checks(spark, folder):
     assert as_bag(got) == as_bag(want), diff(got, want)
 
 
+def test_every_record_is_written_to_one_side(spark, workdir):
+    rules = R.load_rules(spark.createDataFrame(
+        [(0, 1, None, "A", None, "CONTENT", "[0-9]+$", None)],
+        "rule_pos int, ID long, NAME string, FIELD string, SOURCE string, TYPE string, MATCH string, FORMAT_TYPE string"))
+    df = spark.createDataFrame([("1",), ("x",), (None,), ("1",)], "A string")
+    written = R.write_quarantine(df, rules, f"{workdir}/q")
+    assert as_bag(written.collect()) == as_bag(
+        [("1", [], True), ("x", ["0:A"], False), (None, ["0:A"], False), ("1", [], True)])
+    for side, rows in (("true", 2), ("false", 2)):
+        assert spark.read.parquet(f"{workdir}/q/valid={side}").count() == rows
+    assert R.write_quarantine(df.limit(0), rules, f"{workdir}/empty").collect() == []
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_validity_by_source_uses_scoped_rules(spark, folder):
     path = f"{data_root()}/{folder}"

@@ -34,6 +34,15 @@ LANDING = "landing_files"
 RULES = "quality_rules"
 
 
+def _dealt_out(df: DataFrame, *key: str) -> DataFrame:
+    """The table on all cores, for jobs whose work on a row takes far longer than moving it.
+
+    Only a small table is moved: one that is read in fewer tasks than there are cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, *key)
+
+
 def records(spark: SparkSession, folder: str) -> DataFrame:
     """Company records with top-level names normalized."""
     return normalize_columns(table(spark, folder, RECORDS))
@@ -181,7 +190,7 @@ def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
     """How well each column determines each other one, and how many records break that."""
-    return discovery.column_dependencies(table(spark, folder, RECORDS))
+    return discovery.column_dependencies(_dealt_out(table(spark, folder, RECORDS), "_file", "_id"))
 
 
 def foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,23 +304,16 @@ def rule_failing_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the clean set and the quarantine, and returns the quarantine."""
-    out = fresh_folder(spark, "record_quarantine")
-    R.write_quarantine(records(spark, folder), _rules(spark, folder), out)
-    return spark.read.parquet(f"{out}/quarantine").select("_ID", "_SOURCE", "_FILE", "failed")
+    checked = R.write_quarantine(records(spark, folder), _rules(spark, folder), fresh_folder(spark, "record_quarantine"))
+    return checked.where("not valid").select("_ID", "_SOURCE", "_FILE", "failed")
 
 
 # -- landing zone --------------------------------------------------------------
 
 
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The landing-zone objects.
-
-    A table that is read in fewer tasks than there are cores is small. It is dealt out
-    first, as parsing its texts takes far longer than moving them.
-    """
-    objects = table(spark, folder, LANDING)
-    cores = spark.sparkContext.defaultParallelism
-    return objects if objects.rdd.getNumPartitions() >= cores else objects.repartition(cores, "file_id")
+    """The landing-zone objects."""
+    return _dealt_out(table(spark, folder, LANDING), "file_id")
 
 
 def corrupt_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,17 +37,23 @@ def _exact_text(field: T.StructField) -> Column | None:
     return None
 
 
+def _digest(text: Column) -> Column:
+    """128 bits that stand for a text, NULL for NULL; long texts thus never leave their scan."""
+    # the seed comes first, as each hash only starts from the one before
+    return F.when(text.isNotNull(), F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b")))
+
+
 def column_dependencies(df: DataFrame) -> DataFrame:
     """How well each top-level text, number or time column determines each other one.
 
     ``exception_rows`` is the fewest rows to take away so that every value of the
     determinant has a single dependent value. Rows whose determinant is NULL are left
     out; a NULL dependent is a value like any other. Value pairs are counted once for
-    both directions.
+    both directions, by 128-bit hashes.
     """
     texts = {f.name: text for f in df.schema.fields if (text := _exact_text(f)) is not None}
     names = list(texts)
-    left = df.select(F.array(*texts.values()).alias("v")).select("v", F.posexplode("v").alias("i", "x"))
+    left = df.select(F.array(*map(_digest, texts.values())).alias("v")).select("v", F.posexplode("v").alias("i", "x"))
     later = F.slice("v", F.col("i") + 2, F.lit(max(len(names), 1)))
     both = left.select("i", "x", F.posexplode(later).alias("step", "y"))
     counts = (both.groupBy("i", (F.col("i") + F.col("step") + 1).alias("j"), "x", "y")

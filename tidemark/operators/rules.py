@@ -360,23 +360,22 @@ def rule_failing_values(df: DataFrame, rules: list[Rule], k: int = 20) -> DataFr
                     F.col("count").cast("bigint")))
 
 
-def quarantine_split(df: DataFrame, rules: list[Rule]) -> tuple[DataFrame, DataFrame]:
-    """Rows passing every content check, and rows failing any with their failed checks.
+def failed_checks(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The rows with ``failed``: the content checks that a row fails.
 
-    Checks are listed as '<rule_pos>:<column>' sorted by rule position, then
-    column name.  Both sides are row-wise projections of ``df``: no shuffle.
+    Checks are listed as '<rule_pos>:<column>' sorted by rule position, then column name.
     """
     checks = sorted(content_checks(rules, df.schema), key=lambda c: (c.rule.rule_pos, c.column_name))
     failed = F.array_compact(F.array(*[F.when(~c.valid_expr(), F.lit(c.label)) for c in checks])) \
         if checks else F.array().cast("array<string>")
-    tagged = df.withColumn("__failed", failed)
-    clean = tagged.where(F.size("__failed") == 0).drop("__failed")
-    quarantined = tagged.where(F.size("__failed") > 0).withColumnRenamed("__failed", "failed")
-    return clean, quarantined
+    return df.withColumn("failed", failed)
 
 
-def write_quarantine(df: DataFrame, rules: list[Rule], folder: str) -> None:
-    """Write the two sets of ``quarantine_split`` to ``<folder>/clean`` and ``<folder>/quarantine``."""
-    clean, quarantined = quarantine_split(df, rules)
-    clean.write.parquet(f"{folder.rstrip('/')}/clean")
-    quarantined.write.parquet(f"{folder.rstrip('/')}/quarantine")
+def write_quarantine(df: DataFrame, rules: list[Rule], folder: str) -> DataFrame:
+    """Write the rows with ``failed`` and ``valid``, checked once, and return them as written.
+
+    Rows that pass every check lie in ``<folder>/valid=true``, the quarantine in ``<folder>/valid=false``.
+    """
+    checked = failed_checks(df, rules).withColumn("valid", F.size("failed") == 0)
+    checked.write.partitionBy("valid").parquet(folder)
+    return df.sparkSession.read.schema(checked.schema).parquet(folder)
