@@ -49,6 +49,17 @@ def test_smallest_keys_hit_every_difference():
         assert keys.smallest_keys(6, same) == {k for k in right if not any(o != k and o & k == o for o in right)}
 
 
+def test_rows_dealt_out_once_settle_every_key_with_the_same_columns(spark):
+    data, names, table = random_table(spark, random.Random(8), 60, 4)
+    table = table.toDF(*[f"c{i}" for i in range(5)])
+    rows = {tuple("nan" if value != value else value for value in row) for row in data}
+    right = [key for key in range(1, 32) if len({tuple(r[i] for i in range(5) if key >> i & 1) for r in rows}) == len(rows)]
+    for within in range(1, 32):
+        found = keys._agreements_in_table(table, within, set(), 3)
+        own = {key for key in right if key & within == within}
+        assert keys.smallest_keys(5, found, within) == {k for k in own if not any(o != k and o & k == o for o in own)}
+
+
 def test_foreign_keys_equal_brute_force(spark):
     draw = random.Random(6)
     long = "x" * 100

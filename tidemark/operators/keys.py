@@ -6,18 +6,23 @@ columns are compared set by set and never value by value.
 
 ``candidate_keys`` guesses the smallest column sets that the rows seen so far allow. Rows
 that agree on a guess rule out every subset of the columns they agree on, which makes the
-next guesses better. Most guesses fail on a bounded sample. Those that the sample allows are
-tested over the whole table, all in one job, so what passes is exact.
+next guesses better. Most guesses fail on a bounded sample. The others are tested over the
+whole table, so what passes is exact. Rows that agree on a key's columns also agree on some
+of them, so the table is dealt out by a few columns that many guesses have in common, and
+each part then tests all of these guesses on its own.
 
-Values travel as two 64-bit hashes (keys) or, where they are long, as SHA-256 digests.
+Values travel as 64-bit numbers (keys) or, where they are long, as SHA-256 digests.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,8 +30,10 @@ from tidemark.functions.schema import column
 from tidemark.session import stored
 
 LONG_TEXT = 64
-SAMPLE_ROWS = 20_000  # the most rows that reach the driver, as hashes
-EVIDENCE_PER_GUESS = 20
+SAMPLE_ROWS = 20_000  # about the most rows that reach the driver, as numbers
+PART_ROWS = 200_000  # rows tested together in one task
+LARGEST_SHARE = 0.001  # of the rows, for one value of the columns that a table is dealt out by
+NO_VALUE = -0x5D3A_91C7_2E64_B80F  # stands for NULL
 
 FOREIGN_KEYS = ("table_name string, column_name string, ref_table string, ref_column string, "
                 "distinct_values bigint, ref_distinct_values bigint, ref_unique boolean")
@@ -89,10 +96,22 @@ def foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
                     (~F.col("ref_repeats")).alias("ref_unique")))
 
 
-def smallest_keys(width: int, agreeing: set[int]) -> set[int]:
-    """The smallest column sets that none of ``agreeing`` contains. A set is a number with a bit for each column."""
+def _largest(sets: Iterable[int]) -> set[int]:
+    """The sets that no other one contains."""
+    kept: list[int] = []
+    for one in sorted(set(sets), key=int.bit_count, reverse=True):
+        if all(one & ~other for other in kept):
+            kept.append(one)
+    return set(kept)
+
+
+def smallest_keys(width: int, agreeing: set[int], within: int = 0) -> set[int]:
+    """The smallest column sets that none of ``agreeing`` contains. A set is a number with a bit for each column.
+
+    With ``within``, which all of ``agreeing`` contain: the smallest that contain it too.
+    """
     every = (1 << width) - 1
-    keys = {1 << i for i in range(width)}
+    keys = {within} if within else {1 << i for i in range(width)}
     for same in sorted(agreeing, key=int.bit_count, reverse=True):
         differing = every & ~same
         short = {key for key in keys if not key & differing}
@@ -103,44 +122,83 @@ def smallest_keys(width: int, agreeing: set[int]) -> set[int]:
     return keys
 
 
-def _fingerprints(df: DataFrame) -> DataFrame:
-    """Two hashes of every column for each different row: ``a0, b0, a1, ...``; equal for equal values, NULL for NULL."""
-    hashes = [F.when(column(name).isNotNull(), F.xxhash64(F.lit(seed), column(name))).alias(f"{seed}{i}")
-              for i, name in enumerate(df.columns) for seed in "ab"]
-    return stored(df.select(*hashes).distinct(), "row-fingerprints")
+def _numbers(df: DataFrame) -> list[Column]:
+    """The columns as 64-bit numbers, equal for equal values: small for small whole numbers, else a hash."""
+    return [F.coalesce(F.col(f.name).cast("long") if isinstance(f.dataType, T.IntegralType) else
+                       F.when(F.col(f.name).isNotNull(), F.xxhash64(f.name)), F.lit(NO_VALUE)).alias(f.name)
+            for f in df.schema.fields]
+
 
+def _mixed(rows: np.ndarray, columns: int) -> np.ndarray:
+    """One number for each row's values in ``columns``."""
+    factors = np.random.default_rng(7).integers(1 << 62, size=len(rows)) * 2 + 1
+    mixed = np.zeros(rows.shape[1], dtype=np.int64)
+    for i in range(len(rows)):
+        if columns >> i & 1:
+            mixed = (mixed ^ mixed >> 29) * factors[i] + (rows[i] ^ rows[i] >> 32) * factors[-1 - i]
+    return mixed
 
-def _set_key(guess: int, width: int, seed: str) -> str:
-    return f"xxhash64('{seed}', {', '.join(f'{seed}{i}' for i in range(width) if guess >> i & 1)})"
 
+def _agreeing_on(rows: np.ndarray, guess: int, apart: np.ndarray | int = 0) -> set[int]:
+    """Largest column sets on which different rows agree, of those that contain ``guess``; none if it is a key."""
+    mixed = _mixed(rows, guess) + apart
+    order = np.argsort(mixed)
+    at = np.flatnonzero(mixed[order[1:]] == mixed[order[:-1]])
+    same = np.zeros(len(at), dtype=np.int64)
+    for i, values in enumerate(rows):
+        same |= (values[order[at]] == values[order[at + 1]]).astype(np.int64) << i
+    every = (1 << len(rows)) - 1
+    return _largest(s for s in np.unique(same).tolist() if s != every and s & guess == guess)
 
-def _agreeing_rows(rows: DataFrame, guesses: set[int], width: int) -> set[int]:
-    """For guesses that don't identify a row: column sets on which different rows agree.
 
-    Some of the largest such sets are returned for each wrong guess, and none for a right one.
+def agreements(rows: np.ndarray, within: int, known: set[int], apart: np.ndarray | int = 0) -> set[int]:
+    """Column sets on which different rows agree, enough to rule out every wrong key that contains ``within``.
+
+    ``rows`` has a row of numbers for each column. ``apart`` differs wherever the values in ``within`` do.
     """
-    # as SQL text, since hundreds of guesses make thousands of expressions
-    entries = [f"struct({guess}L AS guess, {_set_key(guess, width, 'a')} AS first, {_set_key(guess, width, 'b')} AS second)"
-               for guess in sorted(guesses)]
-    filled = rows.selectExpr(*[f"coalesce({seed}{i}, 0L) AS {seed}{i}" for i in range(width) for seed in "ab"])
-    same = " + ".join(f"if(min(a{i}) = max(a{i}), {1 << i}L, 0L)" for i in range(width))
-    found = (filled.selectExpr(*[f"a{i}" for i in range(width)], f"inline(array({', '.join(entries)}))")
-             .groupBy("guess", "first", "second")
-             .agg(F.count(F.lit(1)).alias("n"), F.expr(same).alias("same"))
-             .where("n > 1").groupBy("guess", "same").count())
-    order = F.row_number().over(Window.partitionBy("guess").orderBy(F.bit_count("same").desc(), "same"))
-    best = found.withColumn("place", order).where(F.col("place") <= EVIDENCE_PER_GUESS)
-    # a guess is part of what its rows agree on, whatever the hashes say
-    return {row.same | row.guess for row in best.collect()}
-
-
-def _agreeing_in_sample(sample: np.ndarray, guess: int) -> set[int]:
-    """The same for one guess and the rows of ``sample``, a row of hashes for each column."""
-    inside = np.array([guess >> i & 1 for i in range(len(sample))], dtype=bool)
-    order = np.lexsort(sample[inside])
-    same = sample[:, order[1:]] == sample[:, order[:-1]]
-    masks = np.unique((same[:, same[inside].all(axis=0)] * (1 << np.arange(len(sample)))[:, None]).sum(axis=0))
-    return set(sorted(masks.tolist(), key=int.bit_count)[-EVIDENCE_PER_GUESS:])
+    width = len(rows)
+    found = {same for same in known if same & within == within}
+    right: set[int] = set()
+    while guesses := smallest_keys(width, found, within) - right:
+        for guess in guesses:
+            if against := _agreeing_on(rows, guess, apart):
+                found |= against
+            else:
+                right.add(guess)
+        found = _largest(found)
+    return found
+
+
+def _shared_columns(sample: np.ndarray, guesses: set[int]) -> int:
+    """Columns to deal the table out by: part of as many guesses as possible, with no value on too many rows."""
+    places = [[i for i in range(len(sample)) if guess >> i & 1] for guess in guesses]
+    parts = {sum(1 << i for i in part) for own in places for n in (1, 2, 3) for part in combinations(own, n)}
+    covered = {part: sum(part & guess == part for guess in guesses) for part in parts | guesses}
+    for part in sorted(covered, key=lambda part: (-covered[part], part.bit_count(), part)):
+        if part in guesses or np.unique(_mixed(sample, part), return_counts=True)[1].max(initial=0) <= max(
+                2, LARGEST_SHARE * sample.shape[1]):
+            return part
+    raise ValueError("no guesses")
+
+
+def _agreements_in_table(df: DataFrame, within: int, known: set[int], parts: int) -> set[int]:
+    """``agreements`` of all rows of the table; rows that agree on ``within`` meet in one of ``parts`` parts."""
+    width = len(df.columns)
+    own = [name for i, name in enumerate(df.columns) if within >> i & 1]
+    dealt = df.select(F.xxhash64(F.lit("part"), *own).alias("apart"), *_numbers(df)).withColumn(
+        "part", F.pmod("apart", F.lit(parts)))
+
+    def tested(part: pa.Table) -> pa.Table:
+        apart = part["apart"].to_numpy()
+        order = np.argsort(apart)
+        again = apart[order[1:]] == apart[order[:-1]]
+        # a row that is alone with its values agrees with no other
+        met = order[np.append(again, False) | np.insert(again, 0, False)]
+        rows = np.array([part[f"c{i}"].to_numpy()[met] for i in range(width)])
+        return pa.table({"same": pa.array(sorted(agreements(rows, within, known, apart[met]) - known), pa.int64())})
+
+    found = dealt.groupBy("part").applyInArrow(tested, "same bigint").distinct()
+    return {row.same for row in found.collect()}
 
 
 def candidate_keys(df: DataFrame, table: str) -> DataFrame:
@@ -153,30 +211,23 @@ def candidate_keys(df: DataFrame, table: str) -> DataFrame:
     width = len(df.columns)
     if width > 62:
         raise ValueError(f"{table} has more than 62 columns")
-    rows = _fingerprints(df)
-    total, *filled = rows.agg(F.count(F.lit(1)), *[F.count(f"a{i}") for i in range(width)]).first()
-    hashes = rows.select(*[F.coalesce(F.col(f"a{i}"), F.lit(0)).alias(f"a{i}") for i in range(width)])
-    sample = np.array([column.to_numpy() for column in hashes.limit(SAMPLE_ROWS).toArrow().columns])
-
-    agreeing: set[int] = set()
+    names, df = df.columns, df.toDF(*[f"c{i}" for i in range(width)])
+    total, different, *filled = df.agg(F.count(F.lit(1)), F.approx_count_distinct(F.xxhash64(*df.columns), 0.02),
+                                       *[F.count(name) for name in df.columns]).first()
+    if total > SAMPLE_ROWS and different < 0.9 * total:
+        df = stored(df.distinct(), "different-rows")  # else one row's many copies would meet in one task
+    numbers = df.select(*_numbers(df))
+    share = different // SAMPLE_ROWS + 1 if total > SAMPLE_ROWS else 1
+    drawn = numbers.where(F.pmod(F.xxhash64(*df.columns), F.lit(share)) == 0).distinct()
+    sample = np.array([values.to_numpy() for values in drawn.toArrow().columns])
+
+    agreeing = agreements(sample, 0, set())
     keys = smallest_keys(width, agreeing) if total else set()
-    right: set[int] = set()  # tested over all rows
-    while keys:
-        allowed: set[int] = set()
-        while keys - allowed - right:
-            found = set()
-            for guess in keys - allowed - right:
-                found |= (against := _agreeing_in_sample(sample, guess))
-                if not against:
-                    allowed.add(guess)
-            agreeing |= found
-            keys = smallest_keys(width, agreeing)
-        if total <= SAMPLE_ROWS or not keys - right:
-            break
-        tested = keys - right
-        agreeing |= (found := _agreeing_rows(rows, tested, width))
-        right |= {key for key in tested if all(key & ~same for same in found)}
+    settled: list[int] = []  # all guesses that contain one of these are right
+    while total > SAMPLE_ROWS and (guesses := {key for key in keys if all(part & ~key for part in settled)}):
+        settled.append(_shared_columns(sample, guesses))
+        agreeing = _largest(agreeing | _agreements_in_table(df, settled[-1], agreeing, total // PART_ROWS + 1))
         keys = smallest_keys(width, agreeing)
-    found = [(table, ",".join(name for i, name in enumerate(df.columns) if key >> i & 1), key.bit_count(),
+    found = [(table, ",".join(name for i, name in enumerate(names) if key >> i & 1), key.bit_count(),
               any(filled[i] < total for i in range(width) if key >> i & 1)) for key in sorted(keys)]
     return df.sparkSession.createDataFrame(found, CANDIDATE_KEYS)
