@@ -8,6 +8,8 @@ import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+
 from tidemark.functions.components import linked_groups
 from tidemark.operators import companies
 
@@ -65,6 +67,27 @@ def test_name_groups_equal_brute_force(spark):
     assert companies.name_groups(table.limit(0), "name", "siren").count() == 0
 
 
+def test_similar_sets_have_a_mark_in_common_and_others_hardly_ever():
+    draw = np.random.default_rng(4)
+    common = draw.integers(1 << 62, size=8)  # pieces that all names have
+    for size in (1, 4, 5, 9, 20, 33, 47, 150):
+        sets = []
+        for _ in range(60):
+            own = np.append(common[: size // 3], draw.integers(1 << 62, size=size))[:size]
+            shared = -(-size * 4 // 5)
+            sets += [own, own[-shared:], np.append(own, draw.integers(1 << 62, size=size // 4))]
+        sizes = np.array([len(s) for s in sets])
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        holders = defaultdict(set)
+        for turn in range(3):
+            for name, mark in zip(*companies._marks(np.concatenate(sets), owner, sizes, turn, 3), strict=True):
+                holders[int(mark)].add(int(name))
+        met = {pair for names in holders.values() for pair in combinations(sorted(names), 2)}
+        assert all({(k, k + 1), (k, k + 2)} <= met for k in range(0, len(sets), 3))
+        if size >= 9:
+            assert sum(a // 3 != b // 3 for a, b in met) < len(sets) * len(sets) / 20
+
+
 def test_repairs_follow_the_majority(spark, workdir):
     draw = random.Random(3)
     records = [(i, draw.choice([None, *"abcdefgh"]), draw.choice([None, *"pqrstuvwxyz", "a"]),

@@ -1,8 +1,9 @@
 """Records that speak of one company in different ways.
 
 ``name_groups`` finds names that are written alike, by an exact similarity join of their
-three-character pieces. Two sets that share four fifths of their pieces must share one of
-the rarest few of each, so only names with such a piece in common are compared.
+three-character pieces. Two sets that share four fifths of their pieces differ in few. With all
+possible pieces dealt into more parts than that, the two are equal in some parts, so only
+names that have whole parts in common are compared.
 
 ``majority_repairs`` links records by any of several ids, and takes the value that most
 records of a company give.
@@ -12,8 +13,12 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from functools import cache
+from collections.abc import Iterator
+from functools import cache, reduce
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +26,13 @@ from tidemark.functions.components import linked_groups
 from tidemark.functions.schema import column
 from tidemark.session import stored
 
+# how many pieces two names may differ in; a number in between counts as the next one
+DIFFERENCES = np.array([*range(9), *(int(8 * 1.25**i) for i in range(1, 60))])
+PARTS_IN_PAIRS = 8  # up to so many differences, two equal parts are looked for, else one
+MARKS_AT_ONCE = 40_000_000  # compared before the next ones have their turn, which bounds the disk
+MARKS_PER_NAME = 30  # about
+MARKS_PER_TASK = 500_000
+
 
 @cache
 def _accented() -> tuple[str, str]:
@@ -44,32 +56,86 @@ def _pieces(text: Column) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) - 2), lambda i: F.substring(text, i, F.lit(3))))
 
 
+def _marks(pieces: np.ndarray, name: np.ndarray, size: np.ndarray, turn: int, turns: int) -> tuple[np.ndarray, np.ndarray]:
+    """``name, mark``: similar names have a mark in common. ``pieces`` are hashes, each of the ``name`` beside it.
+
+    Sets of n and m pieces that share 0.8 of all differ in (n + m) / 9 at most. For every number of
+    differences that a name can have with a similar one, the pieces are dealt into one or two
+    parts more; a mark stands for what the name has in one part, or in two. All turns together give all marks.
+    """
+    least, most = (np.searchsorted(DIFFERENCES, (size + other) // 9) for other in (-(-size * 4 // 5), size * 5 // 4))
+    names, marks = [name[:0]], [pieces[:0]]
+    for at in range(least.min(initial=0), most.max(initial=-1) + 1):
+        own = np.flatnonzero((least <= at) & (at <= most))
+        together = 2 if DIFFERENCES[at] <= PARTS_IN_PAIRS else 1
+        parts = int(DIFFERENCES[at]) + together
+        place = np.full(len(size), -1)
+        place[own] = np.arange(len(own))
+        inside = place[name] >= 0
+        held = np.zeros((len(own), parts), dtype=np.int64)
+        np.add.at(held, (place[name[inside]], (pieces[inside] >> 20) % parts), pieces[inside])
+        for i, chosen in enumerate(combinations(range(parts), together)):
+            if i % turns == turn:
+                mark = np.full(len(own), hash((at, *chosen)), dtype=np.int64)
+                for part in chosen:
+                    mark = (mark ^ mark >> 31) * 0x5851F42D4C957F2D + held[:, part]
+                names.append(own)
+                marks.append(mark ^ mark >> 31)
+    return np.concatenate(names), np.concatenate(marks)
+
+
+def _met(part: pa.Table) -> pa.Table:
+    """Pairs of names with a mark in common whose sketches allow the similarity."""
+    mark = part["mark"].to_numpy()
+    order = np.argsort(mark)
+    mark = mark[order]
+    name, sketch, size = (part[c].to_numpy()[order] for c in ("id", "sketch", "size"))
+    first, step, found = np.arange(len(mark)), 1, []
+    while len(first := first[first + step < len(mark)]) and len(first := first[mark[first] == mark[first + step]]):
+        # a piece that only one of two names has changes one bit at most
+        differing = np.bitwise_count((sketch[first] ^ sketch[first + step]).view(np.uint64)).astype(np.int64)
+        near = differing * 9 <= size[first] + size[first + step]
+        found.append(np.sort([name[first[near]], name[first[near] + step]], axis=0))
+        step += 1
+    a, b = np.unique(np.concatenate(found, axis=1), axis=1) if found else (name[:0], name[:0])
+    return pa.table({"a": a, "b": b})
+
+
 def similar_names(plain: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of different ``plain`` texts that share at least 0.8 of all their pieces.
 
-    Each text's pieces are put in order, rarest first. For n pieces the first n - ceil(0.8 n) + 1
-    are enough to meet every similar text. Whole sets are compared only for pairs that
-    meet there, have sizes that allow the similarity, and meet first in that piece.
+    Only names with a mark in common are compared (see ``_marks``): first by a sketch of 64
+    bits, then by their whole sets.
     """
-    sets = stored(plain.select("plain", F.posexplode(_pieces(F.col("plain"))).alias("at", "piece")).drop("at"), "name-pieces")
-    counts = sets.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
-    ordered = (sets.join(counts, "piece").groupBy("plain")
-               .agg(F.sort_array(F.collect_list(F.struct("n", "piece"))).alias("ordered"))
-               .select("plain", F.transform("ordered", lambda p: p["piece"]).alias("pieces"), F.size("ordered").alias("size")))
-    ordered = stored(ordered, "name-sets")
-    first = F.slice("pieces", 1, F.col("size") - F.ceil(F.col("size") * 4 / 5).cast("int") + 1)
-    short = ordered.select("plain", "size", first.alias("first"), F.explode(first).alias("piece"))
-    a, b = short.alias("a"), short.alias("b")
-    meets_first = F.element_at(F.array_intersect("a.first", "b.first"), 1) == F.col("a.piece")
-    pairs = (a.join(b, F.col("a.piece") == F.col("b.piece"))
-             .where((F.col("a.plain") < F.col("b.plain")) & (F.col("a.size") * 5 >= F.col("b.size") * 4)
-                    & (F.col("b.size") * 5 >= F.col("a.size") * 4) & meets_first)
-             .select(F.col("a.plain").alias("a"), F.col("b.plain").alias("b")))
-    left = ordered.select(F.col("plain").alias("a"), F.col("pieces").alias("left"))
-    right = ordered.select(F.col("plain").alias("b"), F.col("pieces").alias("right"))
+    sets = stored(plain.select(F.monotonically_increasing_id().alias("id"), "plain", _pieces(F.col("plain")).alias("pieces")),
+                  "name-pieces")
+    count = sets.count()
+    turns = count * MARKS_PER_NAME // MARKS_AT_ONCE + 1
+    tasks = count * MARKS_PER_NAME // turns // MARKS_PER_TASK + 1
+    hashed = sets.select("id", F.transform("pieces", lambda p: F.xxhash64(p)).alias("pieces"))
+
+    def pairs(turn: int) -> DataFrame:
+        def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                pieces = batch["pieces"].flatten().to_numpy()
+                size = batch["pieces"].value_lengths().to_numpy().astype(np.int64)
+                owner = np.repeat(np.arange(len(size)), size)
+                sketch = np.zeros(len(size), dtype=np.int64)
+                np.bitwise_or.at(sketch, owner, np.int64(1) << (pieces & 63))
+                name, mark = _marks(pieces, owner, size, turn, turns)
+                yield pa.RecordBatch.from_pydict({"part": mark % tasks, "mark": mark, "id": batch["id"].to_numpy()[name],
+                                                  "sketch": sketch[name], "size": size[name]})
+
+        marks = hashed.mapInArrow(marked, "part long, mark long, id long, sketch long, size long")
+        return stored(marks.groupBy("part").applyInArrow(_met, "a long, b long").distinct(), "name-pairs")
+
+    met = reduce(DataFrame.unionAll, [pairs(turn) for turn in range(turns)]).distinct()
+    left = sets.select(F.col("id").alias("a"), F.col("plain").alias("left_name"), F.col("pieces").alias("left"))
+    right = sets.select(F.col("id").alias("b"), F.col("plain").alias("right_name"), F.col("pieces").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(shared * 5 >= (F.size("left") + F.size("right") - shared) * 4).select("a", "b"))
+    return (met.join(left, "a").join(right, "b")
+            .where(shared * 5 >= (F.size("left") + F.size("right") - shared) * 4)
+            .select(F.col("left_name").alias("a"), F.col("right_name").alias("b")))
 
 
 def name_groups(records: DataFrame, name: str, unit: str) -> DataFrame:
