@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -17,9 +18,7 @@ from tidemark.operators import rules as R
 from tidemark.sources.unread import unread_part
 
 
-def test_dependencies_match_a_count_of_value_pairs(spark):
-    rows = [("a", 1, 0.0), ("a", 1, -0.0), ("a", 2, 1.5), ("b", None, 1.5), (None, 2, None), ("b", None, 2.0)]
-    df = spark.createDataFrame(rows, "k string, n int, `x.y` double")
+def check_dependencies(df, rows: list[tuple]) -> None:
     want = []
     for (i, a), (j, b) in permutations(enumerate(df.columns), 2):
         groups = defaultdict(Counter)
@@ -33,6 +32,26 @@ def test_dependencies_match_a_count_of_value_pairs(spark):
     assert as_bag(got) == as_bag(want), diff(got, want)
 
 
+def test_dependencies_match_a_count_of_value_pairs(spark):
+    rows = [("a", 1, 0.0), ("a", 1, -0.0), ("a", 2, 1.5), ("b", None, 1.5), (None, 2, None), ("b", None, 2.0)]
+    check_dependencies(spark.createDataFrame(rows, "k string, n int, `x.y` double"), rows)
+
+
+def test_dependencies_of_frequent_and_rare_values(spark, monkeypatch):
+    draw = random.Random(4)
+    rows = [(draw.choice(["a", "b", None]), draw.randrange(150), draw.choice([1, 1, 1, 1, None, draw.randrange(90)]), str(k // 2))
+            for k in range(400)]
+    monkeypatch.setattr(discovery, "PART_ROWS", 100)
+    monkeypatch.setattr(discovery, "ROWS_AT_ONCE", 800)
+    df = spark.createDataFrame(rows, "few string, many int, mixed long, pairs string")
+    check_dependencies(df, rows)
+    # rows are dealt out once for each column, not for each pair of columns
+    dealt = []
+    monkeypatch.setattr(discovery, "_by_rare_values", lambda *a, f=discovery._by_rare_values: dealt.append(a[1]) or f(*a))
+    discovery.column_dependencies(df)
+    assert dealt == [[0, 1], [2, 3]]
+
+
 def test_dependencies_of_an_empty_table(spark):
     got = discovery.column_dependencies(spark.createDataFrame([], "a string, b date, c boolean")).collect()
     assert [tuple(r) for r in got] == [("a", "b", 0, 0, 0, 0, None), ("b", "a", 0, 0, 0, 0, None)]

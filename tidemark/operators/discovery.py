@@ -1,46 +1,104 @@
 """Facts about records that nobody wrote down: dependencies between columns, and rules.
 
-Both operators read the table once and shuffle counts of values, combined before the
-shuffle, so a value that a third of the rows share costs no more than any other.
+Values that many rows share are counted before anything is shuffled, so a value that a third
+of the rows share costs no more than any other.
 """
 
 from __future__ import annotations
 
 import itertools
 import re
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.numbers import NO_VALUE, as_numbers
 from tidemark.functions.schema import column, is_numeric, is_string
+from tidemark.session import stored
 
 DEPENDENCIES = ("determinant string, dependent string, rows bigint, groups bigint, broken_groups bigint, "
                 "exception_rows bigint, strength double")
 SUGGESTIONS = ("column_name string, shape string, FIELD string, TYPE string, MATCH string, FORMAT_TYPE string, "
                "total_count bigint, valid_count bigint, validity_rate double")
 
+COUNTS = "i long, j long, x long, rows long, groups long, broken long, lost long, most long"
+SAMPLE_ROWS = 20_000
+FREQUENT_SHARE = 0.001
+PART_ROWS = 200_000  # rows counted together in one task
+ROWS_AT_ONCE = 20_000_000  # dealt out before the next columns have their turn, which bounds the disk
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _CLASSES = {"9": "[0-9]", "A": "[A-Z]", "a": "[a-z]"}
 
 
-def _exact_text(field: T.StructField) -> Column | None:
-    """A value as text that is equal only for equal values; None for types that are not compared."""
-    value = column(field.name)
-    if isinstance(field.dataType, T.TimestampType):
-        return F.unix_micros(value).cast("string")
-    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
-        return (value + F.lit(0.0)).cast("string")  # the two zeros are one value
-    if is_string(field.dataType) or is_numeric(field.dataType) or isinstance(
-            field.dataType, (T.DateType, T.TimestampNTZType)):
-        return value.cast("string")
-    return None
+def _is_compared(dtype: T.DataType) -> bool:
+    return is_string(dtype) or is_numeric(dtype) or isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType))
+
+
+def _frequent_values(values: DataFrame, total: int) -> list[list[int]]:
+    """For each column the values that many rows share, as far as a sample of the rows shows them."""
+    drawn = values.sample(min(1.0, SAMPLE_ROWS / max(total, 1)), 1).toArrow()
+    found = []
+    for numbers in drawn.columns:
+        value, rows = np.unique(numbers.to_numpy(), return_counts=True)
+        found.append(value[(rows > 3 + FREQUENT_SHARE * len(drawn)) & (value != NO_VALUE)].tolist())
+    return found
 
 
-def _digest(text: Column) -> Column:
-    """128 bits that stand for a text, NULL for NULL; long texts thus never leave their scan."""
-    # the seed comes first, as each hash only starts from the one before
-    return F.when(text.isNotNull(), F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b")))
+def _by_rare_values(values: DataFrame, places: list[int], frequent: list[list[int]], parts: int) -> DataFrame:
+    """Counts of the rows that have a rare value in one of ``places``; the rows with that value meet in one task.
+
+    Without ``x``: ``rows, groups, broken, lost`` of the rare values of column i, with column j as
+    the dependent. With ``x``: the most rows that a frequent value x of column i shares with a rare one of column j.
+    """
+    dealt = values.select("*", F.inline(F.array_compact(F.array(*[
+        F.when(~F.col(f"c{i}").isin([NO_VALUE, *frequent[i]]), F.struct(
+            F.lit(i).alias("place"), F.pmod(F.xxhash64(F.lit("part"), f"c{i}"), F.lit(parts)).alias("part")))
+        for i in places]))))
+    often = [np.array(own, dtype=np.int64) for own in frequent]
+
+    def counted(part: pa.Table) -> pa.Table:
+        place = part["place"][0].as_py()
+        _, group, sizes = np.unique(part[f"c{place}"].to_numpy(), return_inverse=True, return_counts=True)
+        met = np.flatnonzero(sizes[group] > 1)  # a value on one row breaks nothing
+        group = group[met]
+        found = []
+        for i in range(len(often)):
+            if i == place:
+                continue
+            other = part[f"c{i}"].to_numpy()[met]
+            order = np.lexsort((other, group))
+            by_group, by_other = group[order], other[order]
+            starts = np.flatnonzero(np.append(True, (by_group[1:] != by_group[:-1]) | (by_other[1:] != by_other[:-1]))[:len(met)])
+            rows = np.diff(np.append(starts, len(met)))
+            most = np.ones(len(sizes), dtype=np.int64)
+            np.maximum.at(most, by_group[starts], rows)
+            found.append((place, i, None, len(part), len(sizes), int((sizes > most).sum()), int((sizes - most).sum()), None))
+            shared = np.isin(by_other[starts], often[i])
+            value, at = np.unique(by_other[starts][shared], return_inverse=True)
+            most = np.zeros(len(value), dtype=np.int64)
+            np.maximum.at(most, at, rows[shared])
+            found += [(i, place, x, None, None, None, None, n) for x, n in zip(value.tolist(), most.tolist(), strict=True)]
+        names = ("i", "j", "x", "rows", "groups", "broken", "lost", "most")
+        return pa.table({name: pa.array(column, pa.int64()) for name, column in zip(names, zip(*found, strict=True), strict=True)})
+
+    sums = [F.sum(name).alias(name) for name in ("rows", "groups", "broken", "lost")]
+    return (dealt.groupBy("place", "part").applyInArrow(counted, COUNTS)
+            .groupBy("i", "j", "x").agg(*sums, F.max("most").alias("most")))
+
+
+def _frequent_pairs(values: DataFrame, frequent: list[list[int]]) -> DataFrame:
+    """``i, x, j, y, n``: rows on which frequent values, or NULLs, of two columns meet; each column with itself too."""
+    own = F.array_compact(F.array(*[
+        F.when(F.col(f"c{i}").isin([NO_VALUE, *found]), F.struct(F.lit(i).cast("long").alias("i"), F.col(f"c{i}").alias("x")))
+        for i, found in enumerate(frequent)]))
+    return (values.select(own.alias("all")).select("all", F.posexplode("all").alias("at", "own"))
+            .select("own.*", F.explode(F.slice("all", F.col("at") + 1, F.size("all"))).alias("other"))
+            .groupBy("i", "x", F.col("other.i").alias("j"), F.col("other.x").alias("y")).agg(F.count(F.lit(1)).alias("n")))
 
 
 def column_dependencies(df: DataFrame) -> DataFrame:
@@ -48,28 +106,40 @@ def column_dependencies(df: DataFrame) -> DataFrame:
 
     ``exception_rows`` is the fewest rows to take away so that every value of the
     determinant has a single dependent value. Rows whose determinant is NULL are left
-    out; a NULL dependent is a value like any other. Value pairs are counted once for
-    both directions, by 128-bit hashes.
+    out; a NULL dependent is a value like any other.
+
+    A group's exceptions are its rows without those of its most frequent dependent value. The
+    rows of a rare value meet in one task, which counts all other columns. Frequent values are
+    never brought together: theirs are counted where they meet rare values of the other
+    column, and pairs of two frequent values are few.
     """
-    texts = {f.name: text for f in df.schema.fields if (text := _exact_text(f)) is not None}
-    names = list(texts)
-    left = df.select(F.array(*map(_digest, texts.values())).alias("v")).select("v", F.posexplode("v").alias("i", "x"))
-    later = F.slice("v", F.col("i") + 2, F.lit(max(len(names), 1)))
-    both = left.select("i", "x", F.posexplode(later).alias("step", "y"))
-    counts = (both.groupBy("i", (F.col("i") + F.col("step") + 1).alias("j"), "x", "y")
-              .agg(F.count(F.lit(1)).alias("n")))
-    directed = counts.select(F.inline(F.array(F.struct("i", "j", "x", "n"),
-                                              F.struct(F.col("j").alias("i"), F.col("i").alias("j"),
-                                                       F.col("y").alias("x"), "n"))))
-    groups = directed.where(F.col("x").isNotNull()).groupBy("i", "j", "x").agg(
-        F.sum("n").alias("rows"), F.max("n").alias("most"), F.count(F.lit(1)).alias("values"))
-    found = groups.groupBy("i", "j").agg(
-        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("groups"),
-        F.count_if(F.col("values") > 1).alias("broken_groups"),
-        F.sum(F.col("rows") - F.col("most")).alias("exception_rows"))
+    names = [f.name for f in df.schema.fields if _is_compared(f.dataType)]
+    values = df.select(*map(column, names)).toDF(*[f"c{i}" for i in range(len(names))])
+    values = values.select(*as_numbers(values))
     pairs = df.sparkSession.createDataFrame(
         [(i, j, names[i], names[j]) for i, j in itertools.permutations(range(len(names)), 2)],
-        "i int, j int, determinant string, dependent string")
+        "i long, j long, determinant string, dependent string")
+    if len(names) < 2:
+        return df.sparkSession.createDataFrame([], DEPENDENCIES)
+    total = values.count()
+    frequent = _frequent_values(values, total)
+    at_once = max(1, ROWS_AT_ONCE // max(total, 1))
+    rare = reduce(DataFrame.unionAll, [
+        stored(_by_rare_values(values, list(places), frequent, total // PART_ROWS + 1), "rare-values")
+        for places in itertools.batched(range(len(names)), at_once)])
+    met = stored(_frequent_pairs(values, frequent), "frequent-values")
+
+    apart = met.where("i != j")
+    most = (apart.select("i", "j", "x", "n").unionAll(apart.select(F.col("j").alias("i"), F.col("i").alias("j"), "y", "n"))
+            .unionAll(rare.where("x is not null").select("i", "j", "x", "most"))
+            .groupBy("i", "j", "x").agg(F.max("n").alias("most")))
+    groups = (met.where((F.col("i") == F.col("j")) & (F.col("x") != NO_VALUE)).select("i", "x", F.col("n").alias("rows"))
+              .join(pairs.select("i", "j"), "i").join(most, ["i", "j", "x"], "left")
+              .withColumn("lost", F.col("rows") - F.coalesce("most", F.lit(1))))
+    of_frequent = groups.select("i", "j", "rows", F.lit(1).alias("groups"), (F.col("lost") > 0).cast("int").alias("broken"), "lost")
+    found = (rare.where("x is null").select("i", "j", "rows", "groups", "broken", "lost").unionAll(of_frequent)
+             .groupBy("i", "j").agg(F.sum("rows").alias("rows"), F.sum("groups").alias("groups"),
+                                    F.sum("broken").alias("broken_groups"), F.sum("lost").alias("exception_rows")))
     numbers = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                for c in ("rows", "groups", "broken_groups", "exception_rows")]
     strength = F.when(F.col("rows") > 0, 1 - F.col("exception_rows") / F.col("rows"))

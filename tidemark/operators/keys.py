@@ -22,10 +22,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.numbers import as_numbers
 from tidemark.functions.schema import column
 from tidemark.session import stored
 
@@ -33,7 +34,6 @@ LONG_TEXT = 64
 SAMPLE_ROWS = 20_000  # about the most rows that reach the driver, as numbers
 PART_ROWS = 200_000  # rows tested together in one task
 LARGEST_SHARE = 0.001  # of the rows, for one value of the columns that a table is dealt out by
-NO_VALUE = -0x5D3A_91C7_2E64_B80F  # stands for NULL
 
 FOREIGN_KEYS = ("table_name string, column_name string, ref_table string, ref_column string, "
                 "distinct_values bigint, ref_distinct_values bigint, ref_unique boolean")
@@ -122,13 +122,6 @@ def smallest_keys(width: int, agreeing: set[int], within: int = 0) -> set[int]:
     return keys
 
 
-def _numbers(df: DataFrame) -> list[Column]:
-    """The columns as 64-bit numbers, equal for equal values: small for small whole numbers, else a hash."""
-    return [F.coalesce(F.col(f.name).cast("long") if isinstance(f.dataType, T.IntegralType) else
-                       F.when(F.col(f.name).isNotNull(), F.xxhash64(f.name)), F.lit(NO_VALUE)).alias(f.name)
-            for f in df.schema.fields]
-
-
 def _mixed(rows: np.ndarray, columns: int) -> np.ndarray:
     """One number for each row's values in ``columns``."""
     factors = np.random.default_rng(7).integers(1 << 62, size=len(rows)) * 2 + 1
@@ -185,7 +178,7 @@ def _agreements_in_table(df: DataFrame, within: int, known: set[int], parts: int
     """``agreements`` of all rows of the table; rows that agree on ``within`` meet in one of ``parts`` parts."""
     width = len(df.columns)
     own = [name for i, name in enumerate(df.columns) if within >> i & 1]
-    dealt = df.select(F.xxhash64(F.lit("part"), *own).alias("apart"), *_numbers(df)).withColumn(
+    dealt = df.select(F.xxhash64(F.lit("part"), *own).alias("apart"), *as_numbers(df)).withColumn(
         "part", F.pmod("apart", F.lit(parts)))
 
     def tested(part: pa.Table) -> pa.Table:
@@ -216,7 +209,7 @@ def candidate_keys(df: DataFrame, table: str) -> DataFrame:
                                        *[F.count(name) for name in df.columns]).first()
     if total > SAMPLE_ROWS and different < 0.9 * total:
         df = stored(df.distinct(), "different-rows")  # else one row's many copies would meet in one task
-    numbers = df.select(*_numbers(df))
+    numbers = df.select(*as_numbers(df))
     share = different // SAMPLE_ROWS + 1 if total > SAMPLE_ROWS else 1
     drawn = numbers.where(F.pmod(F.xxhash64(*df.columns), F.lit(share)) == 0).distinct()
     sample = np.array([values.to_numpy() for values in drawn.toArrow().columns])
