@@ -139,6 +139,15 @@ def test_dirty_units(spark):
     assert recon == {"landing/s01/2025-03-01/a": (5, 4, 6, False, True)}
 
 
+def test_units_lose_one_line_end_and_keep_their_line_number(spark):
+    # made-up texts that aren't JSON, so that each unit is returned with its text
+    rows = [("landing/s/d/a/x.jsonl", 0, "a\r\n\nb\r\r\n\rc\r"), ("landing/s/d/a/y.jsonl", 0, "a\n\r\n \u2028\nb"),
+            ("landing/s/d/a/z.json", 0, "a\r\n\r\n"), ("landing/s/d/a/w.json", 0, "\ufeff\ufeffa\n\r"), ("landing/s/d/a/v.json", 0, "\r\n")]
+    got = {(r.path[-7:], r.line, r.text) for r in L.units(landing_frame(spark, rows)).collect()}
+    assert got == {("x.jsonl", 1, "a"), ("x.jsonl", 3, "b\r"), ("x.jsonl", 4, "\rc"), ("y.jsonl", 1, "a"), ("y.jsonl", 4, "b"),
+                   ("/z.json", None, "a\r\n"), ("/w.json", None, "\ufeff\ufeffa\n")}
+
+
 def test_inferred_types_follow_the_json_reader(spark, workdir):
     # Made-up records for the test, one kind of type conflict per key.
     records = [
@@ -178,6 +187,23 @@ def test_schema_drift_between_folders(spark):
                    (f2, f1, "d", "added", None, "boolean")}
 
 
+def test_schema_drift_of_odd_folders(spark):
+    # made-up folders: one whose records have no keys, one without records, one shared by two sources, one of no source
+    day = dt.datetime(2025, 1, 1)
+    texts = [("s", "f1/x", '[{"a": 1}]'), ("s", "f2/x", "[{}]"), ("s", "f3/x", "[]"), ("s", "f4/x", '[{"a": 1}]'),
+             ("t", "f4/y", '[{"a": "x"}]'), ("t", "f5/x", '[{"a": "x"}]'), (None, "g1/x", '{"a": 1}'), (None, "g2/x", '{"a": 1}')]
+    rows = [(i, s, f"{path}.json", day, 1, text) for i, (s, path, text) in enumerate(texts)]
+    got = [tuple(r) for r in inference.schema_drift_by_batch(spark.createDataFrame(rows, LANDING_SCHEMA)).collect()]
+    assert Counter(got) == Counter([("s", "f2", "f1", "a", "removed", "bigint", None), ("s", "f4", "f2", "a", "added", None, "string"),
+                                    (None, "g2", "g1", "a", "added", None, "bigint"),
+                                    (None, "g2", "g1", "a", "removed", "bigint", None)])
+
+
+def test_schema_drift_parses_each_text_once(spark, small):
+    plan = inference.schema_drift_by_batch(spark.read.parquet(f"{small}/landing_files.parquet"))._jdf.queryExecution()
+    assert "parseJson" not in plan.optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_metadata_scan_reads_each_sidecar_once(spark, folder):
     path = f"{data_root()}/{folder}"

schema_drift_by_batch: read and parse each landing text once

Symptom: comparing the schemas of batch folders took 6710 CPU seconds per GB of landing files, and the work was nearly all JSON parsing.
Evidence: three stages each parsed all 3200 objects (48, 42 and 40 s of JVM CPU): one for the key types and two for the list of folders. Within a stage, conditions on a unit's text stripped its line end again each time, as the optimizer copies the expression into every condition.
Fix: the key types of each folder are stored with the sources that have the folder, and the comparison works from this small table, which is never broadcast. A unit's text loses its line end as it is split off; texts without NaN or Infinity skip the patterns that replace them.
Effect: at 1 GB of input CPU 2284 -> 558 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.22 GB, longest task 122 -> 42 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 10468 -> 2190 s, shuffle 0.38 -> 0.38 GB, spill 1.25 -> 1.00 GB, read 3.79 -> 1.35 GB, longest task 270 -> 133 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 1960 -> 547 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.22 GB, longest task 91 -> 42 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -25,16 +25,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import stored
 from tidemark.sources import landing as L
 
 # a fraction where a value stands; with an exponent it stays a double, also if it is whole
-_FRACTION = "(?<=[:\\[,])([ \\t\\r\\n]*-?[0-9]+\\.[0-9]+)(?=[ \\t\\r\\n]*[,\\]}])"
+_FRACTION = "([:\\[,][ \\t\\r\\n]*-?[0-9]+\\.[0-9]+)(?=[ \\t\\r\\n]*[,\\]}])"
 _NON_FINITE = "([:\\[,][ \\t\\r\\n]*)(?:NaN|-?Infinity)([ \\t\\r\\n]*[,\\]}])"
 
 
 def _finite(text: Column) -> Column:
     once = F.regexp_replace(text, _NON_FINITE, "$10.5$2")
-    return F.regexp_replace(once, _NON_FINITE, "$10.5$2")
+    held = text.contains("NaN") | text.contains("Infinity")
+    return F.when(held, F.regexp_replace(once, _NON_FINITE, "$10.5$2")).otherwise(text)
 
 
 @contextmanager
@@ -56,8 +58,9 @@ def record_variants(unit_rows: DataFrame, *keep: str) -> DataFrame:
 
 
 def _record_variants(unit_rows: DataFrame, *keep: str) -> DataFrame:
-    u = unit_rows.where(F.coalesce(F.col("reason"), F.lit("")) != "malformed")
-    text = _finite(F.regexp_replace(F.col("text"), "^﻿", ""))
+    u = unit_rows.where(F.coalesce(F.col("reason"), F.lit("")) != "malformed").select(
+        *keep, _finite(L.without_mark(F.col("text"))).alias("text"))
+    text = F.col("text")
     first = F.regexp_extract(text, "^[ \\t\\r\\n]*(.)", 1)
     elements = F.when(first == "[", F.from_json(text, "array<string>")).otherwise(
         F.array(F.when(F.try_parse_json(text).isNotNull(), text).otherwise(F.split(text, "\n").getItem(0))))
@@ -95,24 +98,33 @@ def spark_type_text(variant_schema: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), levels), s, without_empty)
 
 
-def infer_top_level(records: DataFrame, group: str) -> DataFrame:
-    """(group, column, inferred_type) for every top-level key seen in the group's records."""
+def key_types(records: DataFrame, group: str, *also: Column) -> DataFrame:
+    """(group, column, inferred_type) for every top-level key seen in the group's records, objects without keys too.
+
+    Records without any key count for a NULL column. ``also`` are more aggregates over a key's records.
+    """
     entries = F.col("v").try_cast("map<string,variant>")
-    keys = records.select(group, F.explode(entries).alias("key", "value"))
-    merged = keys.groupBy(group, "key").agg(F.schema_of_variant_agg("value").alias("vs"))
-    typed = merged.select(group, F.col("key").alias("column"), spark_type_text(F.col("vs")).alias("inferred_type"))
-    return typed.where(F.col("inferred_type") != "struct<>")
+    keys = records.select(*[c for c in records.columns if c != "v"], F.explode_outer(entries).alias("column", "value"))
+    merged = keys.groupBy(group, "column").agg(F.schema_of_variant_agg("value").alias("inferred_type"), *also)
+    return merged.withColumn("inferred_type", spark_type_text(F.col("inferred_type")))
+
+
+def infer_top_level(types: DataFrame, group: str) -> DataFrame:
+    """(group, column, inferred_type) for every top-level key of ``key_types`` that has a type."""
+    typed = F.col("column").isNotNull() & (F.col("inferred_type") != "struct<>")
+    return types.where(typed).select(group, "column", "inferred_type")
 
 
 def infer_json_schema(landing: DataFrame) -> DataFrame:
     """Inferred top-level schema of every source's records."""
     recs = record_variants(L.units(landing), "source")
-    return infer_top_level(recs, "source")
+    return infer_top_level(key_types(recs, "source"), "source")
 
 
 def inferred_schemas(unit_rows: DataFrame) -> dict[str, T.StructType]:
     """The record schema of every source that has records, its columns in order of name."""
-    found = infer_top_level(record_variants(unit_rows, "source"), "source").orderBy("source", "column").collect()
+    types = key_types(record_variants(unit_rows, "source"), "source")
+    found = infer_top_level(types, "source").orderBy("source", "column").collect()
     schemas: dict[str, T.StructType] = {}
     for source, name, kind in found:
         schemas.setdefault(source, T.StructType()).add(name, T.DataType.fromDDL(kind))
@@ -124,13 +136,16 @@ def schema_drift_by_batch(landing: DataFrame) -> DataFrame:
 
     Folders are ordered by path within their source; folders without a
     record are skipped.  The folder list per source is small (one row per
-    folder), so ordering it with a window is cheap.
+    folder), so ordering it with a window is cheap.  Folders and their keys
+    are needed several times, so they are stored, and texts are parsed once.
     """
     unit_rows = L.units(landing).withColumn("folder", L.folder_of(F.col("path")))
     recs = record_variants(unit_rows, "source", "folder")
-    per_folder = infer_top_level(recs.select("folder", "v"), "folder")
+    types = stored(key_types(recs, "folder", F.collect_set(F.struct("source")).alias("sources")), "folder-types")
+    # never broadcast: type texts compress so well that their files look far too small
+    per_folder = infer_top_level(types, "folder").hint("merge")
     w = Window.partitionBy("source").orderBy("folder")
-    pairs = (recs.select("source", "folder").distinct()
+    pairs = (types.select(F.inline("sources"), "folder").distinct()
              .select("source", "folder", F.lag("folder").over(w).alias("prev_folder"))
              .where(F.col("prev_folder").isNotNull()))
     return _drift(pairs, per_folder)

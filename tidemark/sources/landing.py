@@ -86,6 +86,11 @@ def data_objects(landing: DataFrame, source: str | None = None) -> DataFrame:
     return first_copies(objs)
 
 
+def without_mark(text: Column) -> Column:
+    """The text without a leading byte-order mark."""
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def _record_with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
 
@@ -102,15 +107,14 @@ def units(landing: DataFrame, schema: T.StructType | None = None,
     checked = _record_with_corrupt(schema)
     objs = data_objects(landing, source).select("source", "path", "landed_at", "body")
     jsonl = F.col("path").endswith(".jsonl")
-    pieces = F.when(jsonl, F.split(F.col("body"), "\n")).otherwise(F.array(F.col("body")))
-    exploded = objs.select("source", "path", "landed_at", jsonl.alias("jsonl"),
-                           F.posexplode(pieces).alias("pos", "piece"))
-    text = F.regexp_replace(F.col("piece"), "(?:\r\n|\r|\n)\\z", "")
-    u = F.regexp_replace(text, "^﻿", "")
+    # A text loses its line end here, once: what a later column does, every condition on that column repeats.
+    texts = F.when(jsonl, F.split("body", "\r?\n|\r\\z")).otherwise(
+        F.array(F.regexp_replace("body", "(?:\r\n|\r|\n)\\z", "")))
+    exploded = objs.select("source", "path", "landed_at", jsonl.alias("jsonl"), F.posexplode(texts).alias("pos", "text"))
     base = exploded.select(
         "source", "path",
         F.when(F.col("jsonl"), (F.col("pos") + 1).cast("int")).alias("line"),
-        "landed_at", text.alias("text"), u.alias("u"),
+        "landed_at", "text", without_mark(F.col("text")).alias("u"),
     ).where(~F.col("u").rlike("^" + _WS + "*$"))
 
     first = F.regexp_extract(F.col("u"), "^" + _WS + "*(.)", 1)
@@ -144,7 +148,7 @@ def units(landing: DataFrame, schema: T.StructType | None = None,
 
 def typed_records(text: Column, schema: T.StructType) -> Column:
     """The records of a good unit's text as an array of ``schema``."""
-    u = F.regexp_replace(text, "^\ufeff", "")
+    u = without_mark(text)
     return (F.when(F.regexp_extract(u, "^" + _WS + "*(.)", 1) == "[", F.from_json(u, T.ArrayType(schema)))
             .otherwise(F.array(F.from_json(u, schema))))
 
